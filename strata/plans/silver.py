@@ -147,12 +147,9 @@ def policy_rules(customer_known: str = "_customer_known") -> list[Rule]:
     ]
 
 
-_POLICY_ROW_RULES = [
-    Rule("id_missing", all_set("policy_id", "customer_id")),
-    Rule("premium_not_positive", F.col("premium") > 0),
-    Rule("coverage_not_positive", positive_decimal_text("coverage_amount")),
-    Rule("end_not_after_start", F.col("end_date") > F.col("start_date")),
-]
+def policy_row_rules() -> list[Rule]:
+    """The policy rules that need no other table."""
+    return [r for r in policy_rules() if r.name != "customer_unknown"]
 
 POLICY_COLUMNS = ["policy_id", "policy_type", "customer_id", "start_date", "end_date", "premium", "coverage_amount"]
 
@@ -160,7 +157,7 @@ POLICY_COLUMNS = ["policy_id", "policy_type", "customer_id", "start_date", "end_
 def accept_policy(bronze: DataFrame, silver_customers: DataFrame) -> DataFrame:
     """Row rules first (cheap, pushed before the join), then the customer check
     as a semi join against distinct silver customer ids."""
-    rows = bronze.filter(passes_all(_POLICY_ROW_RULES))
+    rows = bronze.filter(passes_all(policy_row_rules()))
     return _semi(rows, silver_customers, "customer_id").select(*POLICY_COLUMNS, "load_date")
 
 
