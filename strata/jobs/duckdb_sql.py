@@ -147,3 +147,153 @@ FROM (
   FROM branch_feed WHERE branch_id IS NOT NULL
 ) WHERE rn = 1
 """
+
+# ----------------------------------------------------------------- agents
+AGENT_CTES = r"""
+agent_acc AS (
+  SELECT a.agent_id, a.agent_name, COALESCE(NULLIF(a.agent_email, ''), 'test@gmail.com') AS agent_email,
+         a.agent_phone, a.branch_id, a.create_timestamp AT TIME ZONE 'UTC' AS create_timestamp, a.load_date
+  FROM agent_feed a
+  WHERE a.agent_id IS NOT NULL AND length(a.agent_phone) = 10
+    AND a.branch_id IN (SELECT branch_id FROM branch_feed WHERE branch_id IS NOT NULL)
+),
+agent_snap AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY agent_id, load_date ORDER BY agent_name DESC NULLS LAST,
+      agent_email DESC NULLS LAST, agent_phone DESC NULLS LAST, branch_id DESC NULLS LAST,
+      create_timestamp DESC NULLS LAST) AS rn
+    FROM agent_acc
+  ) WHERE rn = 1
+),
+last_day AS (SELECT max(load_date) AS d FROM agent_feed),
+agent_seq AS (
+  SELECT *, lag(agent_name) OVER w AS p_name, lag(agent_email) OVER w AS p_email,
+         lag(agent_phone) OVER w AS p_phone, lag(branch_id) OVER w AS p_branch,
+         row_number() OVER w AS k
+  FROM agent_snap WHERE load_date < (SELECT d FROM last_day)
+  WINDOW w AS (PARTITION BY agent_id ORDER BY load_date)
+),
+agent_open AS (
+  SELECT * FROM agent_seq
+  WHERE k = 1 OR agent_name IS DISTINCT FROM p_name OR agent_email IS DISTINCT FROM p_email
+     OR agent_phone IS DISTINCT FROM p_phone OR branch_id IS DISTINCT FROM p_branch
+),
+t AS (
+  SELECT agent_id, agent_name, agent_email, agent_phone, branch_id, create_timestamp,
+         CASE WHEN lead(load_date) OVER w2 IS NULL THEN 1 ELSE 0 END AS flag,
+         CAST(COALESCE(lead(load_date) OVER w2, load_date) AS TIMESTAMP) AS merge_timestamp
+  FROM agent_open WINDOW w2 AS (PARTITION BY agent_id ORDER BY load_date)
+),
+s AS (
+  SELECT agent_id, agent_name, agent_email, agent_phone, branch_id, create_timestamp
+  FROM agent_acc WHERE load_date = (SELECT d FROM last_day)
+)
+"""
+
+SILVER_AGENT_HISTORY_SQL = (
+    "WITH "
+    + AGENT_CTES.replace("WHERE load_date < (SELECT d FROM last_day)", "WHERE TRUE")
+    + "SELECT agent_id, agent_name, agent_email, agent_phone, branch_id, create_timestamp, flag, merge_timestamp FROM t"
+)
+
+_DIFF = """(s.agent_name <> t.agent_name OR s.agent_email <> t.agent_email OR s.agent_phone <> t.agent_phone)"""
+_DIFF_NULL_SAFE = """(s.agent_name IS DISTINCT FROM t.agent_name OR s.agent_email IS DISTINCT FROM t.agent_email
+  OR s.agent_phone IS DISTINCT FROM t.agent_phone)"""
+
+AGENT_CHANGED_PAIRS_SQL = f"""
+WITH {AGENT_CTES}
+SELECT s.agent_id, s.branch_id, s.agent_name AS source_name, t.agent_name AS target_name,
+       s.agent_email AS source_email, t.agent_email AS target_email,
+       s.agent_phone AS source_phone, t.agent_phone AS target_phone
+FROM s JOIN t ON s.agent_id = t.agent_id AND s.branch_id = t.branch_id AND {_DIFF}
+"""
+
+AGENT_CHANGED_TARGETS_SQL = f"""
+WITH {AGENT_CTES}
+SELECT t.* FROM t
+WHERE EXISTS (SELECT 1 FROM s WHERE s.agent_id = t.agent_id AND s.branch_id = t.branch_id AND {_DIFF})
+"""
+
+AGENT_EXPIRE_WHERE_EXISTS_SQL = f"""
+WITH {AGENT_CTES}
+SELECT t.agent_id, t.agent_name, t.agent_email, t.agent_phone, t.branch_id, t.create_timestamp,
+  CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.agent_id = t.agent_id AND s.branch_id = t.branch_id AND {_DIFF})
+       THEN 0 ELSE t.flag END AS flag,
+  CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.agent_id = t.agent_id AND s.branch_id = t.branch_id AND {_DIFF})
+       THEN {RUN_TS} ELSE t.merge_timestamp END AS merge_timestamp
+FROM t
+"""
+
+AGENT_NEW_OR_CHANGED_SQL = f"""
+WITH {AGENT_CTES}
+SELECT s.* FROM s LEFT JOIN t ON s.agent_id = t.agent_id AND s.branch_id = t.branch_id
+WHERE t.agent_id IS NULL OR {_DIFF}
+"""
+
+AGENT_HISTORY_THREE_STEP_SQL = f"""
+WITH {AGENT_CTES},
+t1 AS (
+  SELECT * FROM t
+  UNION ALL
+  SELECT s.*, 1 AS flag, CAST(CAST({RUN_TS} AS DATE) AS TIMESTAMP) AS merge_timestamp
+  FROM s WHERE s.branch_id NOT IN (SELECT branch_id FROM t WHERE branch_id IS NOT NULL)
+),
+t2 AS (
+  SELECT t.agent_id, t.agent_name, t.agent_email, t.agent_phone, t.branch_id, t.create_timestamp,
+    CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.agent_id = t.agent_id AND s.branch_id = t.branch_id AND {_DIFF})
+         THEN 0 ELSE t.flag END AS flag,
+    CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.agent_id = t.agent_id AND s.branch_id = t.branch_id AND {_DIFF})
+         THEN {RUN_TS} ELSE t.merge_timestamp END AS merge_timestamp
+  FROM t1 AS t
+)
+SELECT * FROM t2
+UNION ALL
+SELECT s.*, 1 AS flag, {RUN_TS} AS merge_timestamp
+FROM s LEFT JOIN t2 AS t ON s.agent_id = t.agent_id AND s.branch_id = t.branch_id
+WHERE t.agent_id IS NULL OR {_DIFF}
+"""
+
+AGENT_MERGE_LATEST_PER_BRANCH_SQL = f"""
+WITH {AGENT_CTES},
+cut AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY create_timestamp DESC NULLS LAST, agent_id DESC) AS rn
+    FROM s
+  ) WHERE rn = 1
+)
+SELECT t.agent_id, t.agent_name, t.agent_email, t.agent_phone, t.branch_id, t.create_timestamp,
+  CASE WHEN c.branch_id IS NOT NULL AND ({_DIFF.replace('s.', 'c.')} OR c.agent_id <> t.agent_id) THEN 0 ELSE t.flag END AS flag,
+  CASE WHEN c.branch_id IS NOT NULL THEN {RUN_TS} ELSE t.merge_timestamp END AS merge_timestamp
+FROM t LEFT JOIN cut c ON c.branch_id = t.branch_id
+UNION ALL
+SELECT c.*, 1 AS flag, {RUN_TS} AS merge_timestamp FROM cut c
+WHERE c.branch_id NOT IN (SELECT branch_id FROM t WHERE branch_id IS NOT NULL)
+"""
+
+AGENT_HISTORY_AS_OF_SQL = """
+WITH """ + AGENT_CTES + """
+SELECT agent_id, agent_name, agent_email, agent_phone, branch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY agent_id ORDER BY load_date DESC) AS r
+  FROM agent_snap WHERE load_date <= DATE '2024-10-31'
+) WHERE r = 1
+"""
+
+AGENTS_NAME_PREFIX_SQL = """
+SELECT agent_id, agent_name, agent_email, agent_phone, branch_id, create_timestamp AT TIME ZONE 'UTC', load_date
+FROM agent_feed WHERE starts_with(agent_name, 'Test')
+"""
+
+FIRST_AGENTS_SORTED_SQL = """
+SELECT agent_id, agent_name, agent_email, agent_phone, branch_id, create_timestamp AT TIME ZONE 'UTC', load_date
+FROM agent_feed
+ORDER BY agent_id ASC NULLS FIRST, load_date ASC NULLS FIRST, agent_name ASC NULLS FIRST,
+         agent_email ASC NULLS FIRST, agent_phone ASC NULLS FIRST, branch_id ASC NULLS FIRST,
+         create_timestamp ASC NULLS FIRST
+LIMIT 10
+"""
+
+EMAIL_NULL_OR_EMPTY_DEFAULT_SQL = """
+SELECT agent_id, agent_name, COALESCE(NULLIF(agent_email, ''), 'test@gmail.com') AS agent_email, agent_phone,
+       branch_id, create_timestamp AT TIME ZONE 'UTC', load_date
+FROM agent_feed
+"""
