@@ -297,3 +297,247 @@ SELECT agent_id, agent_name, COALESCE(NULLIF(agent_email, ''), 'test@gmail.com')
        branch_id, create_timestamp AT TIME ZONE 'UTC', load_date
 FROM agent_feed
 """
+
+# ----------------------------------------------------------------- analytics
+CLAIM_SETTLEMENT_LAG_SQL = f"""
+WITH {SILVER_CTES},
+per_claim AS (
+  SELECT claim_id, min(LastUpdatedTimeStamp) AS first_seen,
+         min(CASE WHEN claim_status IN ('Approved', 'Rejected') THEN LastUpdatedTimeStamp END) AS decided_at
+  FROM claim_acc GROUP BY claim_id
+)
+SELECT p.policy_type, count(*) AS decided_claims,
+       avg((epoch_us(q.decided_at) - epoch_us(q.first_seen)) / 86400000000.0) AS avg_lag_days,
+       max((epoch_us(q.decided_at) - epoch_us(q.first_seen)) / 86400000000.0) AS max_lag_days
+FROM per_claim q JOIN silver_claim c ON c.claim_id = q.claim_id
+JOIN silver_policy p ON p.policy_id = c.policy_id
+WHERE q.decided_at IS NOT NULL AND p.policy_type IS NOT NULL
+GROUP BY p.policy_type
+"""
+
+CLAIM_STATUS_TRANSITIONS_SQL = f"""
+WITH {SILVER_CTES},
+v AS (SELECT DISTINCT claim_id, LastUpdatedTimeStamp, claim_status, claim_amount, policy_id, date_of_claim FROM claim_acc),
+o AS (
+  SELECT claim_status AS to_status,
+         lag(claim_status) OVER (PARTITION BY claim_id ORDER BY LastUpdatedTimeStamp, claim_status, claim_amount) AS from_status,
+         row_number() OVER (PARTITION BY claim_id ORDER BY LastUpdatedTimeStamp, claim_status, claim_amount) AS k
+  FROM v
+)
+SELECT from_status, to_status, count(*) AS transitions FROM o WHERE k > 1 GROUP BY ALL
+"""
+
+CUSTOMER_CLAIM_FREQUENCY_SQL = f"""
+WITH {SILVER_CTES}
+SELECT cu.customer_id,
+       (SELECT count(*) FROM silver_policy p WHERE p.customer_id = cu.customer_id) AS policies,
+       (SELECT count(*) FROM silver_claim c JOIN silver_policy p ON c.policy_id = p.policy_id
+         WHERE p.customer_id = cu.customer_id) AS claims,
+       (SELECT COALESCE(sum(c.claim_amount), 0.0) FROM silver_claim c JOIN silver_policy p ON c.policy_id = p.policy_id
+         WHERE p.customer_id = cu.customer_id) AS claimed_amount
+FROM silver_customer cu
+"""
+
+POLICY_EXPOSURE_BY_MONTH_SQL = f"""
+WITH {SILVER_CTES},
+months AS (
+  SELECT CAST(m AS TIMESTAMP) AS m0, CAST(m + INTERVAL 1 MONTH AS TIMESTAMP) AS m1
+  FROM generate_series(DATE '2016-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) AS g(m)
+)
+SELECT strftime(months.m0, '%Y-%m') AS month, p.policy_type, count(*) AS in_force, CAST(sum(p.premium) AS BIGINT) AS in_force_premium
+FROM silver_policy p JOIN months
+  ON (p.start_date AT TIME ZONE 'UTC') < months.m1 AND (p.end_date AT TIME ZONE 'UTC') > months.m0
+WHERE p.policy_type IS NOT NULL
+GROUP BY ALL
+"""
+
+_PREMIUM_BY_AGENT_CTES = f"""
+{SILVER_CTES},
+{AGENT_CTES.replace("WHERE load_date < (SELECT d FROM last_day)", "WHERE TRUE")},
+link AS (
+  SELECT policy_id, agent_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_id ORDER BY assigned_at DESC NULLS LAST, agent_id DESC) AS r
+    FROM policy_agent_feed WHERE agent_id IS NOT NULL
+  ) WHERE r = 1
+),
+credited AS (
+  SELECT a.branch_id, a.agent_id, p.policy_id, p.premium
+  FROM silver_policy p JOIN link l ON l.policy_id = p.policy_id
+  JOIN t a ON a.agent_id = l.agent_id AND a.flag = 1
+),
+per_agent AS (
+  SELECT branch_id, agent_id, CAST(sum(premium) AS BIGINT) AS total_premium FROM credited GROUP BY ALL
+)
+"""
+
+GOLD_PREMIUM_BY_AGENT_BRANCH_SQL = f"WITH {_PREMIUM_BY_AGENT_CTES} SELECT * FROM per_agent"
+
+GOLD_SALES_BY_AGENT_BRANCH_SQL = f"""
+WITH {_PREMIUM_BY_AGENT_CTES}
+SELECT branch_id, agent_id, count(DISTINCT policy_id) AS total_sales FROM credited GROUP BY ALL
+"""
+
+AGENT_TOP_BY_PREMIUM_SQL = f"""
+WITH {_PREMIUM_BY_AGENT_CTES}
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY branch_id ORDER BY total_premium DESC) AS INTEGER) AS premium_rank FROM per_agent
+) WHERE premium_rank <= 3
+"""
+
+BRANCH_RANK_BY_PREMIUM_SQL = f"""
+WITH {_PREMIUM_BY_AGENT_CTES},
+sb AS (
+  SELECT branch_id, branch_country, branch_city FROM (
+    SELECT branch_id, upper(trim(branch_country)) AS branch_country, branch_city,
+           row_number() OVER (PARTITION BY branch_id ORDER BY load_date DESC NULLS LAST,
+             upper(trim(branch_country)) DESC NULLS LAST, branch_city DESC NULLS LAST) AS rn
+    FROM branch_feed WHERE branch_id IS NOT NULL
+  ) WHERE rn = 1
+),
+per_branch AS (SELECT branch_id, CAST(sum(total_premium) AS BIGINT) AS total_premium FROM per_agent GROUP BY 1)
+SELECT b.branch_id, sb.branch_country, sb.branch_city, b.total_premium,
+       CAST(rank() OVER (ORDER BY b.total_premium DESC) AS INTEGER) AS branch_rank
+FROM per_branch b LEFT JOIN sb ON sb.branch_id = b.branch_id
+"""
+
+TOP_POLICIES_BY_CLAIMS_SQL = f"""
+WITH {SILVER_CTES},
+per AS (SELECT policy_id, count(*) AS claim_count, sum(claim_amount) AS total_claim_amount FROM silver_claim GROUP BY 1),
+ranked AS (SELECT *, CAST(rank() OVER (ORDER BY claim_count DESC) AS INTEGER) AS claim_rank FROM per)
+SELECT r.policy_id, p.policy_type, r.claim_count, r.total_claim_amount, r.claim_rank
+FROM ranked r LEFT JOIN silver_policy p ON p.policy_id = r.policy_id
+WHERE r.claim_rank <= 20
+"""
+
+CLAIM_STATUS_AT_DATE_SQL = """
+WITH acc AS (
+  SELECT c.* FROM claim_feed c
+  WHERE c.load_date <= DATE '2024-06-30'
+    AND c.claim_id IS NOT NULL AND c.policy_id IS NOT NULL AND c.claim_status IS NOT NULL
+    AND c.claim_amount IS NOT NULL AND c.LastUpdatedTimeStamp IS NOT NULL AND c.claim_amount > 0
+    AND c.policy_id IN (SELECT policy_id FROM policy_feed WHERE policy_id IS NOT NULL AND load_date <= DATE '2024-06-30')
+)
+SELECT claim_id, policy_id, claim_amount, claim_status, LastUpdatedTimeStamp AT TIME ZONE 'UTC'
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY LastUpdatedTimeStamp DESC NULLS LAST,
+    load_date DESC NULLS LAST, claim_status DESC NULLS LAST, claim_amount DESC NULLS LAST,
+    policy_id DESC NULLS LAST, date_of_claim DESC NULLS LAST) AS rn
+  FROM acc
+) WHERE rn = 1
+"""
+
+POLICY_CUSTOMER_ORPHANS_SQL = f"""
+WITH {SILVER_CTES},
+pairs AS (SELECT DISTINCT policy_id, customer_id FROM policy_feed WHERE policy_id IS NOT NULL AND customer_id IS NOT NULL)
+SELECT policy_id, customer_id,
+  CASE WHEN customer_id IN (SELECT _id FROM cust_t WHERE _id IS NOT NULL) THEN 'customer_rejected' ELSE 'customer_missing' END AS reason
+FROM pairs WHERE customer_id NOT IN (SELECT customer_id FROM silver_customer)
+"""
+
+CLAIM_POLICY_PERIOD_CHECK_SQL = f"""
+WITH {SILVER_CTES}
+SELECT c.claim_id, c.policy_id, c.date_of_claim,
+       CAST(p.start_date AT TIME ZONE 'UTC' AS DATE) AS start_date, CAST(p.end_date AT TIME ZONE 'UTC' AS DATE) AS end_date
+FROM silver_claim c JOIN silver_policy p ON p.policy_id = c.policy_id
+WHERE c.date_of_claim IS NOT NULL
+  AND (c.date_of_claim < CAST(p.start_date AT TIME ZONE 'UTC' AS DATE) OR c.date_of_claim > CAST(p.end_date AT TIME ZONE 'UTC' AS DATE))
+"""
+
+LOSS_RATIO_BY_TYPE_YEAR_SQL = f"""
+WITH {SILVER_CTES},
+appr AS (SELECT policy_id, sum(claim_amount) AS amt FROM silver_claim WHERE claim_status = 'Approved' GROUP BY 1),
+g AS (
+  SELECT p.policy_type, CAST(year(p.start_date AT TIME ZONE 'UTC') AS INTEGER) AS start_year,
+         CAST(sum(p.premium) AS BIGINT) AS written_premium, CAST(COALESCE(sum(a.amt), 0) AS DOUBLE) AS approved_amount
+  FROM silver_policy p LEFT JOIN appr a ON a.policy_id = p.policy_id
+  WHERE p.policy_type IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, approved_amount / written_premium AS loss_ratio FROM g
+"""
+
+PREMIUM_BY_COUNTRY_SQL = f"""
+WITH {SILVER_CTES}
+SELECT c.country, count(*) AS policies, count(DISTINCT p.customer_id) AS customers, CAST(sum(p.premium) AS BIGINT) AS total_premium
+FROM silver_policy p JOIN silver_customer c ON c.customer_id = p.customer_id
+GROUP BY 1
+"""
+
+_CLAIM_COLS_UTC = """claim_id, policy_id, date_of_claim AT TIME ZONE 'UTC' AS date_of_claim, claim_amount, claim_status,
+       LastUpdatedTimeStamp AT TIME ZONE 'UTC' AS LastUpdatedTimeStamp, load_date"""
+
+CLAIM_LATEST_VERSION_SQL = f"""
+SELECT {_CLAIM_COLS_UTC} FROM (
+  SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY LastUpdatedTimeStamp DESC NULLS LAST,
+    load_date DESC NULLS LAST, claim_status DESC NULLS LAST, claim_amount DESC NULLS LAST,
+    policy_id DESC NULLS LAST, date_of_claim DESC NULLS LAST) AS rn
+  FROM claim_feed WHERE claim_id IS NOT NULL AND LastUpdatedTimeStamp IS NOT NULL
+) WHERE rn = 1
+"""
+
+FEED_EXACT_DEDUP_SQL = f"SELECT DISTINCT {_CLAIM_COLS_UTC} FROM claim_feed"
+
+CLAIM_DATE_TEXT_SQL = """
+SELECT claim_id, LastUpdatedTimeStamp AT TIME ZONE 'UTC', load_date,
+       CAST(date_of_claim AT TIME ZONE 'UTC' AS DATE) AS claim_date,
+       strftime(CAST(date_of_claim AT TIME ZONE 'UTC' AS DATE), '%m-%d-%Y') AS date_text
+FROM claim_feed
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'branch_feed' AS table_name, count(*) AS row_count FROM branch_feed
+UNION ALL SELECT 'agent_feed', count(*) FROM agent_feed
+UNION ALL SELECT 'customer_feed', count(*) FROM customer_feed
+UNION ALL SELECT 'policy_feed', count(*) FROM policy_feed
+UNION ALL SELECT 'policy_agent_feed', count(*) FROM policy_agent_feed
+UNION ALL SELECT 'claim_feed', count(*) FROM claim_feed
+"""
+
+QUALITY_REJECT_REPORT_SQL = f"""
+WITH {SILVER_CTES},
+rules(entity, rule, k) AS (VALUES
+  ('branch', 'id_missing', 1),
+  ('agent', 'id_missing', 1), ('agent', 'branch_unknown', 2), ('agent', 'phone_length', 3),
+  ('customer', 'id_invalid', 1), ('customer', 'gender_invalid', 2), ('customer', 'date_invalid', 3),
+  ('customer', 'registration_not_after_birth', 4),
+  ('policy', 'id_missing', 1), ('policy', 'customer_unknown', 2), ('policy', 'premium_not_positive', 3),
+  ('policy', 'coverage_not_positive', 4), ('policy', 'end_not_after_start', 5),
+  ('claim', 'required_missing', 1), ('claim', 'amount_not_positive', 2), ('claim', 'policy_unknown', 3)
+),
+tagged AS (
+  SELECT 'branch' AS entity, CASE WHEN branch_id IS NULL THEN 'id_missing' END AS reason FROM branch_feed
+  UNION ALL
+  SELECT 'agent', CASE WHEN agent_id IS NULL THEN 'id_missing'
+    WHEN branch_id IS NULL OR branch_id NOT IN (SELECT branch_id FROM branch_feed WHERE branch_id IS NOT NULL) THEN 'branch_unknown'
+    WHEN length(agent_phone) = 10 THEN NULL ELSE 'phone_length' END FROM agent_feed
+  UNION ALL
+  SELECT 'customer', CASE WHEN _id IS NULL THEN 'id_invalid'
+    WHEN gender IS NULL OR gender NOT IN ('Male', 'Female') THEN 'gender_invalid'
+    WHEN _reg IS NULL OR _dob IS NULL THEN 'date_invalid'
+    WHEN _reg > _dob THEN NULL ELSE 'registration_not_after_birth' END FROM cust_t
+  UNION ALL
+  SELECT 'policy', CASE WHEN policy_id IS NULL OR customer_id IS NULL THEN 'id_missing'
+    WHEN customer_id NOT IN (SELECT customer_id FROM silver_customer) THEN 'customer_unknown'
+    WHEN COALESCE(premium > 0, FALSE) = FALSE THEN 'premium_not_positive'
+    WHEN COALESCE(TRY_CAST(trim(coverage_amount) AS DECIMAL(38, 9)) > 0, FALSE) = FALSE THEN 'coverage_not_positive'
+    WHEN COALESCE(end_date > start_date, FALSE) = FALSE THEN 'end_not_after_start' END FROM policy_feed
+  UNION ALL
+  SELECT 'claim', CASE WHEN claim_id IS NULL OR policy_id IS NULL OR claim_status IS NULL OR claim_amount IS NULL
+      OR LastUpdatedTimeStamp IS NULL THEN 'required_missing'
+    WHEN claim_amount <= 0 THEN 'amount_not_positive'
+    WHEN policy_id NOT IN (SELECT policy_id FROM policy_feed WHERE policy_id IS NOT NULL) THEN 'policy_unknown' END FROM claim_feed
+),
+totals AS (SELECT entity, count(*) AS input_rows FROM tagged GROUP BY 1),
+rej AS (SELECT entity, reason, count(*) AS n FROM tagged WHERE reason IS NOT NULL GROUP BY ALL)
+SELECT r.entity, r.rule, COALESCE(rej.n, 0) AS rejected_rows, COALESCE(t.input_rows, 0) AS input_rows
+FROM rules r LEFT JOIN rej ON rej.entity = r.entity AND rej.reason = r.rule LEFT JOIN totals t ON t.entity = r.entity
+"""
+
+CLAIM_QUARANTINE_SQL = f"""
+SELECT {_CLAIM_COLS_UTC}, reason FROM (
+  SELECT *, CASE WHEN claim_id IS NULL OR policy_id IS NULL OR claim_status IS NULL OR claim_amount IS NULL
+      OR LastUpdatedTimeStamp IS NULL THEN 'required_missing'
+    WHEN claim_amount <= 0 THEN 'amount_not_positive'
+    WHEN policy_id NOT IN (SELECT policy_id FROM policy_feed WHERE policy_id IS NOT NULL) THEN 'policy_unknown' END AS reason
+  FROM claim_feed
+) WHERE reason IS NOT NULL
+"""

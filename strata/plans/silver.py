@@ -41,14 +41,14 @@ def _distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFra
     return out.distinct()
 
 
-def _known(df: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
+def known(df: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the row's ``key`` is among ``parents``' distinct keys."""
     p = _distinct_keys(parents, key, "_parent_key").withColumn(flag, F.lit(True))
     j = df.join(p, df[key] == p["_parent_key"], "left").drop("_parent_key")
     return j.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def _semi(df: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def semi(df: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     p = _distinct_keys(parents, key, "_parent_key")
     return df.join(p, df[key] == p["_parent_key"], "left_semi")
 
@@ -158,7 +158,7 @@ def accept_policy(bronze: DataFrame, silver_customers: DataFrame) -> DataFrame:
     """Row rules first (cheap, pushed before the join), then the customer check
     as a semi join against distinct silver customer ids."""
     rows = bronze.filter(passes_all(policy_row_rules()))
-    return _semi(rows, silver_customers, "customer_id").select(*POLICY_COLUMNS, "load_date")
+    return semi(rows, silver_customers, "customer_id").select(*POLICY_COLUMNS, "load_date")
 
 
 def latest_policy(accepted: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ CLAIM_ORDER = ("LastUpdatedTimeStamp", "load_date", "claim_status", "claim_amoun
 def accept_claim_versions(bronze: DataFrame, bronze_policies: DataFrame) -> DataFrame:
     """Accepted claim versions as delivered (timestamps, 64-bit amounts)."""
     rows = bronze.filter(passes_all(claim_row_rules()))
-    return _semi(rows, bronze_policies, "policy_id")
+    return semi(rows, bronze_policies, "policy_id")
 
 
 def latest_claim(versions: DataFrame) -> DataFrame:
@@ -212,7 +212,7 @@ def claim_to_silver(latest: DataFrame, now) -> DataFrame:
     )
 
 
-def _claim_not_older(s, t) -> F.Column:
+def claim_not_older(s, t) -> F.Column:
     """Stored version is replaced only by one that wins the claim ordering."""
     src = F.struct(
         s("LastUpdatedTimeStamp"), s("source_load_date"), s("claim_status"), s("claim_amount"), s("policy_id"), s("date_of_claim")
@@ -225,7 +225,7 @@ def _claim_not_older(s, t) -> F.Column:
 
 def upsert_claim(target: DataFrame, bronze_pending: DataFrame, bronze_policies: DataFrame, now) -> DataFrame:
     src = claim_to_silver(latest_claim(accept_claim_versions(bronze_pending, bronze_policies)), now)
-    return merge_upsert(target, src, ["claim_id"], now, guard=_claim_not_older, check_cardinality=False)
+    return merge_upsert(target, src, ["claim_id"], now, guard=claim_not_older, check_cardinality=False)
 
 
 # ====================================================================== agent
@@ -244,7 +244,7 @@ AGENT_TRACKED = ["agent_name", "agent_email", "agent_phone", "branch_id"]
 def accept_agent(bronze: DataFrame, bronze_branches: DataFrame, default_email: str = DEFAULT_AGENT_EMAIL) -> DataFrame:
     """Accepted agent rows with the email defaulted; repeats kept."""
     rows = bronze.filter(F.col("agent_id").isNotNull() & (F.length("agent_phone") == 10))
-    rows = _semi(rows, bronze_branches, "branch_id")
+    rows = semi(rows, bronze_branches, "branch_id")
     return rows.withColumn("agent_email", null_or_empty_default("agent_email", default_email))
 
 
