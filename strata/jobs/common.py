@@ -28,8 +28,10 @@ class Workspace:
         self.spark = spark
         self.root = new_workspace(spark, name)
 
-    def bronze(self, entity: str, partition_by=None) -> LayerTable:
-        return LayerTable(self.spark, f"{self.root}/bronze/{entity}", schemas.BRONZE[entity], partition_by)
+    def bronze(self, entity: str, partition_by=None, spread_by=None) -> LayerTable:
+        return LayerTable(
+            self.spark, f"{self.root}/bronze/{entity}", schemas.BRONZE[entity], partition_by, spread_by=spread_by
+        )
 
     def silver(self, entity: str) -> LayerTable:
         return LayerTable(self.spark, f"{self.root}/silver/{entity}", schemas.SILVER[entity])

@@ -541,3 +541,61 @@ SELECT {_CLAIM_COLS_UTC}, reason FROM (
   FROM claim_feed
 ) WHERE reason IS NOT NULL
 """
+
+# ----------------------------------------------------------------- bronze
+_CUSTOMER_TEXT_NULLED = ", ".join(
+    f"NULLIF({c}, '') AS {c}"
+    for c in ["customer_id", "first_name", "last_name", "email", "phone", "country", "city",
+              "registration_date", "date_of_birth", "gender"]
+)
+
+BRONZE_BRANCH_LOAD_SQL = "SELECT branch_id, branch_country, branch_city, load_date, 'False' AS Flag FROM branch_feed"
+
+BRONZE_AGENT_LOAD_SQL = """
+SELECT agent_id, agent_name, agent_email, agent_phone, branch_id, create_timestamp AT TIME ZONE 'UTC', load_date
+FROM agent_feed WHERE load_date = (SELECT max(load_date) FROM agent_feed)
+"""
+
+BRONZE_CLAIM_LOAD_SQL = f"SELECT {_CLAIM_COLS_UTC}, 'False' AS Merge_Flag FROM claim_feed"
+
+LANDING_DAY_REPLAY_SQL = BRONZE_CLAIM_LOAD_SQL
+
+LANDING_DAY_ARCHIVE_SQL = f"SELECT {_CLAIM_COLS_UTC}, load_date AS process_date FROM claim_feed"
+
+BRONZE_ACKNOWLEDGE_SQL = f"SELECT {_CLAIM_COLS_UTC}, 'True' AS Merge_Flag FROM claim_feed"
+
+CLAIM_FLAG_TABLE_AS_SELECT_SQL = BRONZE_ACKNOWLEDGE_SQL
+
+CLAIM_DELETE_PENDING_SQL = f"""
+SELECT {_CLAIM_COLS_UTC}, 'False' AS Merge_Flag FROM claim_feed
+WHERE NOT COALESCE(claim_status = 'Pending', FALSE)
+"""
+
+SCHEMA_EVOLUTION_APPEND_SQL = """
+SELECT branch_id, branch_country, branch_city, load_date,
+       CASE WHEN load_date = (SELECT min(load_date) FROM branch_feed) THEN NULL ELSE 'False' END AS Flag
+FROM branch_feed
+"""
+
+BRONZE_CUSTOMER_LOAD_SQL = f"""
+SELECT {_CUSTOMER_TEXT_NULLED}, load_date, 'False' AS Flag
+FROM customer_feed WHERE load_date = (SELECT max(load_date) FROM customer_feed)
+"""
+
+CUSTOMER_OVERWRITE_SCHEMA_SQL = BRONZE_CUSTOMER_LOAD_SQL
+
+BRONZE_POLICY_LOAD_SQL = """
+SELECT policy_id, policy_type, customer_id, start_date AT TIME ZONE 'UTC', end_date AT TIME ZONE 'UTC', premium,
+       coverage_amount, load_date, 'False' AS Merge_Flag
+FROM policy_feed WHERE load_date = (SELECT max(load_date) FROM policy_feed)
+"""
+
+CUSTOMER_TYPED_READ_SQL = r"""
+SELECT TRY_CAST(regexp_replace(NULLIF(customer_id, ''), '^\s+|\s+$', '', 'g') AS BIGINT) AS customer_id,
+       NULLIF(first_name, ''), NULLIF(last_name, ''), NULLIF(email, ''), NULLIF(phone, ''), NULLIF(country, ''),
+       NULLIF(city, ''),
+       COALESCE(try_strptime(registration_date, '%Y-%m-%d %H:%M:%S'), try_strptime(registration_date, '%Y-%m-%d')),
+       COALESCE(try_strptime(date_of_birth, '%Y-%m-%d %H:%M:%S'), try_strptime(date_of_birth, '%Y-%m-%d')),
+       NULLIF(gender, ''), load_date
+FROM customer_feed
+"""

@@ -50,12 +50,14 @@ class LayerTable:
         schema: T.StructType | None = None,
         partition_by: list[str] | None = None,
         catalog_name: str | None = None,
+        spread_by: list[str] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by or []
         self.catalog_name = catalog_name
+        self.spread_by = spread_by or []
 
     # ------------------------------------------------------------ log
     @property
@@ -109,10 +111,15 @@ class LayerTable:
 
     # ------------------------------------------------------------ write
     def _writer(self, df: DataFrame):
-        w = df.write
         if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        return w
+            # Range-partition on (partition columns, spread columns): each task
+            # writes a contiguous run of partitions, so the write makes few
+            # files per partition, and a partition holding a large share of
+            # the rows is still split over several tasks by the spread columns.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartitionByRange(n, *self.partition_by, *self.spread_by)
+            return df.write.partitionBy(*self.partition_by)
+        return df.write
 
     def overwrite(self, df: DataFrame, operation: str = "overwrite") -> str:
         """Write ``df`` as the new state (rows and schema) and switch to it."""

@@ -24,6 +24,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
