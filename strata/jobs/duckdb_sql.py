@@ -599,3 +599,51 @@ SELECT TRY_CAST(regexp_replace(NULLIF(customer_id, ''), '^\s+|\s+$', '', 'g') AS
        NULLIF(gender, ''), load_date
 FROM customer_feed
 """
+
+# ----------------------------------------------------------------- streams
+CLAIM_STREAM_UPSERT_SQL = f"""
+WITH {SILVER_CTES}
+SELECT claim_id, policy_id, date_of_claim, claim_amount, claim_status, LastUpdatedTimeStamp AT TIME ZONE 'UTC'
+FROM silver_claim
+"""
+
+POLICY_STREAM_UPSERT_SQL = f"""
+WITH {SILVER_CTES}
+SELECT policy_id, policy_type, customer_id, start_date AT TIME ZONE 'UTC', end_date AT TIME ZONE 'UTC', premium, coverage_amount
+FROM silver_policy
+"""
+
+CLAIM_STREAM_DEDUP_SQL = """
+SELECT claim_id, policy_id, date_of_claim AT TIME ZONE 'UTC', claim_amount, claim_status,
+       LastUpdatedTimeStamp AT TIME ZONE 'UTC', min(load_date) AS first_load_date
+FROM claim_feed WHERE claim_id IS NOT NULL AND LastUpdatedTimeStamp IS NOT NULL
+GROUP BY ALL
+"""
+
+_WATERMARKED = """
+per_day AS (SELECT load_date, max(LastUpdatedTimeStamp AT TIME ZONE 'UTC') AS day_max FROM claim_feed GROUP BY 1),
+marks AS (
+  SELECT load_date,
+         max(day_max) OVER (ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 DAY AS wm
+  FROM per_day
+),
+r AS (
+  SELECT c.load_date, c.claim_status, c.LastUpdatedTimeStamp AT TIME ZONE 'UTC' AS ev, m.wm,
+         date_trunc('month', c.LastUpdatedTimeStamp AT TIME ZONE 'UTC') + INTERVAL 1 MONTH AS month_end
+  FROM claim_feed c JOIN marks m ON m.load_date = c.load_date
+  WHERE c.LastUpdatedTimeStamp IS NOT NULL
+)
+"""
+
+CLAIM_STREAM_MONTHLY_COUNTS_SQL = f"""
+WITH {_WATERMARKED}
+SELECT strftime(ev, '%Y-%m') AS event_month, claim_status, count(*) AS versions
+FROM r WHERE NOT COALESCE(month_end <= wm, FALSE) GROUP BY ALL
+"""
+
+CLAIM_STREAM_LATE_ROWS_SQL = f"""
+WITH {_WATERMARKED}
+SELECT load_date, count(*) AS late_rows,
+       CAST(max(floor((epoch_us(wm) - epoch_us(ev)) / 86400000000)) AS INTEGER) AS max_lag_days
+FROM r WHERE COALESCE(month_end <= wm, FALSE) GROUP BY 1
+"""

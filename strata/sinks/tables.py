@@ -64,13 +64,18 @@ class LayerTable:
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
-    def _head(self):
+    def commit_log(self) -> DataFrame | None:
+        """One row per committed version: version, path, time and operation."""
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log)
+            return self.spark.read.schema(_LOG_SCHEMA).json(self._log)
         except AnalysisException:
             return None
-        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
-        return row
+
+    def _head(self):
+        log = self.commit_log()
+        if log is None:
+            return None
+        return log.orderBy(F.col("version").desc()).select("version", "path").first()
 
     def current_path(self) -> str | None:
         head = self._head()
