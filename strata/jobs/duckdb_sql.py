@@ -647,3 +647,24 @@ SELECT load_date, count(*) AS late_rows,
        CAST(max(floor((epoch_us(wm) - epoch_us(ev)) / 86400000000)) AS INTEGER) AS max_lag_days
 FROM r WHERE COALESCE(month_end <= wm, FALSE) GROUP BY 1
 """
+
+# ----------------------------------------------------------------- daily run
+DAILY_MEDALLION_RUN_SQL = """
+WITH pol_first AS (
+  SELECT policy_id, min(load_date) AS first_day FROM policy_feed WHERE policy_id IS NOT NULL GROUP BY 1
+),
+acc AS (
+  SELECT c.* FROM claim_feed c JOIN pol_first p ON p.policy_id = c.policy_id AND p.first_day <= c.load_date
+  WHERE c.claim_id IS NOT NULL AND c.claim_status IS NOT NULL AND c.claim_amount IS NOT NULL
+    AND c.LastUpdatedTimeStamp IS NOT NULL AND c.claim_amount > 0
+)
+SELECT claim_id, policy_id, CAST(date_of_claim AT TIME ZONE 'UTC' AS DATE) AS date_of_claim,
+       CAST(claim_amount AS DOUBLE) AS claim_amount, claim_status, LastUpdatedTimeStamp AT TIME ZONE 'UTC',
+       CAST(load_date AS TIMESTAMP) AS merge_timestamp
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY LastUpdatedTimeStamp DESC NULLS LAST,
+    load_date DESC NULLS LAST, claim_status DESC NULLS LAST, claim_amount DESC NULLS LAST,
+    policy_id DESC NULLS LAST, date_of_claim DESC NULLS LAST) AS rn
+  FROM acc
+) WHERE rn = 1
+"""

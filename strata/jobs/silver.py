@@ -4,12 +4,14 @@ then acknowledge bronze (silver is written first, so a retry is safe)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.jobs.common import CONTRACT_SILVER, NOW, Workspace, feeds
 from strata.operators.history import scd2_replay
 from strata.plans import bronze as B
 from strata.plans import medallion as M
 from strata.plans import silver as S
+from strata.plans.daily import MedallionTables, run_days
 from strata.schemas import PENDING_FLAG
 
 
@@ -98,3 +100,17 @@ def silver_agent_history(spark: SparkSession, data_dir: str, default_email: str
     nxt = scd2_replay(table.read(), snaps, ["agent_id"], S.AGENT_TRACKED, "_run_time")
     table.overwrite(nxt, "history")
     return table.read()
+
+
+def daily_medallion_run(spark: SparkSession, data_dir: str, days_per_range: int = 1200) -> DataFrame:
+    """Run bronze, silver and gold over every drop day of the feeds, in order,
+    and return the final silver claim table."""
+    f = feeds(spark, data_dir)
+    ws = Workspace(spark, "daily-run")
+    tables = MedallionTables(spark, ws.root)
+    days = f.claim.select("load_date")
+    for e in ("branch", "agent", "customer", "policy"):
+        days = days.unionByName(getattr(f, e).select("load_date"))
+    all_days = [r[0] for r in days.distinct().filter(F.col("load_date").isNotNull()).orderBy("load_date").collect()]
+    run_days(tables, f, all_days, days_per_range)
+    return tables.silver["claim"].read().select(*CONTRACT_SILVER["claim"])

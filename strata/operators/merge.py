@@ -153,14 +153,17 @@ def merge_upsert(
     update_cols: Sequence[str] | None = None,
     guard: Callable[[Side, Side], Column] | None = None,
     check_cardinality: bool = True,
+    stamp_from: str | None = None,
 ) -> DataFrame:
     """SCD type 1 upsert: a match overwrites the attributes and the stamp.
 
     ``update_cols`` limits which columns a match overwrites (the stamp is then
     left alone, so it stays the time of first insert). ``guard`` is an extra
     condition a match must meet to update, such as "source is not older".
+    ``stamp_from`` names a source column holding each row's own run time,
+    used instead of ``now`` (a day-by-day replay stamps rows with their day).
     """
-    now_col = F.lit(now).cast(T.TimestampType())
+    now_col = SOURCE(stamp_from).cast(T.TimestampType()) if stamp_from else F.lit(now).cast(T.TimestampType())
     src_cols = set(source.columns)
     if update_cols is None:
         cols = [c for c in target.columns if c not in keys and c != stamp and c in src_cols]

@@ -54,12 +54,13 @@ def semi(df: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 
 def stamp_and_day(df: DataFrame, now) -> DataFrame:
+    """Add the audit stamp (``now``) and the drop day of the row."""
     return df.withColumn("merge_timestamp", F.lit(now).cast("timestamp")).withColumn(
         "source_load_date", F.col("load_date")
     )
 
 
-def _newer(s, t) -> F.Column:
+def newer(s, t) -> F.Column:
     """Source row is not older than the stored one (by drop day)."""
     return F.coalesce(s("source_load_date") >= t("source_load_date"), F.lit(True))
 
@@ -84,7 +85,7 @@ def latest_branch(accepted: DataFrame) -> DataFrame:
 
 def upsert_branch(target: DataFrame, bronze_pending: DataFrame, now) -> DataFrame:
     src = stamp_and_day(latest_branch(accept_branch(bronze_pending)), now)
-    return merge_upsert(target, src, ["branch_id"], now, guard=_newer, check_cardinality=False)
+    return merge_upsert(target, src, ["branch_id"], now, guard=newer, check_cardinality=False)
 
 
 # ====================================================================== customer
@@ -133,7 +134,7 @@ def latest_customer(accepted: DataFrame) -> DataFrame:
 
 def upsert_customer(target: DataFrame, bronze_pending: DataFrame, now) -> DataFrame:
     src = stamp_and_day(latest_customer(accept_customer(bronze_pending)), now)
-    return merge_upsert(target, src, ["customer_id"], now, guard=_newer, check_cardinality=False)
+    return merge_upsert(target, src, ["customer_id"], now, guard=newer, check_cardinality=False)
 
 
 # ====================================================================== policy
@@ -170,7 +171,7 @@ def upsert_policy(target: DataFrame, bronze_pending: DataFrame, silver_customers
     """Matches update the business columns but keep the insert stamp."""
     src = stamp_and_day(latest_policy(accept_policy(bronze_pending, silver_customers)), now)
     update = POLICY_COLUMNS[1:] + ["source_load_date"]
-    return merge_upsert(target, src, ["policy_id"], now, update_cols=update, guard=_newer, check_cardinality=False)
+    return merge_upsert(target, src, ["policy_id"], now, update_cols=update, guard=newer, check_cardinality=False)
 
 
 # ====================================================================== claim
