@@ -668,3 +668,27 @@ FROM (
   FROM acc
 ) WHERE rn = 1
 """
+
+# ----------------------------------------------------------------- identity
+CUSTOMER_IDENTITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE {SILVER_CTES},
+k AS (
+  SELECT customer_id, 'e:' || lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS key
+  FROM silver_customer WHERE NULLIF(lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')), '') IS NOT NULL
+  UNION
+  SELECT customer_id, 'p:' || regexp_replace(phone, '[^0-9]', '', 'g')
+  FROM silver_customer WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10
+),
+anchor AS (SELECT key, min(customer_id) AS a FROM k GROUP BY key),
+e0 AS (SELECT k.customer_id AS src, anchor.a AS dst FROM k JOIN anchor USING (key) WHERE k.customer_id <> anchor.a),
+e AS (SELECT src, dst FROM e0 UNION SELECT dst, src FROM e0),
+reach(node, other) AS (
+  SELECT customer_id, customer_id FROM silver_customer
+  UNION
+  SELECT r.node, e.dst FROM reach r JOIN e ON e.src = r.other
+),
+comp AS (SELECT node, min(other) AS cluster_id FROM reach GROUP BY node),
+sz AS (SELECT cluster_id, count(*) AS cluster_size FROM comp GROUP BY 1)
+SELECT c.node AS customer_id, c.cluster_id, s.cluster_size
+FROM comp c JOIN sz s USING (cluster_id) WHERE s.cluster_size >= 2
+"""
