@@ -153,7 +153,6 @@ def claim_quarantine(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
     quarantine = ws.table("quarantine/claim")
     quarantine.overwrite(tagged.filter("reason IS NOT NULL").select(*f.claim.columns, "reason"), "quarantine")
     silver = ws.silver("claim")
-    silver.create_if_missing()
     accepted = tagged.filter("reason IS NULL").select(*f.claim.columns)
     src = S.claim_to_silver(S.latest_claim(accepted), now)
     silver.overwrite(merge_upsert(silver.read(), src, ["claim_id"], now, guard=S.claim_not_older, check_cardinality=False))

@@ -20,7 +20,6 @@ def _silver(spark: SparkSession, data_dir: str, now=NOW):
 def _upsert(spark: SparkSession, name: str, report: DataFrame, keys: list[str], now) -> DataFrame:
     ws = Workspace(spark, f"gold-{name}")
     table = ws.gold(name)
-    table.create_if_missing()
     table.overwrite(G.store(table.read(), report, keys, now), "merge")
     return table.read()
 

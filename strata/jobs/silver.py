@@ -23,7 +23,6 @@ def _land(ws: Workspace, entity: str, df: DataFrame):
 
 def run_branch(ws: Workspace, bronze, now) -> DataFrame:
     silver = ws.silver("branch")
-    silver.create_if_missing()
     nxt = S.upsert_branch(silver.read(), B.pending_rows(bronze.read(), "Flag"), now)
     silver.overwrite(nxt, "merge")
     B.acknowledge(bronze, "Flag")
@@ -32,7 +31,6 @@ def run_branch(ws: Workspace, bronze, now) -> DataFrame:
 
 def run_customer(ws: Workspace, bronze, now) -> DataFrame:
     silver = ws.silver("customer")
-    silver.create_if_missing()
     nxt = S.upsert_customer(silver.read(), B.pending_rows(bronze.read(), "Flag"), now)
     silver.overwrite(nxt, "merge")
     B.acknowledge(bronze, "Flag")
@@ -41,7 +39,6 @@ def run_customer(ws: Workspace, bronze, now) -> DataFrame:
 
 def run_policy(ws: Workspace, bronze, customers: DataFrame, now) -> DataFrame:
     silver = ws.silver("policy")
-    silver.create_if_missing()
     nxt = S.upsert_policy(silver.read(), B.pending_rows(bronze.read(), "Merge_Flag"), customers, now)
     silver.overwrite(nxt, "merge")
     B.acknowledge(bronze, "Merge_Flag")
@@ -50,7 +47,6 @@ def run_policy(ws: Workspace, bronze, customers: DataFrame, now) -> DataFrame:
 
 def run_claim(ws: Workspace, bronze, bronze_policies: DataFrame, now) -> DataFrame:
     silver = ws.silver("claim")
-    silver.create_if_missing()
     nxt = S.upsert_claim(silver.read(), B.pending_rows(bronze.read(), "Merge_Flag"), bronze_policies, now)
     silver.overwrite(nxt, "merge")
     B.acknowledge(bronze, "Merge_Flag")
@@ -94,7 +90,6 @@ def silver_agent_history(spark: SparkSession, data_dir: str, default_email: str
     current versions and inserts successors and new agents."""
     ws = Workspace(spark, "silver-agent")
     table = ws.silver("agent")
-    table.create_if_missing()
     f = feeds(spark, data_dir)
     snaps = M.agent_snapshots(f, default_email).drop("load_date")
     nxt = scd2_replay(table.read(), snaps, ["agent_id"], S.AGENT_TRACKED, "_run_time")

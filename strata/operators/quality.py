@@ -45,9 +45,11 @@ def first_failed(rules: Sequence[Rule]) -> Column:
 
 
 def passes_all(rules: Sequence[Rule]) -> Column:
-    out = holds(rules[0].passes)
+    """AND of the rules, for ``filter``: a NULL test drops the row just as a
+    false one does, and the bare predicates can be pushed down to the scan."""
+    out = rules[0].passes
     for r in rules[1:]:
-        out = out & holds(r.passes)
+        out = out & r.passes
     return out
 
 

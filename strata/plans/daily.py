@@ -103,9 +103,6 @@ def _acknowledge_days(t: MedallionTables, entity: str, first, last) -> None:
 
 def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, default_email: str = S.DEFAULT_AGENT_EMAIL) -> None:
     """Apply every drop day in ``[first, last]`` to bronze, silver and gold."""
-    for t_ in list(t.silver.values()) + list(t.gold.values()):
-        t_.create_if_missing()
-
     # ---- bronze: the range's drops, tagged pending
     for e in ENTITIES:
         rows = _in_range(getattr(feeds, e), first, last)

@@ -58,6 +58,7 @@ class LayerTable:
         self.partition_by = partition_by or []
         self.catalog_name = catalog_name
         self.spread_by = spread_by or []
+        self._known_head = None
 
     # ------------------------------------------------------------ log
     @property
@@ -72,10 +73,17 @@ class LayerTable:
             return None
 
     def _head(self):
+        # One writer per table: after this object commits, it knows the head
+        # without reading the log again.
+        if self._known_head is not None:
+            return self._known_head
         log = self.commit_log()
         if log is None:
             return None
-        return log.orderBy(F.col("version").desc()).select("version", "path").first()
+        head = log.orderBy(F.col("version").desc()).select("version", "path").first()
+        if head is not None:
+            self._known_head = {"version": head["version"], "path": head["path"]}
+        return self._known_head
 
     def current_path(self) -> str | None:
         head = self._head()
@@ -91,6 +99,7 @@ class LayerTable:
             [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), operation)], _LOG_SCHEMA
         )
         rec.coalesce(1).write.mode("append").json(self._log)
+        self._known_head = {"version": version, "path": path}
         self._register(path)
 
     def _register(self, path: str) -> None:

@@ -64,7 +64,6 @@ def stream_claim_upsert(
     (time of the version, then drop day, then the other columns), so the
     final table does not depend on batch sizes or arrival order.
     """
-    silver.create_if_missing()
     stream = read_stream(spark, source, schemas.CLAIM_LANDING, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

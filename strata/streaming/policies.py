@@ -28,7 +28,6 @@ def stream_policy_upsert(
     now,
     max_files: int | None = None,
 ) -> None:
-    silver.create_if_missing()
     stream = read_stream(spark, source, schemas.POLICY_LANDING, max_files)
     update = S.POLICY_COLUMNS[1:] + ["source_load_date"]
 
