@@ -80,9 +80,9 @@ def silver_claim_upsert(spark: SparkSession, data_dir: str, now=NOW) -> DataFram
     """Validate bronze claim versions and upsert the newest version of each claim."""
     ws = Workspace(spark, "silver-claim")
     f = feeds(spark, data_dir)
-    bronze_policies = _land(ws, "policy", f.policy).read()
     bronze = _land(ws, "claim", f.claim)
-    return run_claim(ws, bronze, bronze_policies, now).select(*CONTRACT_SILVER["claim"])
+    # Parent check against every delivered policy id, valid or not.
+    return run_claim(ws, bronze, f.policy, now).select(*CONTRACT_SILVER["claim"])
 
 
 def silver_agent_history(spark: SparkSession, data_dir: str, default_email: str = S.DEFAULT_AGENT_EMAIL) -> DataFrame:
