@@ -88,17 +88,16 @@ def _in_range(df: DataFrame, first, last) -> DataFrame:
     return df.filter((F.col("load_date") >= F.lit(first)) & (F.col("load_date") <= F.lit(last)))
 
 
-def _acknowledge_days(t: MedallionTables, entity: str, first, last) -> None:
-    """Flip the pending flag of the range's partitions: the flipped rows are
-    staged first, then replace their partitions (never read and overwritten in
-    one step)."""
+def _acknowledge_days(t: MedallionTables, feeds: Feeds, entity: str, first, last) -> None:
+    """Mark the range's bronze rows as merged.
+
+    The range's partitions hold exactly the range's drops, so they are
+    rewritten from the drops with the flag set, instead of reading and
+    overwriting the same files in one step.
+    """
     flag = schemas.PENDING_FLAG[entity]
-    stage = LayerTable(
-        t.spark, f"{t.root}/_staging/ack/{entity}/{first}-{last}", schemas.BRONZE[entity], partition_by=["load_date"]
-    )
-    rows = _in_range(t.bronze[entity].read(), first, last)
-    stage.overwrite(rows.withColumn(flag, flip_flag(flag)), "stage")
-    t.bronze[entity].replace_partitions(stage.read().select(*rows.columns))
+    rows = _in_range(getattr(feeds, entity), first, last)
+    t.bronze[entity].replace_partitions(B.tag_pending(rows, flag).withColumn(flag, flip_flag(flag)))
 
 
 def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, default_email: str = S.DEFAULT_AGENT_EMAIL) -> None:
@@ -176,7 +175,7 @@ def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, d
 
     # ---- acknowledge bronze, after silver and gold are written
     for e in schemas.PENDING_FLAG:
-        _acknowledge_days(t, e, first, last)
+        _acknowledge_days(t, feeds, e, first, last)
     t.mark_done(last)
 
 
