@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import date_to_text, month_text, parse_id_text
 from strata.operators.latest import greatest_first, latest_per_key
+from strata.session import checkpoint_root
 
 DECIDED = ("Approved", "Rejected")
 DAY_MICROS = 86_400_000_000.0
@@ -265,11 +266,13 @@ def claim_amount_quantiles(claims: DataFrame, policies: DataFrame, accuracy: int
 def heavy_policies(claim_feed: DataFrame, share: float = 0.01) -> DataFrame:
     """Policies holding at least ``share`` of all raw claim rows, with their row count.
 
-    One scan: rows are counted per policy with partial aggregation (a hot
-    policy becomes one row per task before the shuffle); the total is the
-    sum of those counts, NULL policy included.
+    One pass over the raw rows: they are counted per policy with partial
+    aggregation (a hot policy becomes one row per task before the shuffle)
+    and the per-policy counts are checkpointed; the total (NULL policy
+    included) and the cut are then taken from those counts.
     """
-    counts = claim_feed.groupBy("policy_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    checkpoint_root(claim_feed.sparkSession)
+    counts = claim_feed.groupBy("policy_id").agg(F.count(F.lit(1)).alias("est_rows")).checkpoint()
     total = counts.agg(F.sum("est_rows")).scalar()
     return counts.filter(F.col("policy_id").isNotNull() & (F.col("est_rows") >= F.lit(share) * total)).select(
         "policy_id", "est_rows"
