@@ -33,6 +33,12 @@ def claim_settlement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.settlement_lag(versions, claims, policies)
 
 
+def claim_reopen_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of decided claims that later returned to Pending, per policy type and decision year."""
+    f, _, policies, claims = _silver(spark, data_dir)
+    return AN.reopen_rate(S.accept_claim_versions(f.claim, f.policy), claims, policies)
+
+
 def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How claims move between statuses across their accepted versions."""
     f = feeds(spark, data_dir)

@@ -692,3 +692,27 @@ sz AS (SELECT cluster_id, count(*) AS cluster_size FROM comp GROUP BY 1)
 SELECT c.node AS customer_id, c.cluster_id, s.cluster_size
 FROM comp c JOIN sz s USING (cluster_id) WHERE s.cluster_size >= 2
 """
+
+# ----------------------------------------------------------------- added reports
+CLAIM_REOPEN_RATE_SQL = f"""
+WITH {SILVER_CTES},
+v AS (SELECT DISTINCT claim_id, LastUpdatedTimeStamp, claim_status, claim_amount FROM claim_acc),
+o AS (
+  SELECT *, max(CASE WHEN claim_status IN ('Approved', 'Rejected') THEN 1 ELSE 0 END) OVER (
+      PARTITION BY claim_id ORDER BY LastUpdatedTimeStamp, claim_status, claim_amount
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM v
+),
+per_claim AS (
+  SELECT claim_id,
+         min(CASE WHEN claim_status IN ('Approved', 'Rejected') THEN LastUpdatedTimeStamp END) AS first_decision,
+         max(CASE WHEN claim_status = 'Pending' AND seen = 1 THEN 1 ELSE 0 END) AS reopened
+  FROM o GROUP BY 1
+)
+SELECT p.policy_type, CAST(year(q.first_decision AT TIME ZONE 'UTC') AS INTEGER) AS decision_year,
+       count(*) AS decided_claims, CAST(sum(q.reopened) AS BIGINT) AS reopened_claims,
+       sum(q.reopened) / count(*) AS reopen_rate
+FROM per_claim q JOIN silver_claim c ON c.claim_id = q.claim_id JOIN silver_policy p ON p.policy_id = c.policy_id
+WHERE q.first_decision IS NOT NULL AND p.policy_type IS NOT NULL
+GROUP BY 1, 2
+"""

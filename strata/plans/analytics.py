@@ -56,6 +56,32 @@ def status_transitions(versions: DataFrame) -> DataFrame:
     return pairs.filter(F.col("_k") > 1).groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def reopen_rate(versions: DataFrame, claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Decided claims that later went back to 'Pending', per policy type and
+    year of the first decision.
+
+    Versions are the accepted claim versions without repeats, ordered per
+    claim by version time (ties by status, then amount); a claim is reopened
+    when a 'Pending' version follows an 'Approved' or 'Rejected' one.
+    """
+    cols = ["claim_id", "LastUpdatedTimeStamp", "claim_status", "claim_amount"]
+    v = versions.select(*cols).dropDuplicates()
+    w = Window.partitionBy("claim_id").orderBy("LastUpdatedTimeStamp", "claim_status", "claim_amount")
+    decided = F.col("claim_status").isin(list(DECIDED))
+    v = v.withColumn("_seen_decision", F.max(decided.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    per_claim = v.groupBy("claim_id").agg(
+        F.min(F.when(decided, F.col("LastUpdatedTimeStamp"))).alias("first_decision"),
+        F.max(((F.col("claim_status") == "Pending") & (F.col("_seen_decision") == 1)).cast("int")).alias("reopened"),
+    ).filter(F.col("first_decision").isNotNull())
+    typed = per_claim.join(claims.select("claim_id", "policy_id"), "claim_id").join(
+        policies.select("policy_id", "policy_type"), "policy_id"
+    ).filter(F.col("policy_type").isNotNull())
+    return typed.groupBy("policy_type", F.year("first_decision").cast("int").alias("decision_year")).agg(
+        F.count(F.lit(1)).alias("decided_claims"),
+        F.sum(F.coalesce("reopened", F.lit(0))).cast("bigint").alias("reopened_claims"),
+    ).withColumn("reopen_rate", F.col("reopened_claims") / F.col("decided_claims"))
+
+
 def claims_per_policy(claims: DataFrame, status: str | None = None) -> DataFrame:
     """(policy_id, claim count, amount) with the hot policy collapsed map-side."""
     c = claims if status is None else claims.filter(F.col("claim_status") == F.lit(status))

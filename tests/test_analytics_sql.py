@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows, duck_rows
 CASES = [
     (J.claim_settlement_lag, Q.CLAIM_SETTLEMENT_LAG_SQL),
     (J.claim_status_transitions, Q.CLAIM_STATUS_TRANSITIONS_SQL),
+    (J.claim_reopen_rate, Q.CLAIM_REOPEN_RATE_SQL),
     (J.customer_claim_frequency, Q.CUSTOMER_CLAIM_FREQUENCY_SQL),
     (J.policy_exposure_by_month, Q.POLICY_EXPOSURE_BY_MONTH_SQL),
     (gold.gold_premium_by_agent_branch, Q.GOLD_PREMIUM_BY_AGENT_BRANCH_SQL),
