@@ -12,7 +12,7 @@ from strata.sources.feeds import Feeds
 
 NOW = DEFAULT_NOW
 
-CONTRACT_SILVER = {
+SILVER_OUTPUT_COLUMNS = {
     "branch": ["branch_id", "branch_country", "branch_city", "merge_timestamp"],
     "customer": [f.name for f in schemas.SILVER_CUSTOMER.fields if f.name != "source_load_date"],
     "policy": [f.name for f in schemas.SILVER_POLICY.fields if f.name != "source_load_date"],

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.common import CONTRACT_SILVER, NOW, Workspace, feeds
+from strata.jobs.common import SILVER_OUTPUT_COLUMNS, NOW, Workspace, feeds
 from strata.operators.history import scd2_replay
 from strata.plans import bronze as B
 from strata.plans import medallion as M
@@ -57,14 +57,14 @@ def silver_branch_upsert(spark: SparkSession, data_dir: str, now=NOW) -> DataFra
     """Cleanse pending bronze branches, upsert them into silver, acknowledge bronze."""
     ws = Workspace(spark, "silver-branch")
     bronze = _land(ws, "branch", feeds(spark, data_dir).branch)
-    return run_branch(ws, bronze, now).select(*CONTRACT_SILVER["branch"])
+    return run_branch(ws, bronze, now).select(*SILVER_OUTPUT_COLUMNS["branch"])
 
 
 def silver_customer_upsert(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
     """Validate bronze customers (id, gender, dates) and upsert them into silver."""
     ws = Workspace(spark, "silver-customer")
     bronze = _land(ws, "customer", feeds(spark, data_dir).customer)
-    return run_customer(ws, bronze, now).select(*CONTRACT_SILVER["customer"])
+    return run_customer(ws, bronze, now).select(*SILVER_OUTPUT_COLUMNS["customer"])
 
 
 def silver_policy_upsert(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
@@ -73,7 +73,7 @@ def silver_policy_upsert(spark: SparkSession, data_dir: str, now=NOW) -> DataFra
     f = feeds(spark, data_dir)
     customers = run_customer(ws, _land(ws, "customer", f.customer), now)
     bronze = _land(ws, "policy", f.policy)
-    return run_policy(ws, bronze, customers, now).select(*CONTRACT_SILVER["policy"])
+    return run_policy(ws, bronze, customers, now).select(*SILVER_OUTPUT_COLUMNS["policy"])
 
 
 def silver_claim_upsert(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
@@ -82,7 +82,7 @@ def silver_claim_upsert(spark: SparkSession, data_dir: str, now=NOW) -> DataFram
     f = feeds(spark, data_dir)
     bronze = _land(ws, "claim", f.claim)
     # Parent check against every delivered policy id, valid or not.
-    return run_claim(ws, bronze, f.policy, now).select(*CONTRACT_SILVER["claim"])
+    return run_claim(ws, bronze, f.policy, now).select(*SILVER_OUTPUT_COLUMNS["claim"])
 
 
 def silver_agent_history(spark: SparkSession, data_dir: str, default_email: str = S.DEFAULT_AGENT_EMAIL) -> DataFrame:
@@ -108,4 +108,4 @@ def daily_medallion_run(spark: SparkSession, data_dir: str, days_per_range: int
         days = days.unionByName(getattr(f, e).select("load_date"))
     all_days = [r[0] for r in days.distinct().filter(F.col("load_date").isNotNull()).orderBy("load_date").collect()]
     run_days(tables, f, all_days, days_per_range)
-    return tables.silver["claim"].read().select(*CONTRACT_SILVER["claim"])
+    return tables.silver["claim"].read().select(*SILVER_OUTPUT_COLUMNS["claim"])
