@@ -279,12 +279,14 @@ SELECT agent_id, agent_name, agent_email, agent_phone, branch_id FROM (
 """
 
 AGENTS_NAME_PREFIX_SQL = """
-SELECT agent_id, agent_name, agent_email, agent_phone, branch_id, create_timestamp AT TIME ZONE 'UTC', load_date
+SELECT agent_id, agent_name, agent_email, agent_phone, branch_id,
+       create_timestamp AT TIME ZONE 'UTC' AS create_timestamp, load_date
 FROM agent_feed WHERE starts_with(agent_name, 'Test')
 """
 
 FIRST_AGENTS_SORTED_SQL = """
-SELECT agent_id, agent_name, agent_email, agent_phone, branch_id, create_timestamp AT TIME ZONE 'UTC', load_date
+SELECT agent_id, agent_name, agent_email, agent_phone, branch_id,
+       create_timestamp AT TIME ZONE 'UTC' AS create_timestamp, load_date
 FROM agent_feed
 ORDER BY agent_id ASC NULLS FIRST, load_date ASC NULLS FIRST, agent_name ASC NULLS FIRST,
          agent_email ASC NULLS FIRST, agent_phone ASC NULLS FIRST, branch_id ASC NULLS FIRST,
@@ -294,7 +296,7 @@ LIMIT 10
 
 EMAIL_NULL_OR_EMPTY_DEFAULT_SQL = """
 SELECT agent_id, agent_name, COALESCE(NULLIF(agent_email, ''), 'test@gmail.com') AS agent_email, agent_phone,
-       branch_id, create_timestamp AT TIME ZONE 'UTC', load_date
+       branch_id, create_timestamp AT TIME ZONE 'UTC' AS create_timestamp, load_date
 FROM agent_feed
 """
 
@@ -417,7 +419,7 @@ WITH acc AS (
     AND c.claim_amount IS NOT NULL AND c.LastUpdatedTimeStamp IS NOT NULL AND c.claim_amount > 0
     AND c.policy_id IN (SELECT policy_id FROM policy_feed WHERE policy_id IS NOT NULL AND load_date <= DATE '2024-06-30')
 )
-SELECT claim_id, policy_id, claim_amount, claim_status, LastUpdatedTimeStamp AT TIME ZONE 'UTC'
+SELECT claim_id, policy_id, claim_amount, claim_status, LastUpdatedTimeStamp AT TIME ZONE 'UTC' AS LastUpdatedTimeStamp
 FROM (
   SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY LastUpdatedTimeStamp DESC NULLS LAST,
     load_date DESC NULLS LAST, claim_status DESC NULLS LAST, claim_amount DESC NULLS LAST,
@@ -477,7 +479,7 @@ SELECT {_CLAIM_COLS_UTC} FROM (
 FEED_EXACT_DEDUP_SQL = f"SELECT DISTINCT {_CLAIM_COLS_UTC} FROM claim_feed"
 
 CLAIM_DATE_TEXT_SQL = """
-SELECT claim_id, LastUpdatedTimeStamp AT TIME ZONE 'UTC', load_date,
+SELECT claim_id, LastUpdatedTimeStamp AT TIME ZONE 'UTC' AS LastUpdatedTimeStamp, load_date,
        CAST(date_of_claim AT TIME ZONE 'UTC' AS DATE) AS claim_date,
        strftime(CAST(date_of_claim AT TIME ZONE 'UTC' AS DATE), '%m-%d-%Y') AS date_text
 FROM claim_feed
@@ -552,7 +554,8 @@ _CUSTOMER_TEXT_NULLED = ", ".join(
 BRONZE_BRANCH_LOAD_SQL = "SELECT branch_id, branch_country, branch_city, load_date, 'False' AS Flag FROM branch_feed"
 
 BRONZE_AGENT_LOAD_SQL = """
-SELECT agent_id, agent_name, agent_email, agent_phone, branch_id, create_timestamp AT TIME ZONE 'UTC', load_date
+SELECT agent_id, agent_name, agent_email, agent_phone, branch_id,
+       create_timestamp AT TIME ZONE 'UTC' AS create_timestamp, load_date
 FROM agent_feed WHERE load_date = (SELECT max(load_date) FROM agent_feed)
 """
 
@@ -585,37 +588,41 @@ FROM customer_feed WHERE load_date = (SELECT max(load_date) FROM customer_feed)
 CUSTOMER_OVERWRITE_SCHEMA_SQL = BRONZE_CUSTOMER_LOAD_SQL
 
 BRONZE_POLICY_LOAD_SQL = """
-SELECT policy_id, policy_type, customer_id, start_date AT TIME ZONE 'UTC', end_date AT TIME ZONE 'UTC', premium,
-       coverage_amount, load_date, 'False' AS Merge_Flag
+SELECT policy_id, policy_type, customer_id, start_date AT TIME ZONE 'UTC' AS start_date,
+       end_date AT TIME ZONE 'UTC' AS end_date, premium, coverage_amount, load_date, 'False' AS Merge_Flag
 FROM policy_feed WHERE load_date = (SELECT max(load_date) FROM policy_feed)
 """
 
 CUSTOMER_TYPED_READ_SQL = r"""
 SELECT TRY_CAST(regexp_replace(NULLIF(customer_id, ''), '^\s+|\s+$', '', 'g') AS BIGINT) AS customer_id,
-       NULLIF(first_name, ''), NULLIF(last_name, ''), NULLIF(email, ''), NULLIF(phone, ''), NULLIF(country, ''),
-       NULLIF(city, ''),
-       COALESCE(try_strptime(registration_date, '%Y-%m-%d %H:%M:%S'), try_strptime(registration_date, '%Y-%m-%d')),
-       COALESCE(try_strptime(date_of_birth, '%Y-%m-%d %H:%M:%S'), try_strptime(date_of_birth, '%Y-%m-%d')),
-       NULLIF(gender, ''), load_date
+       NULLIF(first_name, '') AS first_name, NULLIF(last_name, '') AS last_name, NULLIF(email, '') AS email,
+       NULLIF(phone, '') AS phone, NULLIF(country, '') AS country, NULLIF(city, '') AS city,
+       COALESCE(try_strptime(registration_date, '%Y-%m-%d %H:%M:%S'), try_strptime(registration_date, '%Y-%m-%d'))
+         AS registration_date,
+       COALESCE(try_strptime(date_of_birth, '%Y-%m-%d %H:%M:%S'), try_strptime(date_of_birth, '%Y-%m-%d'))
+         AS date_of_birth,
+       NULLIF(gender, '') AS gender, load_date
 FROM customer_feed
 """
 
 # ----------------------------------------------------------------- streams
 CLAIM_STREAM_UPSERT_SQL = f"""
 WITH {SILVER_CTES}
-SELECT claim_id, policy_id, date_of_claim, claim_amount, claim_status, LastUpdatedTimeStamp AT TIME ZONE 'UTC'
+SELECT claim_id, policy_id, date_of_claim, claim_amount, claim_status,
+       LastUpdatedTimeStamp AT TIME ZONE 'UTC' AS LastUpdatedTimeStamp
 FROM silver_claim
 """
 
 POLICY_STREAM_UPSERT_SQL = f"""
 WITH {SILVER_CTES}
-SELECT policy_id, policy_type, customer_id, start_date AT TIME ZONE 'UTC', end_date AT TIME ZONE 'UTC', premium, coverage_amount
+SELECT policy_id, policy_type, customer_id, start_date AT TIME ZONE 'UTC' AS start_date,
+       end_date AT TIME ZONE 'UTC' AS end_date, premium, coverage_amount
 FROM silver_policy
 """
 
 CLAIM_STREAM_DEDUP_SQL = """
-SELECT claim_id, policy_id, date_of_claim AT TIME ZONE 'UTC', claim_amount, claim_status,
-       LastUpdatedTimeStamp AT TIME ZONE 'UTC', min(load_date) AS first_load_date
+SELECT claim_id, policy_id, date_of_claim AT TIME ZONE 'UTC' AS date_of_claim, claim_amount, claim_status,
+       LastUpdatedTimeStamp AT TIME ZONE 'UTC' AS LastUpdatedTimeStamp, min(load_date) AS first_load_date
 FROM claim_feed WHERE claim_id IS NOT NULL AND LastUpdatedTimeStamp IS NOT NULL
 GROUP BY ALL
 """
@@ -659,8 +666,8 @@ acc AS (
     AND c.LastUpdatedTimeStamp IS NOT NULL AND c.claim_amount > 0
 )
 SELECT claim_id, policy_id, CAST(date_of_claim AT TIME ZONE 'UTC' AS DATE) AS date_of_claim,
-       CAST(claim_amount AS DOUBLE) AS claim_amount, claim_status, LastUpdatedTimeStamp AT TIME ZONE 'UTC',
-       CAST(load_date AS TIMESTAMP) AS merge_timestamp
+       CAST(claim_amount AS DOUBLE) AS claim_amount, claim_status,
+       LastUpdatedTimeStamp AT TIME ZONE 'UTC' AS LastUpdatedTimeStamp, CAST(load_date AS TIMESTAMP) AS merge_timestamp
 FROM (
   SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY LastUpdatedTimeStamp DESC NULLS LAST,
     load_date DESC NULLS LAST, claim_status DESC NULLS LAST, claim_amount DESC NULLS LAST,
