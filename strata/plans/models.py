@@ -83,13 +83,14 @@ def fraud_scores(claims: DataFrame, policies: DataFrame) -> DataFrame:
     against the premium (over ten times); the loss falls in the first 30 days
     of cover or outside it; the report comes more than 90 days after the
     loss; the policy has an unusual number of claims (over twice its type's
-    mean per policy). Per-type means come from one small aggregate.
+    mean per policy). Per-type means come from one aggregate, joined back
+    (AQE broadcasts it when its measured size is small).
     """
     f = claim_features(claims, policies)
     per_policy = claims.groupBy("policy_id").agg(F.count(F.lit(1)).alias("policy_claims"))
     f = f.join(per_policy, "policy_id")
     type_mean = f.groupBy("policy_type").agg(F.avg("policy_claims").alias("type_mean_claims"))
-    f = f.join(F.broadcast(type_mean), "policy_type")
+    f = f.join(type_mean, "policy_type")
     signals = {
         "large_vs_cover": F.col("amount_to_coverage") > 0.25,
         "large_vs_premium": F.col("amount_to_premium") > 10,

@@ -3,7 +3,9 @@ and of a stop and restart from the checkpoint."""
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +71,24 @@ def test_monthly_counts_independent_of_batches(spark):
     SC.stream_version_counts(spark, f"{root}/src", t2, f"{root}/ck2", max_files=2)
     assert_same_rows(SC.monthly_counts(t1.read()).collect(), [tuple(r) for r in SC.monthly_counts(t2.read()).collect()])
     assert_same_rows(SC.late_rows(t1.read()).collect(), [tuple(r) for r in SC.late_rows(t2.read()).collect()])
+
+
+def test_claim_upsert_resumes_when_more_drops_arrive(spark):
+    data_dir = f"{data_root()}/sf0.001"
+    root = _split_drops(spark, data_dir, 6)
+    policies = spark.read.parquet(f"{data_dir}/policy_feed.parquet")
+    parts = sorted(p.name for p in Path(f"{root}/src").iterdir() if p.name.startswith("part="))
+    staged = f"{root}/arriving"
+    # The stream runs while only the first half of the drops has landed, stops,
+    # and restarts from its checkpoint after the rest arrives.
+    for name in parts[: len(parts) // 2]:
+        shutil.copytree(f"{root}/src/{name}", f"{staged}/{name}")
+    table = LayerTable(spark, f"{root}/resumed", SILVER_CLAIM)
+    SC.stream_claim_upsert(spark, staged, policies, table, f"{root}/ck-resume", NOW, max_files=1)
+    for name in parts[len(parts) // 2:]:
+        shutil.copytree(f"{root}/src/{name}", f"{staged}/{name}")
+    SC.stream_claim_upsert(spark, staged, policies, table, f"{root}/ck-resume", NOW, max_files=1)
+    whole = LayerTable(spark, f"{root}/whole", SILVER_CLAIM)
+    SC.stream_claim_upsert(spark, f"{root}/src", policies, whole, f"{root}/ck-whole", NOW)
+    assert_same_rows(table.read().select(*SC.VERSION_COLUMNS).collect(),
+                     [tuple(r) for r in whole.read().select(*SC.VERSION_COLUMNS).collect()])
