@@ -174,3 +174,13 @@ def email_null_or_empty_default(spark: SparkSession, data_dir: str, default_emai
     """Agent rows with a NULL or empty email replaced by ``default_email``."""
     a = feeds(spark, data_dir).agent
     return a.withColumn("agent_email", null_or_empty_default("agent_email", default_email))
+
+
+def agent_detail_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agents whose name, email, phone or branch changed, per snapshot day and
+    the branch they were in before the change, read off the type-2 history
+    (an expired version's stamp is the day its successor opened)."""
+    history = M.silver_agent_history(feeds(spark, data_dir))
+    return history.filter(F.col("flag") == 0).groupBy(
+        F.to_date("merge_timestamp").alias("change_day"), "branch_id"
+    ).agg(F.count(F.lit(1)).alias("changed_agents"))

@@ -723,3 +723,10 @@ FROM per_claim q JOIN silver_claim c ON c.claim_id = q.claim_id JOIN silver_poli
 WHERE q.first_decision IS NOT NULL AND p.policy_type IS NOT NULL
 GROUP BY 1, 2
 """
+
+AGENT_DETAIL_CHANGES_SQL = (
+    "WITH "
+    + AGENT_CTES.replace("WHERE load_date < (SELECT d FROM last_day)", "WHERE TRUE")
+    + "SELECT CAST(merge_timestamp AS DATE) AS change_day, branch_id, count(*) AS changed_agents "
+    + "FROM t WHERE flag = 0 GROUP BY 1, 2"
+)

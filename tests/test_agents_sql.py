@@ -22,6 +22,7 @@ CASES = [
     (agents.agents_name_prefix, Q.AGENTS_NAME_PREFIX_SQL, False),
     (agents.first_agents_sorted, Q.FIRST_AGENTS_SORTED_SQL, True),
     (agents.email_null_or_empty_default, Q.EMAIL_NULL_OR_EMPTY_DEFAULT_SQL, False),
+    (agents.agent_detail_changes, Q.AGENT_DETAIL_CHANGES_SQL, False),
 ]
 
 
