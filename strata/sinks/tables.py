@@ -124,7 +124,9 @@ class LayerTable:
         return reader.parquet(path)
 
     # ------------------------------------------------------------ write
-    def _writer(self, df: DataFrame):
+    def _writer(self, df: DataFrame, prepartitioned: bool = False):
+        if self.partition_by and prepartitioned:
+            return df.write.partitionBy(*self.partition_by)
         if self.partition_by:
             # Range-partition on (partition columns, spread columns): each task
             # writes a contiguous run of partitions, so the write makes few
@@ -157,8 +159,13 @@ class LayerTable:
             return
         self._writer(df).mode("append").parquet(path)
 
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Overwrite only the partitions ``df`` holds rows for (replaying a day)."""
+    def replace_partitions(self, df: DataFrame, prepartitioned: bool = False) -> None:
+        """Overwrite only the partitions ``df`` holds rows for (replaying a day).
+
+        Files are written to a staging folder and moved into place when the job
+        commits, so a failed write leaves the table as it was. With
+        ``prepartitioned`` the caller has already spread the rows over tasks.
+        """
         if not self.partition_by:
             raise ValueError("replace_partitions needs partition columns")
         path = self.current_path()
@@ -166,7 +173,7 @@ class LayerTable:
             self.overwrite(df, "replace_partitions")
             return
         (
-            self._writer(df)
+            self._writer(df, prepartitioned)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(path)
