@@ -8,8 +8,9 @@ per day replays thousands of days one after another, so ``run_days`` applies
 a contiguous range of days in one pass with the same result:
 
 * a parent check "as of the child's day" becomes a comparison with the first
-  day the parent key appeared (in bronze, or among accepted rows), taken over
-  everything loaded so far;
+  day the parent key appeared (in bronze, or among accepted rows); those
+  first days live in small key tables folded forward range by range, so a run
+  reads only its own range of bronze, never the whole history;
 * the row a day-by-day run would leave per key is the latest row by the
   entity's ordering, stamped with the day it arrived (policies keep the day
   of their first accepted row);
@@ -27,6 +28,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata import schemas
 from strata.functions.columns import flip_flag
@@ -54,6 +56,14 @@ class MedallionTables:
         self.silver = {e: LayerTable(spark, f"{self.root}/silver/{e}", schemas.SILVER[e]) for e in ENTITIES}
         self.gold = {g: LayerTable(spark, f"{self.root}/gold/{g}", schemas.GOLD[g]) for g in schemas.GOLD}
         self.progress = LayerTable(spark, f"{self.root}/_progress")
+        # First drop day of each parent key, kept up to date range by range so
+        # that parent checks never rescan the bronze history.
+        self.first_seen = {
+            name: LayerTable(spark, f"{self.root}/keys/{name}", T.StructType([
+                T.StructField(key, T.LongType()), T.StructField("first_day", T.DateType())
+            ]))
+            for name, key in (("branch", "branch_id"), ("accepted_customer", "customer_id"), ("policy", "policy_id"))
+        }
 
     def last_done_day(self):
         log = self.progress.commit_log()
@@ -73,11 +83,18 @@ def _day_stamp(col: str = "load_date"):
     return F.col(col).cast("timestamp")
 
 
-def _first_day(df: DataFrame, key: str, name: str) -> DataFrame:
+def _first_day(df: DataFrame, key: str, name: str = "first_day") -> DataFrame:
     """First drop day on which each key appeared."""
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("load_date").alias(name))
 
 
+def _advance(table: LayerTable, fresh: DataFrame, key: str, name: str) -> DataFrame:
+    """Fold a range's first days into the key table; returns (key, ``name``)."""
+    merged = table.read().unionByName(fresh).groupBy(key).agg(F.min("first_day").alias("first_day"))
+    table.overwrite(merged, "advance")
+    return table.read().withColumnRenamed("first_day", name)
+
+
 def _as_of(children: DataFrame, parents_first: DataFrame, key: str, first_col: str) -> DataFrame:
     """Children whose parent key had appeared on or before the child's day."""
     j = children.join(parents_first, key, "inner")
@@ -108,9 +125,8 @@ def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, d
         flag = schemas.PENDING_FLAG.get(e)
         t.bronze[e].replace_partitions(B.tag_pending(rows, flag) if flag else rows)
     t.links.overwrite(feeds.policy_agent, "snapshot")
-    bronze = {e: t.bronze[e].read() for e in ENTITIES}
-    upto = {e: bronze[e].filter(F.col("load_date") <= F.lit(last)) for e in ENTITIES}
-    pending = {e: _in_range(bronze[e], first, last) for e in ENTITIES}
+    bronze = {e: _in_range(t.bronze[e].read(), first, last) for e in ENTITIES}
+    pending = dict(bronze)
     for e, flag in schemas.PENDING_FLAG.items():
         pending[e] = B.pending_rows(pending[e], flag)
 
@@ -123,7 +139,7 @@ def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, d
     )
 
     # ---- silver agent (history), branch known on or before the snapshot day
-    branch_first = _first_day(upto["branch"], "branch_id", "_branch_first")
+    branch_first = _advance(t.first_seen["branch"], _first_day(bronze["branch"], "branch_id"), "branch_id", "_branch_first")
     ag = pending["agent"].filter(F.col("agent_id").isNotNull() & (F.length("agent_phone") == 10))
     ag = _as_of(ag, branch_first, "branch_id", "_branch_first")
     ag = ag.withColumn("agent_email", S.null_or_empty_default("agent_email", default_email))
@@ -139,7 +155,10 @@ def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, d
     )
 
     # ---- silver policy: customer accepted on or before the policy's day
-    cust_ok = S.accept_customer(upto["customer"]).groupBy("customer_id").agg(F.min("load_date").alias("_cust_first"))
+    cust_ok = _advance(
+        t.first_seen["accepted_customer"], _first_day(S.accept_customer(bronze["customer"]), "customer_id"),
+        "customer_id", "_cust_first",
+    )
     po = pending["policy"].filter(S.passes_all(S.policy_row_rules()))
     po = _as_of(po, cust_ok, "customer_id", "_cust_first").select(*S.POLICY_COLUMNS, "load_date")
     first_ok = po.groupBy("policy_id").agg(F.min("load_date").alias("_first_ok"))
@@ -152,7 +171,7 @@ def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, d
     )
 
     # ---- silver claim: policy in bronze on or before the claim's day
-    pol_first = _first_day(upto["policy"], "policy_id", "_policy_first")
+    pol_first = _advance(t.first_seen["policy"], _first_day(bronze["policy"], "policy_id"), "policy_id", "_policy_first")
     cl = pending["claim"].filter(S.passes_all(S.claim_row_rules()))
     cl = _as_of(cl, pol_first, "policy_id", "_policy_first")
     src = S.claim_to_silver(S.latest_claim(cl), None).withColumn("merge_timestamp", _day_stamp("source_load_date"))
