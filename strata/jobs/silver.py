@@ -97,9 +97,13 @@ def silver_agent_history(spark: SparkSession, data_dir: str, default_email: str
     return table.read()
 
 
-def daily_medallion_run(spark: SparkSession, data_dir: str, days_per_range: int = 1200) -> DataFrame:
+def daily_medallion_run(spark: SparkSession, data_dir: str, days_per_range: int = 4000) -> DataFrame:
     """Run bronze, silver and gold over every drop day of the feeds, in order,
-    and return the final silver claim table."""
+    and return the final silver claim table.
+
+    A backfill of years of drops runs as few large day ranges (each range is
+    one pass with day-by-day semantics); daily operation passes the new day.
+    """
     f = feeds(spark, data_dir)
     ws = Workspace(spark, "daily-run")
     tables = MedallionTables(spark, ws.root)
