@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.near_duplicates import near_duplicates
+from strata.llm.quality_rules import quality_report
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -15,3 +16,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents (four-word shingles, Jaccard 0.8 or more)."""
     return near_duplicates(read(spark, data_dir, "documents"))
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition counts, distances from language references and verdict of all documents."""
+    return quality_report(read(spark, data_dir, "documents"))
