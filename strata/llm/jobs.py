@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.mixing import mix
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.quality_rules import quality_report
+from strata.llm.toxic_spans import fit_toxic_spans, tag_toxic_spans
+from strata.llm.words import crc32_of_id
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -21,3 +24,28 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition counts, distances from language references and verdict of all documents."""
     return quality_report(read(spark, data_dir, "documents"))
+
+
+def toxic_training_rows(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """(doc_id, text, toxic) of at most ``sample`` labelled documents outside the held-out fold.
+
+    The fold's documents have an id whose CRC-32 leaves 2 when divided by 4.
+    """
+    chosen = (labels.filter(f"doc_id is not null and toxic in (0, 1) and {crc32_of_id('doc_id')} % 4 != 2")
+              .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, sample: int = 6000) -> DataFrame:
+    """Toxicity score, verdict at 0.3 and offending spans of all documents."""
+    docs = read(spark, data_dir, "documents")
+    tagger = fit_toxic_spans(toxic_training_rows(docs, read(spark, data_dir, "labels"), sample), sample)
+    return tag_toxic_spans(docs, tagger).select(
+        "doc_id", F.expr(f"{crc32_of_id('doc_id')} % 4 = 2").alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
+
+
+def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raked probability and draw of all documents, towards tempered shares of source, language and text form."""
+    return mix(read(spark, data_dir, "documents")).select(
+        "row.doc_id", "row.source", "row.lang", "topic", "tokens", "probability", "kept")
