@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.mixing import mix
 from strata.llm.near_duplicates import near_duplicates
+from strata.llm.pieces import encode_pieces, load_pieces
 from strata.llm.quality_rules import quality_report
 from strata.llm.toxic_spans import fit_toxic_spans, tag_toxic_spans
 from strata.llm.words import crc32_of_id
@@ -49,3 +52,14 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raked probability and draw of all documents, towards tempered shares of source, language and text form."""
     return mix(read(spark, data_dir, "documents")).select(
         "row.doc_id", "row.source", "row.lang", "topic", "tokens", "probability", "kept")
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names, read on the driver only."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids, score and the next best segmentations of all documents."""
+    pieces = load_pieces(model_file or tokenizer_file("piece_bpe_32k.model"))
+    return encode_pieces(read(spark, data_dir, "documents"), pieces)

@@ -188,3 +188,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, tables: int = 10, r
         F.expr("if(doc_id is null, null, coalesce(component_id, doc_id))").alias("component_id"),
         F.expr("doc_id is null or doc_id = coalesce(component_id, doc_id)").alias("kept"),
     )
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row for each near-duplicate group, the one of the smallest id.
+
+    Rows that share an id count as one document, so one of them stays. Rows
+    without an id all stay.
+    """
+    first = near_duplicates(docs, percent).filter("kept and doc_id is not null").select("doc_id").distinct()
+    named = docs.filter("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.filter("doc_id is null")).select(docs.columns)

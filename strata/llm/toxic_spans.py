@@ -203,32 +203,46 @@ def train_tagger(texts: pa.Array, toxic: np.ndarray, rounds: int = 60, least_evi
     return SpanTagger(weights.astype(np.float32), pairs, curve)
 
 
+def score_texts(texts: pa.Array, tagger: SpanTagger | None) -> Iterator[tuple[int, np.ndarray, list[list[dict]]]]:
+    """Runs of texts as (index of the first, probabilities, spans of each)."""
+    body, offsets = text_buffer(texts)
+    for a, b in runs(offsets):
+        part, off = body[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+        score, spans = np.zeros(b - a), [[] for _ in range(b - a)]
+        if tagger is not None:
+            first, end, before = word_spans(part, off)
+            p = np.zeros(0)
+            if len(first):
+                emission = tagger.weights[_features(part, first, end)].sum(0, dtype=np.float64) + tagger.weights[-1]
+                p = marginals(emission, _starts(before), tagger.pairs)
+            score = 1 / (1 + np.exp(-np.clip(tagger.curve @ _document_inputs(*_by_text(p, before)), -30, 30)))
+            hot = np.flatnonzero(p >= 0.5)
+            if len(hot):
+                chars = np.append(0, np.cumsum((part & 0xC0) != 0x80))
+                text_of = np.searchsorted(before, hot, side="right") - 1
+                new = np.flatnonzero(np.r_[True, (np.diff(hot) > 1) | (np.diff(text_of) > 0)])
+                for i, j in zip(new, np.append(new[1:], len(hot))):
+                    at = off[text_of[i]]
+                    spans[text_of[i]].append({"start": int(chars[first[hot[i]]] - chars[at]),
+                                              "end": int(chars[end[hot[j - 1]]] - chars[at]),
+                                              "score": float(p[hot[i:j]].mean())})
+        yield a, score, spans
+
+
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
+
+
 def _tag(batches: Iterator[pa.RecordBatch], tagger: SpanTagger | None) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
     for batch in batches:
-        body, offsets = text_buffer(batch.column(1))
-        for a, b in runs(offsets):
-            part, off = body[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-            first, end, before = word_spans(part, off)
-            score, spans = np.zeros(b - a), [[] for _ in range(b - a)]
-            if tagger is not None:
-                p = np.zeros(0)
-                if len(first):
-                    emission = tagger.weights[_features(part, first, end)].sum(0, dtype=np.float64) + tagger.weights[-1]
-                    p = marginals(emission, _starts(before), tagger.pairs)
-                score = 1 / (1 + np.exp(-np.clip(tagger.curve @ _document_inputs(*_by_text(p, before)), -30, 30)))
-                hot = np.flatnonzero(p >= 0.5)
-                if len(hot):
-                    chars = np.append(0, np.cumsum((part & 0xC0) != 0x80))
-                    text_of = np.searchsorted(before, hot, side="right") - 1
-                    new = np.flatnonzero(np.r_[True, (np.diff(hot) > 1) | (np.diff(text_of) > 0)])
-                    for i, j in zip(new, np.append(new[1:], len(hot))):
-                        at = off[text_of[i]]
-                        spans[text_of[i]].append({"start": int(chars[first[hot[i]]] - chars[at]),
-                                                  "end": int(chars[end[hot[j - 1]]] - chars[at]),
-                                                  "score": float(p[hot[i:j]].mean())})
+        for a, score, spans in score_texts(batch.column(1), tagger):
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(a, b - a), pa.array(score), pa.array(spans, kind)], names=["row", "score", "spans"])
+                [batch.column(0).slice(a, len(score)), pa.array(score), pa.array(spans, _SPANS)], names=["doc_id", "score", "spans"])
+
+
+def _below(batches: Iterator[pa.RecordBatch], tagger: SpanTagger | None, column: int, most: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for a, score, _ in score_texts(batch.column(column), tagger):
+            yield batch.slice(a, len(score)).filter(pa.array(score < most))
 
 
 def fit_toxic_spans(labelled: DataFrame, sample: int = 6000) -> SpanTagger | None:
@@ -243,12 +257,15 @@ def fit_toxic_spans(labelled: DataFrame, sample: int = 6000) -> SpanTagger | Non
     return train_tagger(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
 
 
-def tag_toxic_spans(docs: DataFrame, tagger: SpanTagger | None, id_column: str = "doc_id") -> DataFrame:
-    """(id, score, spans) for every row: the probability that the text is toxic and the
+def tag_toxic_spans(docs: DataFrame, tagger: SpanTagger | None) -> DataFrame:
+    """(doc_id, score, spans) for every row: the probability that the text is toxic and the
     offending character ranges. A null, empty or blank text has no spans and the
     lowest score; without a tagger every score is 0. Other columns are ignored.
     """
-    kind = docs.select(id_column).schema[0].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("row"), "text").mapInArrow(
-        partial(_tag, tagger=tagger), f"row {kind}, score double, spans array<struct<start:int,end:int,score:double>>"
-    ).withColumnRenamed("row", id_column)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
+        partial(_tag, tagger=tagger), "doc_id long, score double, spans array<struct<start:int,end:int,score:double>>")
+
+
+def drop_toxic(docs: DataFrame, tagger: SpanTagger | None, most: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``most``, with all their columns."""
+    return docs.mapInArrow(partial(_below, tagger=tagger, column=docs.columns.index("text"), most=most), docs.schema)
