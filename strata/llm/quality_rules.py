@@ -22,8 +22,8 @@ COMMON_WORDS = {
 SPACES = r"\x20\x09-\x0D"
 TRIM = r"' \u0009\u000A\u000B\u000C\u000D'"
 SYMBOLS = "[#*$%&|<>]"
-# Character classes counted by pattern; white space and all other characters are two more.
-CLASSES = (r"\\p{Lu}+", r"[0-9]+", SYMBOLS + "+", r"[\\p{P}\\p{S}&&[^#*$%&|<>]]+")
+# Character classes counted by pattern, besides symbols, white space and all other characters.
+CLASSES = ("[A-ZÀ-ÖØ-Þ]+", "[0-9]+", "[!(),./:;?@_{}~+=-]+")
 
 
 def let(value: str, name: str, body: str) -> str:
@@ -43,15 +43,16 @@ def _words(text: str) -> str:
 def _word_histogram(codes: dict[str, str]) -> str:
     longest = max(len(w.encode()) for w in codes)
     lookup = "map(" + ", ".join(f"'{w}', '{c}'" for w, c in codes.items()) + ")"
+    listed = ", ".join(f"'{w}'" for w in codes)
     marks = (f"array_join(transform(words, w -> if(octet_length(w) <= {longest}, "
-             f"coalesce(element_at({lookup}, lower(w)), ''), '')), '')")
+             + let("lower(w)", "v", f"if(v in ({listed}), element_at({lookup}, v), '')") + ", '')), '')")
     letters = "array(" + ", ".join(f"'{c}'" for c in codes.values()) + ")"
     return let(marks, "m", f"transform({letters}, c -> length(m) - length(replace(m, c, '')))")
 
 
 def _class_histogram() -> str:
     counts = ", ".join(f"length(body) - length(regexp_replace(body, '{c}', ''))" for c in CLASSES)
-    return let(f"array({counts}, length(body) - word_chars)", "c",
+    return let(f"array({counts}, n_symbols, length(body) - word_chars)", "c",
                "concat(c, array(length(body) - aggregate(c, 0, (s, x) -> s + x)))")
 
 
@@ -77,11 +78,15 @@ def _distance(histogram: str, reference: list[float]) -> str:
                + let("c / n", "x", part) + "), 0D, (s, x) -> s + x) / 2)))")
 
 
-def _with_words(docs: DataFrame) -> DataFrame:
-    """Text as ``body`` (null: empty), its words and their total length."""
-    return (docs.withColumn("body", F.coalesce("text", F.lit("")))
-            .withColumn("words", F.expr(_words("body")))
-            .withColumn("word_chars", F.expr("length(array_join(words, ''))")))
+def _over_words(result: str) -> str:
+    """SQL that gives ``result`` the text (null: empty), its words, their length and the symbols.
+
+    Each value is bound once inside one expression, so a filter on the result
+    that Spark moves down does not compute them again.
+    """
+    symbols = f"length(body) - length(regexp_replace(body, '{SYMBOLS}', ''))"
+    return let("coalesce(text, '')", "body", let(_words("body"), "words", let(
+        "length(array_join(words, ''))", "word_chars", let(symbols, "n_symbols", result))))
 
 
 def language_references(docs: DataFrame, words: dict[str, list[str]] = COMMON_WORDS) -> dict[str, tuple[list[float], list[float]]]:
@@ -92,12 +97,11 @@ def language_references(docs: DataFrame, words: dict[str, list[str]] = COMMON_WO
     gets no reference.
     """
     codes = _codes(words)
-    both = _with_words(docs.select("text", "lang").filter(F.col("lang").isin(*words)))
-    sums = (both.select("lang", F.expr(_class_histogram()).alias("classes"), F.expr(_word_histogram(codes)).alias("common"))
-            .select("lang", F.size("classes").alias("split"), F.posexplode(F.concat("classes", "common")).alias("bin", "n"))
-            .groupBy("lang", "split", "bin").agg(F.sum("n").alias("n")))
+    both = F.expr(_over_words(f"concat({_class_histogram()}, {_word_histogram(codes)})"))
+    sums = (docs.filter(F.col("lang").isin(*words)).select("lang", F.posexplode(both).alias("bin", "n"))
+            .groupBy("lang", "bin").agg(F.sum("n").alias("n")))
     found: dict[str, dict[int, int]] = {}
-    split = len(CLASSES) + 2
+    split = len(CLASSES) + 3
     for r in sums.collect():
         found.setdefault(r.lang, {})[r.bin] = r.n
     out = {}
@@ -109,30 +113,29 @@ def language_references(docs: DataFrame, words: dict[str, list[str]] = COMMON_WO
     return out
 
 
-def _judge(docs: DataFrame, references: dict, words: dict[str, list[str]], least_words: int, most_class: float, most_word: float) -> DataFrame:
-    def nearest(histogram: str, k: int) -> Column:
-        each = [_distance(histogram, ref[k]) for ref in references.values()]
-        return F.expr("null" if not each else each[0] if len(each) == 1 else f"least({', '.join(each)})").cast("double")
-
-    measured = (
-        _with_words(docs)
-        .withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("n_symbols", F.expr(f"length(body) - length(regexp_replace(body, '{SYMBOLS}', ''))").cast("long"))
-        .withColumn("n_dup_lines", F.expr(let(
-            f"filter(split(body, '\\n'), l -> btrim(l, {TRIM}) != '')", "l", "size(l) - size(array_distinct(l))")).cast("long"))
-        .withColumn("n_repeat_words", F.expr(repeated_words(5)).cast("long"))
-        .withColumn("classes", F.expr(_class_histogram()))
-        .withColumn("common", F.expr(_word_histogram(_codes(words))))
-        .withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
-        .withColumn("long_enough", F.col("n_words") >= least_words)
-        .withColumn("class_distance", F.when(F.col("long_enough"), nearest("classes", 0)))
-        .withColumn("word_distance", F.when(F.col("long_enough"), nearest("common", 1)))
-    )
-    far = (F.coalesce("class_distance", F.lit(0.0)) > most_class) | (F.coalesce("word_distance", F.lit(0.0)) > most_word)
-    return measured.withColumn("kept", ~F.col("base_failed") & ~far)
-
-
-REPORT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept"]
+def _verdict(references: dict, words: dict[str, list[str]], least_words: int, most_class: float, most_word: float) -> Column:
+    """The whole report on a column ``text`` as one struct."""
+    def nearest(histogram: str, k: int) -> str:
+        each = [_distance("h", ref[k]) for ref in references.values()]
+        if not each:
+            return "cast(null as double)"
+        return f"if(n_words < {least_words}, null, {let(histogram, 'h', each[0] if len(each) == 1 else f'least({", ".join(each)})')})"
+
+    lines = let(f"filter(split(body, '\\n'), l -> btrim(l, {TRIM}) != '')", "l", "size(l) - size(array_distinct(l))")
+    kept = f"not base_failed and coalesce(class_distance, 0D) <= {most_class} and coalesce(word_distance, 0D) <= {most_word}"
+    parts = {
+        "n_words": "cast(n_words as bigint)", "word_chars": "cast(word_chars as bigint)", "n_symbols": "cast(n_symbols as bigint)",
+        "n_dup_lines": f"cast({lines} as bigint)", "n_repeat_words": "cast(n_repeat_words as bigint)", "base_failed": "base_failed",
+        "class_distance": "class_distance", "word_distance": "word_distance", "kept": kept,
+    }
+    out = "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in parts.items()) + ")"
+    for name, value in reversed({
+        "n_words": "size(words)", "n_repeat_words": repeated_words(5),
+        "base_failed": "n_words < 10 or 100 * n_repeat_words > 20 * n_words",
+        "class_distance": nearest(_class_histogram(), 0), "word_distance": nearest(_word_histogram(_codes(words)), 1),
+    }.items()):
+        out = let(value, name, out)
+    return F.expr(_over_words(out))
 
 
 def quality_report(docs: DataFrame, references: dict | None = None, words: dict[str, list[str]] = COMMON_WORDS,
@@ -146,13 +149,12 @@ def quality_report(docs: DataFrame, references: dict | None = None, words: dict[
     reference, and then reject nothing. Other columns are ignored.
     """
     references = language_references(docs, words) if references is None else references
-    return _judge(docs.select("doc_id", "text"), references, words, least_words, most_class, most_word).select(
-        "doc_id", *REPORT).withColumn("word_chars", F.col("word_chars").cast("long"))
+    verdict = _verdict(references, words, least_words, most_class, most_word)
+    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
 def keep_quality(docs: DataFrame, references: dict | None = None, words: dict[str, list[str]] = COMMON_WORDS,
                  least_words: int = 60, most_class: float = 0.3, most_word: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with all their columns."""
     references = language_references(docs, words) if references is None else references
-    packed = docs.select(F.struct("*").alias("row"), "text")
-    return _judge(packed, references, words, least_words, most_class, most_word).filter("kept").select("row.*")
+    return docs.filter(_verdict(references, words, least_words, most_class, most_word)["kept"])
