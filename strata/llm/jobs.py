@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.language_id import fit_languages, predict_languages
 from strata.llm.mixing import mix
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.pieces import encode_pieces, load_pieces
@@ -29,20 +30,15 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(read(spark, data_dir, "documents"))
 
 
-def toxic_training_rows(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
-    """(doc_id, text, toxic) of at most ``sample`` labelled documents outside the held-out fold.
+def toxic_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels outside the held-out fold, whose ids have a CRC-32 that leaves 2 when divided by 4."""
+    return read(spark, data_dir, "labels").filter(f"{crc32_of_id('doc_id')} % 4 != 2")
 
-    The fold's documents have an id whose CRC-32 leaves 2 when divided by 4.
-    """
-    chosen = (labels.filter(f"doc_id is not null and toxic in (0, 1) and {crc32_of_id('doc_id')} % 4 != 2")
-              .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-
-def document_toxicity(spark: SparkSession, data_dir: str, sample: int = 6000) -> DataFrame:
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score, verdict at 0.3 and offending spans of all documents."""
     docs = read(spark, data_dir, "documents")
-    tagger = fit_toxic_spans(toxic_training_rows(docs, read(spark, data_dir, "labels"), sample), sample)
+    tagger = fit_toxic_spans(docs, toxic_training_labels(spark, data_dir))
     return tag_toxic_spans(docs, tagger).select(
         "doc_id", F.expr(f"{crc32_of_id('doc_id')} % 4 = 2").alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
@@ -63,3 +59,10 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     """Piece ids, score and the next best segmentations of all documents."""
     pieces = load_pieces(model_file or tokenizer_file("piece_bpe_32k.model"))
     return encode_pieces(read(spark, data_dir, "documents"), pieces)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of all documents, learned outside the held-out fold (CRC-32 of the id leaves 2 when divided by 4)."""
+    docs, fold = read(spark, data_dir, "documents"), crc32_of_id("doc_id")
+    return predict_languages(docs, fit_languages(docs.filter(f"{fold} % 4 != 2"))).select(
+        "doc_id", F.expr(f"{fold} % 4 = 2").alias("held_out"), "lang_pred", "score")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.words import hash_spans, runs, text_buffer, word_spans
 
-BUCKETS = 1 << 21
+BUCKETS = 1 << 20
 BEGINNINGS = (4, 5, 6)
 STRETCH = 64
 
@@ -42,7 +42,7 @@ def _features(body: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarra
     last = body[np.maximum(end - 1, 0)]
     bare = end - (((last == 44) | (last == 46) | (last == 33) | (last == 63)) & (end - first > 1))
     kinds[0] = hash_spans(body, first, bare)
-    return np.stack([(k * np.uint64(2 * i + 1)) >> np.uint64(43) for i, k in enumerate(kinds)]).astype(np.int32)
+    return np.stack([(k * np.uint64(2 * i + 1)) >> np.uint64(44) for i, k in enumerate(kinds)]).astype(np.int32)
 
 
 def marginals(scores: np.ndarray, starts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -145,7 +145,7 @@ def _token_labels(features: np.ndarray, text_of: np.ndarray, toxic: np.ndarray,
     bad = toxic[text_of].astype(np.int64)
     rate = bad.mean() if len(bad) else 0.5
     for row in features:
-        seen = np.unique(((context << 21) + row << 1) + bad)
+        seen = np.unique(((context << 20) + row << 1) + bad)
         bucket = (seen >> 1) % BUCKETS
         n, a = np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket, seen & 1, BUCKETS)
         share = np.clip(a / np.maximum(n, 1), 1e-9, 1 - 1e-9)
@@ -245,16 +245,20 @@ def _below(batches: Iterator[pa.RecordBatch], tagger: SpanTagger | None, column:
             yield batch.slice(a, len(score)).filter(pa.array(score < most))
 
 
-def fit_toxic_spans(labelled: DataFrame, sample: int = 6000) -> SpanTagger | None:
-    """Fit on at most ``sample`` labelled rows (doc_id, text, toxic), chosen by a hash of the id.
+def fit_toxic_spans(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> SpanTagger | None:
+    """Fit on at most ``sample`` labelled documents, chosen by a hash of the id.
 
-    Rows with a null id, text or label teach nothing. The sample of whole texts
-    is held on the driver, so ``sample`` bounds its memory.
+    ``labels`` has (doc_id, toxic); null ids and other labels than 0 and 1 teach
+    nothing, and of documents that share an id one text is used. The whole texts
+    of the sample are held on the driver, so ``sample`` bounds its memory.
     """
-    chosen = (labelled.filter("doc_id is not null and text is not null and toxic in (0, 1)")
-              .select("doc_id", "toxic", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic", "text").limit(sample))
-    rows = chosen.toArrow()
-    return train_tagger(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+    chosen = (labels.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")).toArrow())
+    rows = rows.sort_by("doc_id")
+    texts = rows["text"].combine_chunks()
+    return train_tagger(texts, rows["toxic"].to_numpy())
 
 
 def tag_toxic_spans(docs: DataFrame, tagger: SpanTagger | None) -> DataFrame:
