@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm.jobs import read, tokenizer_file, toxic_training_rows
+from strata.llm.jobs import read, tokenizer_file, toxic_training_labels
 from strata.llm.mixing import mix
 from strata.llm.near_duplicates import keep_one_of_each
 from strata.llm.pieces import encode_pieces, load_pieces
@@ -18,8 +18,6 @@ from strata.llm.quality_rules import keep_quality
 from strata.llm.toxic_spans import drop_toxic, fit_toxic_spans
 from strata.session import new_workspace
 
-TRAINING_SAMPLE = 6000
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
@@ -28,8 +26,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below 0.3 by a tagger trained on the labelled ones among them."""
-    rows = toxic_training_rows(docs, read(spark, sf_dir, "labels"), TRAINING_SAMPLE)
-    return drop_toxic(docs, fit_toxic_spans(rows, TRAINING_SAMPLE))
+    return drop_toxic(docs, fit_toxic_spans(docs, toxic_training_labels(spark, sf_dir)))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
