@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from strata.llm.language_id import fit_languages, predict_languages
 from strata.llm.mixing import mix
 from strata.llm.near_duplicates import near_duplicates
+from strata.llm.ngram_filter import score_texts
 from strata.llm.pieces import encode_pieces, load_pieces
 from strata.llm.quality_rules import quality_report
+from strata.llm.token_files import read_token_digests, write_token_files
 from strata.llm.toxic_spans import fit_toxic_spans, tag_toxic_spans
 from strata.llm.words import crc32_of_id
+from strata.session import new_workspace
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -66,3 +70,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, fold = read(spark, data_dir, "documents"), crc32_of_id("doc_id")
     return predict_languages(docs, fit_languages(docs.filter(f"{fold} % 4 != 2"))).select(
         "doc_id", F.expr(f"{fold} % 4 = 2").alias("held_out"), "lang_pred", "score")
+
+
+def document_token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents' token ids as wavelet-matrix shards; return what the files hold of each document."""
+    definition = Path(tokenizer or tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
+    folder = new_workspace(spark, "tokens")
+    write_token_files(read(spark, data_dir, "documents"), folder, definition)
+    return read_token_digests(spark, folder)
+
+
+def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learned from those whose id has a CRC-32 that does not leave 1 when divided by 5."""
+    docs, fold = read(spark, data_dir, "documents"), crc32_of_id("doc_id")
+    scores = score_texts(docs, docs.filter(f"coalesce({fold} % 5 != 1, true)"))
+    return scores.withColumn("held_out", F.expr(f"{fold} % 5 = 1"))
