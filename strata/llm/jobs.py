@@ -16,6 +16,7 @@ from strata.llm.pieces import encode_pieces, load_pieces
 from strata.llm.quality_rules import quality_report
 from strata.llm.token_files import read_token_digests, write_token_files
 from strata.llm.toxic_spans import fit_toxic_spans, tag_toxic_spans
+from strata.llm.vector_duplicates import near_duplicate_vectors
 from strata.llm.words import crc32_of_id
 from strata.session import new_workspace
 
@@ -85,3 +86,8 @@ def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, fold = read(spark, data_dir, "documents"), crc32_of_id("doc_id")
     scores = score_texts(docs, docs.filter(f"coalesce({fold} % 5 != 1, true)"))
     return scores.withColumn("held_out", F.expr(f"{fold} % 5 = 1"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings, by label and a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
