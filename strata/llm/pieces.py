@@ -147,7 +147,7 @@ class Segmenter:
         agenda: list = [(-best[-1], len(s), next(order), 0.0, None)]
         found = []
         while agenda and len(found) < n:
-            _, at, _, done, path = heapq.heappop(agenda)
+            cost, at, _, done, path = heapq.heappop(agenda)
             if at == 0:
                 ids: list[int] = []
                 while path is not None:
@@ -156,7 +156,9 @@ class Segmenter:
                 found.append((done, ids))
                 continue
             for i, score, piece in into[at]:
-                heapq.heappush(agenda, (-(done + score + best[i]), i, next(order), done + score, ((i, piece), path)))
+                # Rounding must not tell equal scores apart: ties go to the path nearest its end.
+                own = -(done + score + best[i])
+                heapq.heappush(agenda, (own if own > cost + 1e-7 else cost, i, next(order), done + score, ((i, piece), path)))
         return found
 
     def encode(self, text: str, n: int) -> tuple[np.ndarray, list[tuple[float, list[tuple[int, list[int]]]]]]:

@@ -33,9 +33,10 @@ def pack(ids: np.ndarray) -> bytes:
     """The wavelet matrix of unsigned ids."""
     ids = np.asarray(ids, np.uint32)
     levels = max(1, int(ids.max()).bit_length()) if len(ids) else 1
+    ids = ids.astype(np.uint16) if levels <= 16 else ids
     parts, zeros = [], []
     for level in range(levels - 1, -1, -1):
-        bits = ((ids >> np.uint32(level)) & np.uint32(1)).astype(bool)
+        bits = (ids & ids.dtype.type(1 << level)) != 0
         plane = np.packbits(bits, bitorder="little")
         plane = np.concatenate([plane, np.zeros(-len(plane) % 64, np.uint8)])
         ranks = np.cumsum(np.bitwise_count(plane.reshape(-1, 64)).sum(1, dtype=np.uint32), dtype=np.uint32)
@@ -171,15 +172,16 @@ class WordEncoder:
             new = set().union(*(s[1:] for s in split))
         if new:
             self._learn(list(new))
-        out = []
-        for text, first in zip(texts, self._other([s[0] if not s[0][-1:].isspace() else "" for s in split])):
-            words = text.split(" ")
-            parts = [self.words[w] for w in words[1:]]
-            if None in parts or (len(words) > 1 and (not words[0] or words[0][-1].isspace())) or (words[0] and words[0][-1].isspace()):
+        out, ids = [], self.words.__getitem__
+        firsts = self._other(["" if s[0][-1:].isspace() else s[0] for s in split])
+        for text, words, first in zip(texts, split, firsts):
+            try:
+                if words[0][-1:].isspace() or (len(words) > 1 and not words[0]):
+                    raise TypeError
+                out.append(first + b"".join(map(ids, words[1:])))
+            except TypeError:  # white space touches a space, so the text is cut elsewhere
                 pieces = self._CUT.split(text)
                 out.append(b"".join(self._other([pieces[0], *(" " + p for p in pieces[1:])])))
-            else:
-                out.append(first + b"".join(parts))
         return out
 
 

@@ -58,6 +58,8 @@ def marginals(scores: np.ndarray, starts: np.ndarray, pairs: np.ndarray) -> np.n
     x = np.ones(size * STRETCH)
     x[:n] = np.exp(np.clip(scores, -30, 30))
     t = np.exp(pairs)
+    if n < len(x):  # what fills the last stretch is a chain of its own
+        starts = np.append(starts, n)
     m = np.empty((4, size * STRETCH))
     m[0], m[1], m[2], m[3] = t[0, 0], t[0, 1] * x, t[1, 0], t[1, 1] * x
     m[0, starts], m[1, starts], m[2, starts], m[3, starts] = 1, x[starts], 1, x[starts]
@@ -108,14 +110,14 @@ def _starts(before: np.ndarray) -> np.ndarray:
 
 
 def _by_text(values: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """(sum of squares, maximum) over each text's marginals; zeros for a text without words.
+    """(sum of those from 0.5, maximum) over each text's marginals; zeros for a text without words.
 
-    Squares keep the many near-zero marginals of a long clean text from adding up.
+    The many near-zero marginals of a long clean text do not add up.
     """
     out = np.zeros((2, len(before) - 1))
     full = np.diff(before) > 0
     if full.any():
-        out[0, full] = np.add.reduceat(values * values, before[:-1][full])
+        out[0, full] = np.add.reduceat(np.where(values >= 0.5, values, 0), before[:-1][full])
         out[1, full] = np.maximum.reduceat(values, before[:-1][full])
     return out
 
