@@ -47,8 +47,12 @@ def parse_timestamp_text(c: Column | str, formats: Iterable[str] = TIMESTAMP_TEX
 
 
 def positive_decimal_text(c: Column | str) -> Column:
-    """True when the text, outer spaces removed, is a decimal number above 0."""
-    return F.trim(_col(c)).try_cast("decimal(38,9)") > F.lit(0)
+    """True when the text, outer white space removed, is a decimal number above 0.
+
+    The digits themselves are tested, so no number is too large or too small.
+    """
+    number = _col(c).rlike(r"^\s*\+?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return number & _col(c).rlike(r"^\s*\+?[0.]*[1-9]")
 
 
 def date_to_text(c: Column | str, fmt: str = "MM-dd-yyyy") -> Column:

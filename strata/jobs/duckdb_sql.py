@@ -545,11 +545,9 @@ SELECT {_CLAIM_COLS_UTC}, reason FROM (
 """
 
 # ----------------------------------------------------------------- bronze
-_CUSTOMER_TEXT_NULLED = ", ".join(
-    f"NULLIF({c}, '') AS {c}"
-    for c in ["customer_id", "first_name", "last_name", "email", "phone", "country", "city",
-              "registration_date", "date_of_birth", "gender"]
-)
+_CUSTOMER_TEXT = ("customer_id, first_name, last_name, email, phone, country, city, "
+                  "registration_date, date_of_birth, gender")
+_CUSTOMER_TEXT_NULLED = ", ".join(f"NULLIF({c}, '') AS {c}" for c in _CUSTOMER_TEXT.split(", "))
 
 BRONZE_BRANCH_LOAD_SQL = "SELECT branch_id, branch_country, branch_city, load_date, 'False' AS Flag FROM branch_feed"
 
@@ -585,7 +583,7 @@ SELECT {_CUSTOMER_TEXT_NULLED}, load_date, 'False' AS Flag
 FROM customer_feed WHERE load_date = (SELECT max(load_date) FROM customer_feed)
 """
 
-CUSTOMER_OVERWRITE_SCHEMA_SQL = BRONZE_CUSTOMER_LOAD_SQL
+CUSTOMER_OVERWRITE_SCHEMA_SQL = BRONZE_CUSTOMER_LOAD_SQL.replace(_CUSTOMER_TEXT_NULLED, _CUSTOMER_TEXT)
 
 BRONZE_POLICY_LOAD_SQL = """
 SELECT policy_id, policy_type, customer_id, start_date AT TIME ZONE 'UTC' AS start_date,
@@ -595,13 +593,13 @@ FROM policy_feed WHERE load_date = (SELECT max(load_date) FROM policy_feed)
 
 CUSTOMER_TYPED_READ_SQL = r"""
 SELECT TRY_CAST(regexp_replace(NULLIF(customer_id, ''), '^\s+|\s+$', '', 'g') AS BIGINT) AS customer_id,
-       NULLIF(first_name, '') AS first_name, NULLIF(last_name, '') AS last_name, NULLIF(email, '') AS email,
-       NULLIF(phone, '') AS phone, NULLIF(country, '') AS country, NULLIF(city, '') AS city,
+       first_name, last_name, email,
+       phone, country, city,
        COALESCE(try_strptime(registration_date, '%Y-%m-%d %H:%M:%S'), try_strptime(registration_date, '%Y-%m-%d'))
          AS registration_date,
        COALESCE(try_strptime(date_of_birth, '%Y-%m-%d %H:%M:%S'), try_strptime(date_of_birth, '%Y-%m-%d'))
          AS date_of_birth,
-       NULLIF(gender, '') AS gender, load_date
+       gender, load_date
 FROM customer_feed
 """
 

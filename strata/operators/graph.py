@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component = the smallest node id connected to it.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.
@@ -28,7 +28,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
     e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offers = (
             e.join(labels, e["dst"] == labels["node"])
             .groupBy(F.col("src").alias("node"))
@@ -44,6 +45,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         hop = hop.checkpoint()
         changed = hop.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).count()
         labels = hop
-        if changed == 0:
-            break
     return labels.select("node", F.col("label").alias("component"))

@@ -40,8 +40,9 @@ def scd2_replay(
 
     ``snapshots`` holds the target's attribute columns plus ``time_col``, the
     run time of its snapshot, which becomes the stamp of versions it opens or
-    closes. Keys absent from a snapshot are left alone; reapplying the latest
-    snapshot changes nothing.
+    closes. Keys absent from a snapshot are left alone. A snapshot row older than
+    its key's current version is ignored, so reapplying any snapshot changes
+    nothing.
     """
     attrs = [c for c in target.columns if c not in (flag, stamp)]
     history = target.filter(~_current(target, flag))
@@ -49,7 +50,8 @@ def scd2_replay(
 
     cur = current.select(*attrs, F.col(stamp).alias("_t"), F.lit(0).alias("_src"))
     snap = snapshots.select(*attrs, F.col(time_col).cast(T.TimestampType()).alias("_t"), F.lit(1).alias("_src"))
-    rows = cur.unionByName(snap)
+    since = F.max(F.when(F.col("_src") == 0, F.col("_t"))).over(Window.partitionBy(*keys))
+    rows = cur.unionByName(snap).withColumn("_since", since).filter("_src = 0 or _since is null or _t >= _since").drop("_since")
 
     w = Window.partitionBy(*keys).orderBy(F.col("_src"), F.col("_t"))
     prev = {c: F.lag(c).over(w) for c in tracked}

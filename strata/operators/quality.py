@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.columns import positive_decimal_text
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -89,10 +91,7 @@ def filter_positive(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     out = df
     types = dict(df.dtypes)
     for c in cols:
-        col = F.col(c)
-        if types[c] == "string":
-            col = F.trim(col).try_cast("decimal(38,9)")
-        out = out.filter(col > 0)
+        out = out.filter(positive_decimal_text(c) if types[c] == "string" else F.col(c) > 0)
     return out
 
 

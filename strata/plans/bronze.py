@@ -38,14 +38,14 @@ def load_days_appending(
 ) -> None:
     """Run the daily load once per day, in ascending order, appending each drop.
 
-    With ``schema`` None the drop keeps the schema stored in its files, so a
+    With ``schema`` None the drops keep the schemas stored in their files, so a
     drop with an extra column adds it (older rows read NULL when the table is
     read with ``merge_schema``).
     """
     spark = bronze.spark
     for day in sorted(days):
         if schema is None:
-            df = spark.read.parquet(drop_path).filter(F.col("load_date") == F.lit(day))
+            df = spark.read.option("mergeSchema", "true").parquet(drop_path).filter(F.col("load_date") == F.lit(day))
         else:
             df = read_drop(spark, drop_path, fmt, schema, day)
         if flag:

@@ -89,7 +89,7 @@ def fraud_scores(claims: DataFrame, policies: DataFrame) -> DataFrame:
     f = claim_features(claims, policies)
     per_policy = claims.groupBy("policy_id").agg(F.count(F.lit(1)).alias("policy_claims"))
     f = f.join(per_policy, "policy_id")
-    type_mean = f.groupBy("policy_type").agg(F.avg("policy_claims").alias("type_mean_claims"))
+    type_mean = f.select("policy_id", "policy_type", "policy_claims").distinct().groupBy("policy_type").agg(F.avg("policy_claims").alias("type_mean_claims"))
     f = f.join(type_mean, "policy_type")
     signals = {
         "large_vs_cover": F.col("amount_to_coverage") > 0.25,

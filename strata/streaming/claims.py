@@ -90,7 +90,7 @@ def stream_claim_dedup(
         F.col("claim_id").isNotNull() & F.col("LastUpdatedTimeStamp").isNotNull()
     )
     seen = stream.groupBy(*VERSION_COLUMNS).agg(F.min("load_date").alias("first_load_date"))
-    key = F.to_json(F.struct(*VERSION_COLUMNS))
+    key = F.to_json(F.struct(*VERSION_COLUMNS), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= last_batch(table):
