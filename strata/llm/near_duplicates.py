@@ -10,8 +10,9 @@ and over 0.9999 from 0.87 with the defaults.
 
 Every candidate pair is confirmed on the full sets. Texts with equal sets form
 one class, and only its smallest document goes on. Within a table key, members
-are first compared with the key's smallest document; only members still in
-different components afterwards are compared with each other, each pair once.
+are first compared with the key's smallest document. Where that leaves a key in
+several components, all members of the key's left sub-key are compared in pairs
+of blocks, each inside one task, which returns one link per member at most.
 """
 
 from __future__ import annotations
@@ -24,12 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.blocks import block_pairs, least_reachable
 from strata.llm.words import hashed_words, mix
 from strata.operators.graph import connected_components
 from strata.session import checkpoint_root
 
 SHINGLE_WORDS = 4
 PERCENT = 80
+# A block holds about this many members and shingles.
+BLOCK_MEMBERS = 512
+BLOCK_SHINGLES = 1 << 21
 _C = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,18 +119,55 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, shingles) of the documents in ``nodes`` that have words."""
+    wanted = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    return (wanted.select("doc_id", "text").mapInArrow(_shingle_rows, "node long, shingles binary")
+            .filter(F.length("shingles") > 0))
+
+
 def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst) whose texts' shingle sets reach the similarity."""
-    ids = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    sets = docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
-        _shingle_rows, "doc_id long, shingles binary")
-    sets = sets.filter(F.length("shingles") > 0)
-    a = sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("a"))
-    b = sets.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("b"))
+    sets = _shingles_of(docs, pairs.select(F.explode(F.array("src", "dst")).alias("node")))
+    a = sets.select(F.col("node").alias("src"), F.col("shingles").alias("a"))
+    b = sets.select(F.col("node").alias("dst"), F.col("shingles").alias("b"))
     met = pairs.join(a, "src").join(b, "dst").select("src", "dst", "a", "b")
     return met.mapInArrow(partial(_similar, percent=percent), "src long, dst long").distinct()
 
 
+def shared_shingles(a: list[np.ndarray], b: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """Intersection sizes of every set in ``a`` with every set in ``b``."""
+    values, column, count = np.unique(np.concatenate([*a, *b]), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(a) + len(b)), [len(s) for s in [*a, *b]])
+    met = count[column] > 1
+    column, owner = (np.cumsum(count > 1) - 1)[column[met]], owner[met]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((len(a), len(b)), np.int64)
+    for start in range(0, int(np.count_nonzero(count > 1)), width):
+        at = slice(*np.searchsorted(column, [start, start + width]))
+        holds = np.zeros((len(a) + len(b), width), np.float32)
+        holds[owner[at], column[at] - start] = 1
+        shared += (holds[: len(a)] @ holds[len(a) :].T).astype(np.int64)
+    return shared
+
+
+def _join_blocks(table: pa.Table, percent: int) -> pa.Table:
+    """Links that join what one pair of blocks connects, none longer than the blocks."""
+    nodes, block = table["node"].to_numpy(), table["block"].to_numpy()
+    low, high = table["low"][0].as_py(), table["high"][0].as_py()
+    a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    src = dst = nodes[:0]
+    if len(a) and len(b) and len(table["component"].unique()) > 1:
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        both = shared_shingles([sets[i] for i in a], [sets[i] for i in b])
+        linked = 100 * both >= percent * (sizes[a][:, None] + sizes[b][None, :] - both)
+        x, y = least_reachable(linked, nodes[a], nodes[b], low == high)
+        src, dst = np.concatenate([nodes[a], nodes[b]]), np.concatenate([x, y])
+    return pa.table({"src": pa.array(src[src != dst], pa.int64()), "dst": pa.array(dst[src != dst], pa.int64())})
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, tables: int = 10, rows: int = 3) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept), one row per row of ``docs``.
 
@@ -149,13 +191,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, tables: int = 10, r
 
     numbers = F.array(*[F.lit(i) for i in range(tables)])
     entries = (
-        classes.select("node", "n_shingles", "lefts", "rights", F.explode(numbers).alias("i"))
-        .select("node", "n_shingles", F.col("lefts")[F.col("i")].alias("left"), "i", F.posexplode("rights").alias("j", "right"))
-        .select("node", "n_shingles", F.xxhash64("i", "j", "left", "right").alias("key"), (F.col("i") * tables + F.col("j")).alias("slot"))
+        classes.select("node", "lefts", "rights", F.explode(numbers).alias("i"))
+        .select("node", F.col("lefts")[F.col("i")].alias("left"), "i", F.posexplode("rights").alias("j", "right"))
+        .select("node", F.xxhash64("i", "j", "left", "right").alias("key"), (F.col("i") * tables + F.col("j")).alias("slot"))
     )
-    members = entries.selectExpr(
-        "node", "n_shingles", "key", "slot", "min(node) over (partition by key) as least", "max(node) over (partition by key) as most"
-    ).filter("least < most").drop("most").checkpoint()
+    met = entries.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
+    members = entries.join(met.drop("most"), "key").checkpoint()
 
     stars = members.filter("least < node").select(F.col("least").alias("src"), F.col("node").alias("dst")).distinct().checkpoint()
     links = confirmed(docs, stars, percent).checkpoint()
@@ -163,20 +204,18 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, tables: int = 10, r
 
     labelled = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-    open_keys = labelled.join(split.select("key"), "key", "left_semi").join(classes.select("node", "lefts", "rights"), "node").checkpoint()
-    a, b = open_keys.alias("a"), open_keys.alias("b")
-    first_slot = F.expr(
-        f"a.slot = {tables} * (array_position(zip_with(a.lefts, b.lefts, (x, y) -> x = y), true) - 1)"
-        " + array_position(zip_with(a.rights, b.rights, (x, y) -> x = y), true) - 1"
+    left = F.floor(F.col("slot") / tables).cast("int")
+    rivals = (
+        labelled.join(split.select("key"), "key", "left_semi").select("node", "component", left.alias("i")).distinct()
+        .join(classes.select("node", "n_shingles", "lefts"), "node")
+        .select("node", "component", "n_shingles", "i", F.col("lefts")[F.col("i")].alias("left")).checkpoint()
     )
-    near_size = F.expr(
-        f"100 * least(a.n_shingles, b.n_shingles) >= {percent} * greatest(a.n_shingles, b.n_shingles)"
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    more = (
+        block_pairs(rivals, ["i", "left"], "node", blocks).drop("n_shingles").join(_shingles_of(docs, rivals), "node")
+        .groupBy("i", "left", "low", "high").applyInArrow(lambda table: _join_blocks(table, percent), "src long, dst long")
+        .distinct().checkpoint()
     )
-    across = a.join(
-        b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
-        & (F.col("a.component") != F.col("b.component")) & (F.col("a.node") != F.col("a.least")) & near_size & first_slot,
-    ).select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).checkpoint()
-    more = confirmed(docs, across, percent).checkpoint()
     if not more.isEmpty():
         links = links.unionByName(more)
         parts = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)

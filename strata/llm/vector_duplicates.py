@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.blocks import block_pairs, least_reachable
 from strata.operators.graph import connected_components
 from strata.session import checkpoint_root
 
@@ -84,17 +85,8 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
         linked = (units[a] @ units[b].T >= least) & _first_shared([visits[i] for i in a], [visits[i] for i in b], cell)
         if low == high:
             np.fill_diagonal(linked, False)
-        x, y = nodes[a].copy(), nodes[b].copy()
         rows, columns = linked.any(1), linked.any(0)
-        while True:
-            most = np.iinfo(np.int64).max
-            x2 = np.minimum(x, np.where(linked, y[None, :], most).min(1))
-            y2 = np.minimum(y, np.where(linked, x2[:, None], most).min(0))
-            if low == high:
-                x2 = y2 = np.minimum(x2, y2)
-            if (x2 == x).all() and (y2 == y).all():
-                break
-            x, y = x2, y2
+        x, y = least_reachable(linked, nodes[a], nodes[b], low == high)
         out_node, out_links, out_to = nodes[a][rows], (linked @ copies[b])[rows], x[rows]
         if low != high:
             out_node = np.concatenate([out_node, nodes[b][columns]])
@@ -136,10 +128,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, margin: floa
         partial(_place, means=means, margin=margin),
         "label long, size long, cell long, node long, copies long, cells array<long>, unit binary").checkpoint()
     cell = ["label", "size", "cell"]
-    blocks = placed.groupBy(*cell).agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
-    paired = (placed.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    paired = block_pairs(placed, cell, "node", F.ceil(F.count("*") / F.lit(BLOCK)))
     met = paired.groupBy(*cell, "low", "high").applyInArrow(
         lambda table: _compare(table, least), "node long, links long, least long").checkpoint()
     edges = met.filter("node != least").select(F.col("node").alias("src"), F.col("least").alias("dst"))
