@@ -97,3 +97,20 @@ def acknowledge(bronze: LayerTable, flag: str) -> None:
     """
     df = bronze.read(merge_schema=True)
     bronze.overwrite(df.withColumn(flag, flip_flag(flag)), "acknowledge")
+
+
+def replay_incomplete_days(table: LayerTable, archive: DataFrame, flag: str) -> None:
+    """Replace every day of which ``table`` holds another number of rows than the archive.
+
+    The days come from the table itself, so a load may have stopped anywhere,
+    and a second replay finds nothing to do.
+    """
+    kept = archive.groupBy("process_date").agg(F.count(F.lit(1)).alias("rows"))
+    if table.exists():
+        held = table.read().groupBy("load_date").agg(F.count(F.lit(1)).alias("held"))
+        kept = kept.join(held, kept["process_date"].eqNullSafe(held["load_date"]) & (kept["rows"] == held["held"]), "left_anti")
+    # The days are fixed before the table they were read from changes.
+    days = kept.select(F.col("process_date").alias("day")).checkpoint()
+    if not days.isEmpty():
+        rows = archive.join(days, archive["process_date"].eqNullSafe(days["day"]), "left_semi").drop("process_date")
+        table.replace_partitions(tag_pending(rows, flag))

@@ -133,7 +133,7 @@ def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, d
     # ---- silver branch
     br = S.stamp_and_day(S.latest_branch(S.accept_branch(pending["branch"])), None).withColumn("merge_timestamp", _day_stamp())
     t.silver["branch"].overwrite(
-        merge_upsert(t.silver["branch"].read(), br, ["branch_id"], None, guard=S.newer, check_cardinality=False,
+        merge_upsert(t.silver["branch"].read(), br, ["branch_id"], None, guard=S.branch_not_older, check_cardinality=False,
                      stamp_from="source_load_date"),
         "merge",
     )
@@ -149,7 +149,7 @@ def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, d
     # ---- silver customer
     cu = S.stamp_and_day(S.latest_customer(S.accept_customer(pending["customer"])), None).withColumn("merge_timestamp", _day_stamp())
     t.silver["customer"].overwrite(
-        merge_upsert(t.silver["customer"].read(), cu, ["customer_id"], None, guard=S.newer, check_cardinality=False,
+        merge_upsert(t.silver["customer"].read(), cu, ["customer_id"], None, guard=S.customer_not_older, check_cardinality=False,
                      stamp_from="source_load_date"),
         "merge",
     )
@@ -166,7 +166,7 @@ def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, d
     po = S.stamp_and_day(po, None).withColumn("merge_timestamp", F.col("_first_ok").cast("timestamp")).drop("_first_ok")
     t.silver["policy"].overwrite(
         merge_upsert(t.silver["policy"].read(), po, ["policy_id"], None, update_cols=S.POLICY_COLUMNS[1:] + ["source_load_date"],
-                     guard=S.newer, check_cardinality=False, stamp_from="merge_timestamp"),
+                     guard=S.policy_not_older, check_cardinality=False, stamp_from="merge_timestamp"),
         "merge",
     )
 

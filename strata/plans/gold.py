@@ -1,11 +1,9 @@
 """Gold reports over silver claims, policies and agents.
 
 Claims refer to policies, and one group plan can hold a large share of all
-claims. Reports that need only per-policy measures therefore aggregate claims
-per ``policy_id`` first (partial aggregation collapses the hot policy on the
-map side) and join the small per-policy result to policies, instead of
-joining every claim row. Reports keyed on claim columns join claims to the
-one-row-per-policy silver policies; AQE splits a skewed join partition.
+claims. Reports therefore aggregate claims per policy first, which collapses the
+hot policy on the map side, and join the per-policy result to policies instead
+of every claim row.
 """
 
 from __future__ import annotations
@@ -18,38 +16,44 @@ from strata.operators.latest import greatest_first, latest_per_key
 from strata.operators.merge import merge_aggregate
 
 
-def claims_with_type(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Silver claims joined to their silver policy's type (inner: unknown policies drop)."""
-    p = policies.select("policy_id", "policy_type")
-    return claims.join(p, "policy_id", "inner")
+def claims_per_policy(claims: DataFrame, policies: DataFrame, *keys) -> DataFrame:
+    """Measures of silver claims per policy (and ``keys``) with the policy's type.
+
+    Claims of unknown policies drop out.
+    """
+    amount = F.col("claim_amount")
+    per = claims.groupBy("policy_id", *keys).agg(
+        F.count(F.lit(1)).alias("claims"), F.sum(amount.cast("double")).alias("total"),
+        F.count(amount).alias("amounts"), F.max(amount).alias("largest"), F.min(amount).alias("smallest"),
+    )
+    return per.join(policies.select("policy_id", "policy_type"), "policy_id")
 
 
 def claim_analysis(claims: DataFrame, policies: DataFrame, now) -> DataFrame:
-    """Mean, largest, smallest claim amount and distinct claims per non-null policy type."""
-    j = claims_with_type(claims, policies).filter(F.col("policy_type").isNotNull())
-    return j.groupBy("policy_type").agg(
-        F.avg("claim_amount").alias("avg_claim_amount"),
-        F.max("claim_amount").cast("double").alias("max_claim_amount"),
-        F.min("claim_amount").cast("double").alias("min_claim_amount"),
-        F.count_distinct("claim_id").alias("total_claims"),
+    """Mean, largest, smallest claim amount and number of claims per non-null policy type."""
+    per = claims_per_policy(claims, policies.filter(F.col("policy_type").isNotNull()))
+    return per.groupBy("policy_type").agg(
+        F.try_divide(F.sum("total"), F.sum("amounts")).alias("avg_claim_amount"),
+        F.max("largest").cast("double").alias("max_claim_amount"),
+        F.min("smallest").cast("double").alias("min_claim_amount"),
+        F.sum("claims").alias("total_claims"),
     ).withColumn("updated_timestamp", F.lit(now).cast("timestamp"))
 
 
 def claims_by_type_status(claims: DataFrame, policies: DataFrame, now) -> DataFrame:
     """Number and total amount of claims per non-null policy type and claim status."""
-    j = claims_with_type(claims, policies).filter(F.col("policy_type").isNotNull())
-    return j.groupBy("policy_type", "claim_status").agg(
-        F.count("claim_id").alias("total_claim"),
-        F.sum("claim_amount").cast("double").alias("total_claim_amount"),
+    per = claims_per_policy(claims, policies.filter(F.col("policy_type").isNotNull()), "claim_status")
+    return per.groupBy("policy_type", "claim_status").agg(
+        F.sum("claims").alias("total_claim"), F.sum("total").alias("total_claim_amount"),
     ).withColumn("updated_timestamp", F.lit(now).cast("timestamp"))
 
 
 def sales_by_type_month(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Dated claims per policy type (NULL a group) and month number, all years together, sorted."""
-    j = claims_with_type(claims.filter(F.col("date_of_claim").isNotNull()), policies)
+    month = F.month("date_of_claim").cast("int").alias("sale_month")
+    per = claims_per_policy(claims.filter(F.col("date_of_claim").isNotNull()), policies, month)
     return (
-        j.groupBy("policy_type", F.month("date_of_claim").cast("int").alias("sale_month"))
-        .agg(F.count(F.lit(1)).alias("total_sales"))
+        per.groupBy("policy_type", "sale_month").agg(F.sum("claims").alias("total_sales"))
         .orderBy(F.col("policy_type").asc_nulls_first(), F.col("sale_month").asc())
     )
 

@@ -35,13 +35,13 @@ def claim_features(claims: DataFrame, policies: DataFrame) -> DataFrame:
         F.log1p(amount).alias("log_amount"),
         F.log1p(amount / F.col("coverage")).alias("log_amount_to_coverage"),
         F.log1p(amount / F.col("premium")).alias("log_amount_to_premium"),
-        F.least(amount / F.col("coverage"), F.lit(1.0)).alias("amount_to_coverage"),
-        F.least(amount / F.col("premium"), F.lit(20.0)).alias("amount_to_premium"),
-        F.least(since / F.lit(365.0), F.lit(5.0)).alias("years_since_start"),
+        (amount / F.col("coverage")).alias("amount_to_coverage"),
+        (amount / F.col("premium")).alias("amount_to_premium"),
+        (since / F.lit(365.0)).alias("years_since_start"),
         (since < 60).cast("double").alias("early_claim"),
         ((F.col("date_of_claim") < F.to_date("start_date")) | (F.col("date_of_claim") > F.to_date("end_date")))
         .cast("double").alias("outside_cover"),
-        F.least(F.datediff(F.to_date("LastUpdatedTimeStamp"), F.col("date_of_claim")), F.lit(365)).cast("double")
+        F.datediff(F.to_date("LastUpdatedTimeStamp"), F.col("date_of_claim")).cast("double")
         .alias("report_delay_days"),
     ).na.fill(0.0, NUMERIC_FEATURES)
 
@@ -83,21 +83,21 @@ def fraud_scores(claims: DataFrame, policies: DataFrame) -> DataFrame:
     against the premium (over ten times); the loss falls in the first 30 days
     of cover or outside it; the report comes more than 90 days after the
     loss; the policy has an unusual number of claims (over twice its type's
-    mean per policy). Per-type means come from one aggregate, joined back
-    (AQE broadcasts it when its measured size is small).
+    mean per policy with claims). Type means meet policies, never single claims.
     """
-    f = claim_features(claims, policies)
-    per_policy = claims.groupBy("policy_id").agg(F.count(F.lit(1)).alias("policy_claims"))
-    f = f.join(per_policy, "policy_id")
-    type_mean = f.select("policy_id", "policy_type", "policy_claims").distinct().groupBy("policy_type").agg(F.avg("policy_claims").alias("type_mean_claims"))
-    f = f.join(type_mean, "policy_type")
+    per_policy = claims.groupBy("policy_id").agg(F.count(F.lit(1)).alias("policy_claims")).join(
+        policies.select("policy_id", F.coalesce("policy_type", F.lit("unknown")).alias("type")), "policy_id")
+    type_mean = per_policy.groupBy("type").agg(F.avg("policy_claims").alias("type_mean_claims"))
+    frequent = per_policy.join(type_mean, "type").select(
+        "policy_id", (F.col("policy_claims") > 2 * F.col("type_mean_claims")).alias("frequent_claimant"))
+    f = claim_features(claims, policies).join(frequent, "policy_id")
     signals = {
         "large_vs_cover": F.col("amount_to_coverage") > 0.25,
         "large_vs_premium": F.col("amount_to_premium") > 10,
         "early_in_cover": F.col("years_since_start") * 365 < 30,
         "outside_cover": F.col("outside_cover") > 0,
         "late_report": F.col("report_delay_days") > 90,
-        "frequent_claimant": F.col("policy_claims") > 2 * F.col("type_mean_claims"),
+        "frequent_claimant": F.col("frequent_claimant"),
     }
     weights = {"large_vs_cover": 0.3, "large_vs_premium": 0.2, "early_in_cover": 0.15, "outside_cover": 0.2,
                "late_report": 0.05, "frequent_claimant": 0.1}

@@ -60,9 +60,16 @@ def stamp_and_day(df: DataFrame, now) -> DataFrame:
     )
 
 
-def newer(s, t) -> F.Column:
-    """Source row is not older than the stored one (by drop day)."""
-    return F.coalesce(s("source_load_date") >= t("source_load_date"), F.lit(True))
+def not_older(*columns: str):
+    """Merge guard: the source row has a later drop day than the stored one or,
+    on the same day, is not less in ``columns``, so batches may split a day."""
+    order = ["source_load_date", *columns]
+
+    def guard(s, t) -> F.Column:
+        return t("source_load_date").isNull() | s("source_load_date").isNull() | (
+            F.struct(*[s(c) for c in order]) >= F.struct(*[t(c) for c in order]))
+
+    return guard
 
 
 # ====================================================================== branch
@@ -83,9 +90,12 @@ def latest_branch(accepted: DataFrame) -> DataFrame:
     return latest_per_key(accepted, ["branch_id"], greatest_first("load_date", "branch_country", "branch_city"))
 
 
+branch_not_older = not_older("branch_country", "branch_city")
+
+
 def upsert_branch(target: DataFrame, bronze_pending: DataFrame, now) -> DataFrame:
     src = stamp_and_day(latest_branch(accept_branch(bronze_pending)), now)
-    return merge_upsert(target, src, ["branch_id"], now, guard=newer, check_cardinality=False)
+    return merge_upsert(target, src, ["branch_id"], now, guard=branch_not_older, check_cardinality=False)
 
 
 # ====================================================================== customer
@@ -132,9 +142,12 @@ def latest_customer(accepted: DataFrame) -> DataFrame:
     return out.drop(*[c for c in out.columns if c.startswith("_text_")])
 
 
+customer_not_older = not_older(*_CUSTOMER_TEXT)
+
+
 def upsert_customer(target: DataFrame, bronze_pending: DataFrame, now) -> DataFrame:
     src = stamp_and_day(latest_customer(accept_customer(bronze_pending)), now)
-    return merge_upsert(target, src, ["customer_id"], now, guard=newer, check_cardinality=False)
+    return merge_upsert(target, src, ["customer_id"], now, guard=customer_not_older, check_cardinality=False)
 
 
 # ====================================================================== policy
@@ -167,11 +180,14 @@ def latest_policy(accepted: DataFrame) -> DataFrame:
     return latest_per_key(accepted, ["policy_id"], order)
 
 
+policy_not_older = not_older(*POLICY_COLUMNS[1:])
+
+
 def upsert_policy(target: DataFrame, bronze_pending: DataFrame, silver_customers: DataFrame, now) -> DataFrame:
     """Matches update the business columns but keep the insert stamp."""
     src = stamp_and_day(latest_policy(accept_policy(bronze_pending, silver_customers)), now)
     update = POLICY_COLUMNS[1:] + ["source_load_date"]
-    return merge_upsert(target, src, ["policy_id"], now, update_cols=update, guard=newer, check_cardinality=False)
+    return merge_upsert(target, src, ["policy_id"], now, update_cols=update, guard=policy_not_older, check_cardinality=False)
 
 
 # ====================================================================== claim

@@ -124,16 +124,15 @@ class LayerTable:
         return reader.parquet(path)
 
     # ------------------------------------------------------------ write
-    def _writer(self, df: DataFrame, prepartitioned: bool = False):
-        if self.partition_by and prepartitioned:
-            return df.write.partitionBy(*self.partition_by)
+    def _writer(self, df: DataFrame):
         if self.partition_by:
             # Range-partition on (partition columns, spread columns): each task
             # writes a contiguous run of partitions, so the write makes few
             # files per partition, and a partition holding a large share of
-            # the rows is still split over several tasks by the spread columns.
+            # the rows is still split over several tasks by the spread columns
+            # or, without any, by a hash of the row.
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartitionByRange(n, *self.partition_by, *self.spread_by)
+            df = df.repartitionByRange(n, *self.partition_by, *(self.spread_by or [F.xxhash64(*df.columns)]))
             return df.write.partitionBy(*self.partition_by)
         return df.write
 
@@ -159,12 +158,11 @@ class LayerTable:
             return
         self._writer(df).mode("append").parquet(path)
 
-    def replace_partitions(self, df: DataFrame, prepartitioned: bool = False) -> None:
+    def replace_partitions(self, df: DataFrame) -> None:
         """Overwrite only the partitions ``df`` holds rows for (replaying a day).
 
         Files are written to a staging folder and moved into place when the job
-        commits, so a failed write leaves the table as it was. With
-        ``prepartitioned`` the caller has already spread the rows over tasks.
+        commits, so a failed write leaves the table as it was.
         """
         if not self.partition_by:
             raise ValueError("replace_partitions needs partition columns")
@@ -173,7 +171,7 @@ class LayerTable:
             self.overwrite(df, "replace_partitions")
             return
         (
-            self._writer(df, prepartitioned)
+            self._writer(df)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(path)

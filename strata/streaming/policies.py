@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators.merge import merge_upsert
@@ -12,13 +11,6 @@ from strata.sinks.tables import LayerTable
 from strata.streaming.claims import last_batch, run_available, read_stream
 
 
-def policy_not_older(s, t) -> F.Column:
-    """A stored policy is replaced only by a row that wins the policy ordering:
-    later drop day, then the greater business columns."""
-    cols = ["source_load_date"] + S.POLICY_COLUMNS[1:]
-    return F.coalesce(F.struct(*[s(c) for c in cols]) >= F.struct(*[t(c) for c in cols]), F.lit(True))
-
-
 def stream_policy_upsert(
     spark: SparkSession,
     source: str,
@@ -36,7 +28,7 @@ def stream_policy_upsert(
             return
         src = S.stamp_and_day(S.latest_policy(S.accept_policy(batch, customers)), now)
         nxt = merge_upsert(
-            silver.read(), src, ["policy_id"], now, update_cols=update, guard=policy_not_older, check_cardinality=False
+            silver.read(), src, ["policy_id"], now, update_cols=update, guard=S.policy_not_older, check_cardinality=False
         )
         silver.overwrite(nxt, f"batch:{batch_id}")
 

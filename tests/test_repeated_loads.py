@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from strata.functions.columns import positive_decimal_text
 from strata.operators.graph import connected_components
 from strata.operators.history import scd2_apply
+from strata.plans import models
+from strata.plans import silver as S
+from strata.plans.bronze import replay_incomplete_days, tag_pending
+from strata.schemas import POLICY_LANDING, SILVER_POLICY
+from strata.sinks.archive import archive_drops, read_archive
+from strata.sinks.tables import LayerTable
 from strata.sources.landing import read_csv_header
 
 T = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
@@ -44,3 +52,58 @@ def test_csv_tells_empty_text_from_null(spark, tmp_path):
     rows = [("1", "", None), ("2", None, "x")]
     spark.createDataFrame(rows, "a string, b string, c string").write.option("header", "true").csv(path)
     assert sorted(map(tuple, read_csv_header(spark, path).collect())) == rows
+
+
+def test_a_replay_completes_a_load_stopped_anywhere(spark, tmp_path):
+    drops = spark.range(60).select("id", F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 6).cast("int")).alias("load_date"))
+    archive_drops(drops, f"{tmp_path}/archive")
+    archive, wanted = read_archive(spark, f"{tmp_path}/archive"), sorted(map(tuple, tag_pending(drops, "flag").collect()))
+    loaded = {"nothing": "false", "first days": "load_date < '2024-01-03'", "last days": "load_date > '2024-01-03'", "part of each day": "id < 33"}
+    for name, condition in loaded.items():
+        table = LayerTable(spark, f"{tmp_path}/{name.replace(' ', '-')}", partition_by=["load_date"])
+        if condition != "false":
+            table.replace_partitions(tag_pending(drops.filter(condition), "flag"))
+            before = table.read().count()
+            # A write that fails in one of its tasks.
+            broken = drops.withColumn("flag", F.when(F.col("id") == 59, F.raise_error(F.lit("stopped"))).otherwise("False"))
+            with pytest.raises(PySparkException):
+                table.replace_partitions(broken)
+            assert table.read().count() == before
+        for _ in range(2):
+            replay_incomplete_days(table, archive, "flag")
+            assert sorted(map(tuple, table.read().select("id", "load_date", "flag").collect())) == wanted, name
+
+
+def test_a_day_of_drops_is_written_by_several_tasks(spark, tmp_path):
+    drops = spark.range(4000).withColumn("load_date", F.lit(dt.date(2024, 1, 1)))
+    archive_drops(drops, f"{tmp_path}/archive")
+    assert len(read_archive(spark, f"{tmp_path}/archive").inputFiles()) > 1
+
+
+def test_batches_may_split_a_day(spark):
+    day, start, end = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2025, 1, 2)
+    customers = spark.createDataFrame([(7,)], "customer_id long")
+    table = spark.createDataFrame([], SILVER_POLICY)
+    for premium in (9, 3):
+        batch = spark.createDataFrame([(1, "Auto", 7, start, end, premium, "100", day)], POLICY_LANDING)
+        table = S.upsert_policy(table, batch, customers, T[0])
+    assert [r.premium for r in table.collect()] == [9]
+
+
+def test_fraud_score_of_hand_made_claims(spark):
+    start, end = dt.datetime(2024, 1, 1), dt.datetime(2024, 12, 31)
+    policies = spark.createDataFrame(
+        [(i, "Auto", 100, start, end, "10000") for i in range(1, 6)],
+        "policy_id long, policy_type string, premium int, start_date timestamp, end_date timestamp, coverage_amount string")
+    loss, told = dt.date(2024, 6, 1), dt.datetime(2024, 6, 2)
+    # Policy 1 has six claims and the others one each: a mean of two for each policy.
+    claims = [(i, 1, loss, 50, "Approved", told) for i in range(6)] + [
+        (10, 2, loss, 50, "Approved", told), (11, 3, loss, 5000, "Approved", told),
+        (12, 4, dt.date(2024, 1, 5), 50, "Approved", dt.datetime(2024, 6, 1)), (13, 5, dt.date(2025, 6, 1), 50, "Approved", dt.datetime(2025, 6, 2))]
+    claims = spark.createDataFrame(claims, "claim_id long, policy_id long, date_of_claim date, claim_amount long, claim_status string, LastUpdatedTimeStamp timestamp")
+    found = {r.claim_id: (r.fraud_score, r.signals) for r in models.fraud_scores(claims, policies).collect()}
+    assert found[0] == (0.1, ["frequent_claimant"])
+    assert found[10] == (0.0, [])
+    assert found[11] == (0.5, ["large_vs_cover", "large_vs_premium"])
+    assert found[12] == (0.2, ["early_in_cover", "late_report"])
+    assert found[13] == (0.2, ["outside_cover"])
