@@ -2,14 +2,14 @@
 
 An n-gram seen c times enters the filter once for each power of two up to c.
 Probing it at level 1, 2, ... until a probe fails gives its count to within a
-factor of two, so the filter of the whole corpus is small enough to send to
-every worker. A text's score sums log10 of bigram probabilities smoothed by
+factor of two. A text's score sums log10 of bigram probabilities smoothed by
 unigrams, all read from the filter.
 
-The filter has ``filter_mb`` megabytes whatever the corpus, which bounds what is
-broadcast. Every n-gram of the corpus enters it; a fuller filter answers more
-probes wrongly, each raising a count by one level at most in expectation. Give
-about 1.5 bytes for every distinct bigram to keep wrong answers near 5 %.
+The filter consists of slices by n-gram hash. Each slice is sized by the distinct
+n-grams counted for it, with ``ENTRY_BITS`` bits for each of their levels, so about
+1 % of probes for absent n-grams succeed however large the corpus is. A filter
+small enough is broadcast. A larger one stays distributed: texts send the
+n-grams they hold to the slices and get their levels back.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ _C = _U(0x9E3779B97F4A7C15)
 SLICE_BITS_LOG = 10
 SLICES = 1 << SLICE_BITS_LOG
 PROBES = 3
+ENTRY_BITS = 12
 # N-grams that a task gathers before it counts and sends them.
 GATHERED = 1 << 21
 
@@ -81,14 +82,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _parcels(tokens, pairs)
 
 
-def _place(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
+def _place(keys: np.ndarray, level: int, probe: int, size: int | np.ndarray) -> np.ndarray:
     """The bit of each n-gram's level in its slice of ``size`` bits."""
-    return (mix(keys + _U(level * PROBES + probe + 1) * _C) % _U(size)).astype(np.int64)
+    return (mix(keys + _U(level * PROBES + probe + 1) * _C) % np.asarray(size, np.uint64)).astype(np.int64)
 
 
 def _merge(table: pa.Table, slice_bytes: int) -> pa.Table:
-    """Sum one slice's counts; return its part of the filter, then its tokens with their counts."""
-    held = np.zeros(slice_bytes * 8, bool)
+    """Sum one slice's counts; return its part of the filter, then its tokens with their counts.
+
+    The part has ``slice_bytes`` bytes, or more where its n-grams need them.
+    """
+    summed = []
     tokens = counts = np.zeros(0, np.int64)
     order = table["n"].to_numpy()
     for n in (1, 2):
@@ -103,6 +107,10 @@ def _merge(table: pa.Table, slice_bytes: int) -> pa.Table:
         count = np.bincount(place, np.frombuffer(b"".join(part["counts"].to_pylist()), np.uint32)).astype(np.int64)
         if n == 1:
             tokens, counts = found.view(np.int64), count
+        summed.append((found, count))
+    entries = sum(int(np.frexp(count)[1].sum()) for _, count in summed)
+    held = np.zeros(max(slice_bytes, -(-entries * ENTRY_BITS // 8)) * 8, bool)
+    for found, count in summed:
         level, left, much = 1, found, count
         while len(left):
             for probe in range(PROBES):
@@ -116,25 +124,19 @@ def _merge(table: pa.Table, slice_bytes: int) -> pa.Table:
         "bits": pa.array([np.packbits(held, bitorder="little").tobytes()] + [None] * len(tokens), pa.binary())})
 
 
-class CountFilter:
-    """Reads counts from the filter's bytes."""
+class Counts:
+    """Bigram probabilities from approximate n-gram counts, whose source a subclass gives."""
 
-    def __init__(self, data: bytes, total: int, distinct: int):
-        self.data = np.frombuffer(data, np.uint8)
-        self.slice_bits = len(data) * 8 // SLICES
+    def __init__(self, total: int, distinct: int):
         self.total, self.distinct = total, distinct
 
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """How many powers of two, from 1 on, the count of each n-gram reaches."""
+        raise NotImplementedError
+
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Approximate count of each n-gram: 0, 1, then the middle of a power of two."""
-        levels = np.zeros(len(keys), np.int64)
-        base = (keys >> _U(64 - SLICE_BITS_LOG)).astype(np.int64) * self.slice_bits
-        left, level = np.arange(len(keys)), 1
-        while len(left):
-            for probe in range(PROBES):
-                place = base[left] + _place(keys[left], level, probe, self.slice_bits)
-                left = left[(self.data[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
-            levels[left] = level
-            level += 1
+        levels = self.levels(keys).astype(np.int64)
         return np.where(levels < 2, levels, 1.4 * 2.0 ** (levels - 1))
 
     def log_probabilities(self, tokens: np.ndarray, weight: float = 20.0) -> np.ndarray:
@@ -147,29 +149,147 @@ class CountFilter:
         return np.log10((both + weight * share) / (before + weight))
 
 
+class CountFilter(Counts):
+    """Reads counts from the filter's bytes, whose slices have ``sizes`` bytes (all the same if not given)."""
+
+    def __init__(self, data: bytes, total: int, distinct: int, sizes: np.ndarray | None = None):
+        super().__init__(total, distinct)
+        self.data = np.frombuffer(data, np.uint8)
+        self.bits = (np.full(SLICES, len(data) // SLICES) if sizes is None else sizes).astype(np.int64) * 8
+        self.begin = np.cumsum(self.bits) - self.bits
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        levels = np.zeros(len(keys), np.int64)
+        part = (keys >> _U(64 - SLICE_BITS_LOG)).astype(np.int64)
+        left, level = np.flatnonzero(self.bits[part]), 1
+        while len(left) and level < 64:
+            for probe in range(PROBES):
+                place = self.begin[part[left]] + _place(keys[left], level, probe, self.bits[part[left]])
+                left = left[(self.data[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
+            levels[left] = level
+            level += 1
+        return levels
+
+
+class KnownCounts(Counts):
+    """Counts of sorted n-grams whose levels were looked up before."""
+
+    def __init__(self, keys: np.ndarray, levels: np.ndarray, total: int, distinct: int):
+        super().__init__(total, distinct)
+        self.keys, self.known = keys, levels
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        return self.known[np.searchsorted(self.keys, keys)]
+
+
+SCORED = "uid long, doc_id long, n_tokens long, n_known long, base_score double, score double, rest array<long>"
+
+
+def _scores(uid: int, ids: pa.Array, tokens: np.ndarray, before: np.ndarray, reader: Counts, head: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    """Scores of a run of texts, the base score without the tokens in ``rest``."""
+    known, counts = head
+    below = np.log10(reader.total + 0.5 * (reader.distinct + 1))
+    starts, n = before[:-1], np.diff(before)
+    at = np.minimum(np.searchsorted(known, tokens), max(0, len(known) - 1))
+    hit = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
+    exact = np.where(hit, np.log10(np.where(hit, counts[at] if len(known) else 0, 1) + 0.5), 0.0)
+    rest = tokens[~hit].view(np.int64)
+    cut = np.append(0, np.cumsum(~hit))[before].astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(uid + np.arange(len(n))), ids, pa.array(n),
+         pa.array(np.add.reduceat(hit.astype(np.int64), starts)), pa.array(np.add.reduceat(exact, starts) - n * below),
+         pa.array(np.add.reduceat(reader.log_probabilities(tokens), starts)),
+         pa.ListArray.from_arrays(pa.array(cut), pa.array(rest))],
+        names=["uid", "doc_id", "n_tokens", "n_known", "base_score", "score", "rest"])
+
+
 def _score(batches: Iterator[pa.RecordBatch], model, head) -> Iterator[pa.RecordBatch]:
-    data, total, distinct = model.value
-    reader, (known, counts) = CountFilter(data, total, distinct), head.value
+    reader = CountFilter(*model.value)
     uid = TaskContext.get().partitionId() << 40
-    below = np.log10(total + 0.5 * (distinct + 1))
     for batch in batches:
         for first, tokens, before in _sequences(batch.column(1)):
-            starts, n = before[:-1], np.diff(before)
-            at = np.minimum(np.searchsorted(known, tokens), max(0, len(known) - 1))
-            hit = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
-            exact = np.where(hit, np.log10(np.where(hit, counts[at] if len(known) else 0, 1) + 0.5), 0.0)
-            rest = tokens[~hit].view(np.int64)
-            cut = np.append(0, np.cumsum(~hit))[before].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(uid + np.arange(len(n))), batch.column(0).slice(first, len(n)), pa.array(n),
-                 pa.array(np.add.reduceat(hit.astype(np.int64), starts)), pa.array(np.add.reduceat(exact, starts) - n * below),
-                 pa.array(np.add.reduceat(reader.log_probabilities(tokens), starts)),
-                 pa.ListArray.from_arrays(pa.array(cut), pa.array(rest))],
-                names=["uid", "doc_id", "n_tokens", "n_known", "base_score", "score", "rest"])
-            uid += len(n)
-
-
-def score_texts(docs: DataFrame, training: DataFrame, filter_mb: int = 64, head_tokens: int = 400_000) -> DataFrame:
+            n = len(before) - 1
+            yield _scores(uid, batch.column(0).slice(first, n), tokens, before, reader, head.value)
+            uid += n
+
+
+ASKED = "run long, slice long, data binary, doc_ids array<long>, sizes array<long>"
+
+
+def _held(tokens: np.ndarray) -> np.ndarray:
+    """The sorted distinct n-grams whose counts the scores of ``tokens`` need."""
+    return np.unique(np.concatenate([[END], tokens, _bigrams(tokens)]))
+
+
+def _questions(run: int, ids: list[pa.Array], tokens: list[np.ndarray], sizes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of a run of texts by slice, then one row with the run itself."""
+    own, length = np.concatenate(tokens), np.concatenate(sizes)
+    keys = _held(own)
+    cut = np.searchsorted(keys >> _U(64 - SLICE_BITS_LOG), np.arange(SLICES + 1))
+    parts = np.flatnonzero(np.diff(cut))
+    lists = pa.list_(pa.int64())
+    names = ["run", "slice", "data", "doc_ids", "sizes"]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(parts), run)), pa.array(parts), pa.array([keys[cut[s] : cut[s + 1]].tobytes() for s in parts], pa.binary()),
+         pa.nulls(len(parts), lists), pa.nulls(len(parts), lists)], names=names)
+    packed = pa.compress(own.tobytes(), "zstd", asbytes=True)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([run], pa.int64()), pa.nulls(1, pa.int64()), pa.array([packed], pa.binary()),
+         pa.ListArray.from_arrays(pa.array([0, len(length)], pa.int32()), pa.concat_arrays(ids)), pa.array([length], lists)], names=names)
+
+
+def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run = TaskContext.get().partitionId() << 40
+    ids: list[pa.Array] = []
+    tokens: list[np.ndarray] = []
+    sizes: list[np.ndarray] = []
+    held = 0
+    for batch in batches:
+        for first, own, before in _sequences(batch.column(1)):
+            ids.append(batch.column(0).slice(first, len(before) - 1))
+            tokens.append(own)
+            sizes.append(np.diff(before))
+            held += len(own)
+            if held >= GATHERED:
+                yield from _questions(run, ids, tokens, sizes)
+                run += sum(map(len, ids))
+                ids, tokens, sizes, held = [], [], [], 0
+    if held:
+        yield from _questions(run, ids, tokens, sizes)
+
+
+def _answer(asked: pa.Table, part: pa.Table) -> pa.Table:
+    """The levels of all n-grams asked of one slice."""
+    sizes = np.zeros(SLICES, np.int64)
+    data = part["bits"][0].as_py() if len(part) else b""
+    if len(part):
+        sizes[part["slice"][0].as_py()] = len(data)
+    reader = CountFilter(data, 0, 0, sizes)
+    levels = [reader.levels(np.frombuffer(keys.as_buffer(), np.uint64)).astype(np.uint8).tobytes() for keys in asked["data"]]
+    return pa.table({"run": asked["run"], "slice": asked["slice"], "data": pa.array(levels, pa.binary())})
+
+
+def _score_run(table: pa.Table, total: int, distinct: int, head) -> pa.Table:
+    """Scores of one run of texts from the levels that its slices returned."""
+    table = table.sort_by("slice")
+    *levels, packed = table["data"].to_pylist()
+    sizes = np.array(table["sizes"][-1].as_py(), np.int64)
+    tokens = np.frombuffer(pa.decompress(packed, int(sizes.sum()) * 8, "zstd", asbytes=True), np.uint64)
+    reader = KnownCounts(_held(tokens), np.frombuffer(b"".join(levels), np.uint8), total, distinct)
+    ids = pa.array(table["doc_ids"][-1].as_py(), pa.int64())
+    return pa.Table.from_batches([_scores(table["run"][-1].as_py(), ids, tokens, np.append(0, np.cumsum(sizes)), reader, head.value)])
+
+
+def _score_by_slice(docs: DataFrame, filled: DataFrame, total: int, distinct: int, head) -> DataFrame:
+    """What ``_score`` returns, with the filter's slices left where they are."""
+    asked = docs.mapInArrow(_ask, ASKED).checkpoint()
+    answers = (asked.filter("slice is not null").select("run", "slice", "data").groupBy("slice").cogroup(filled.groupBy("slice"))
+               .applyInArrow(_answer, "run long, slice long, data binary"))
+    return (asked.filter("slice is null").unionByName(answers, allowMissingColumns=True).groupBy("run")
+            .applyInArrow(lambda table: _score_run(table, total, distinct, head), SCORED))
+
+
+def score_texts(docs: DataFrame, training: DataFrame, filter_mb: int = 64, head_tokens: int = 400_000, broadcast_mb: int = 128) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
     The tokens of a text are its words, A-Z as a-z, and one end, so a null or
@@ -178,6 +298,9 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_mb: int = 64, head_
     the filter's. Exact counts of at most ``head_tokens`` frequent tokens are
     broadcast, all others are joined. Without training texts every score is
     that of unseen tokens. Other columns are ignored.
+
+    The filter has ``filter_mb`` megabytes, or as many more as the n-grams need.
+    Above ``broadcast_mb`` it is not broadcast but joined, with the same scores.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -188,9 +311,7 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_mb: int = 64, head_
     tokens = merged.filter("token is not null").select("token", "count")
     total, distinct = tokens.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
-    data = bytearray(slice_bytes * SLICES)
-    for row in merged.filter("bits is not null").select("slice", "bits").toLocalIterator():
-        data[row.slice * slice_bytes : (row.slice + 1) * slice_bytes] = row.bits
+    filled = merged.filter("bits is not null").select("slice", "bits")
     powers = tokens.groupBy(F.floor(F.log2("count") * 4).alias("size")).count().orderBy(F.desc("size")).collect()
     held, least = 0, None
     for size, n in powers:
@@ -201,12 +322,20 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_mb: int = 64, head_
     head = tokens.filter(F.floor(F.log2("count") * 4) >= (least if least is not None else 10**6)).toArrow()
     keys = head["token"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((bytes(data), total, distinct))
     common = spark.sparkContext.broadcast((keys[order], head["count"].to_numpy()[order]))
 
-    scored = docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        partial(_score, model=shared, head=common),
-        "uid long, doc_id long, n_tokens long, n_known long, base_score double, score double, rest array<long>").checkpoint()
+    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
+    sizes = np.zeros(SLICES, np.int64)
+    for row in filled.select("slice", F.length("bits").alias("size")).collect():
+        sizes[row.slice] = row.size
+    if sizes.sum() <= broadcast_mb << 20:
+        data, begin = bytearray(int(sizes.sum())), np.cumsum(sizes) - sizes
+        for row in filled.toLocalIterator():
+            data[begin[row.slice] : begin[row.slice] + sizes[row.slice]] = row.bits
+        shared = spark.sparkContext.broadcast((bytes(data), total, distinct, sizes))
+        scored = texts.mapInArrow(partial(_score, model=shared, head=common), SCORED).checkpoint()
+    else:
+        scored = _score_by_slice(texts, filled, total, distinct, common).checkpoint()
     rare = scored.select("uid", F.explode("rest").alias("token")).groupBy("uid", "token").agg(F.count("*").alias("times"))
     found = (rare.join(tokens, "token", "left").groupBy("uid").agg(
         F.sum(F.expr("if(count is null, 0, times)")).alias("more_known"),

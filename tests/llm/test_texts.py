@@ -125,6 +125,28 @@ def test_filter_counts_are_within_a_factor_of_two():
     assert np.mean((read >= count / 2) & (read <= count * 2)) > 0.99
 
 
+def test_filter_grows_with_its_ngrams():
+    keys = np.sort(words.mix(np.arange(1, 400_001, dtype=np.uint64)))
+    parts = []
+    for own in np.split(keys, np.searchsorted(keys >> np.uint64(54), np.arange(1, ngram_filter.SLICES))):
+        table = pa.table({"slice": [len(parts)], "n": [1], "ngrams": [own.tobytes()], "counts": [np.ones(len(own), np.uint32).tobytes()]})
+        parts.append(ngram_filter._merge(table, 64)["bits"][0].as_py())
+    reader = ngram_filter.CountFilter(b"".join(parts), 10, 10, np.array([len(p) for p in parts]))
+    assert (reader.counts(keys) >= 1).all()
+    unseen = words.mix(np.arange(1_000_000, 1_100_000, dtype=np.uint64))
+    assert np.mean(reader.counts(unseen) > 0) < 0.02
+
+
+def test_lm_scores_are_the_same_without_a_broadcast_filter(odd_docs, no_docs):
+    def scores(training, **limits):
+        rows = ngram_filter.score_texts(odd_docs, training, filter_mb=1, head_tokens=3, **limits).collect()
+        return sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in rows)
+
+    training = odd_docs.filter("doc_id < 8")
+    assert scores(training, broadcast_mb=0) == scores(training)
+    assert scores(no_docs, broadcast_mb=-1) == scores(no_docs)
+
+
 @pytest.fixture(scope="module")
 def model():
     return pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
