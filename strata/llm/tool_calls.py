@@ -63,26 +63,50 @@ def _serialise(batches: Iterator[pa.RecordBatch], schemas: Schemas) -> Iterator[
             [*kept.columns, pa.array(wrong, pa.list_(pa.string())), pa.array(out, pa.string())], names=[*kept.schema.names, "faults", "json"])
 
 
+def chain_depths(uses: dict[str, set[str]]) -> dict[str, int]:
+    """The longest chain of used results before each call, given the calls that each one uses.
+
+    Calls on a cycle, and those after one, are left out.
+    """
+    users: dict[str, list[str]] = {}
+    for call, used in uses.items():
+        for other in used:
+            users.setdefault(other, []).append(call)
+    open_uses = {call: len(used) for call, used in uses.items()}
+    depth = {call: 0 for call, n in open_uses.items() if not n}
+    ready = list(depth)
+    for call in ready:
+        for user in users.get(call, ()):
+            open_uses[user] -= 1
+            if not open_uses[user]:
+                depth[user] = depth[call] + 1
+                ready.append(user)
+    return depth
+
+
+def _order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        row, ids, depths = [], [], []
+        for i, calls in enumerate(batch.column(1).to_pylist()):
+            known = {c["call_id"] for c in calls}
+            for call, depth in chain_depths({c["call_id"]: known.intersection(c["used"]) for c in calls}).items():
+                row.append(i)
+                ids.append(call)
+                depths.append(depth)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(row, pa.int64())), pa.array(ids, pa.string()), pa.array(depths, pa.int32())], names=["conv_id", "call_id", "depth"])
+
+
 def _depths(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, depth): the longest chain of used results before a call.
+    """(conv_id, call_id, depth) of all calls that are not on or after a cycle.
 
-    Calls on a cycle, and those after one, get no row.
+    A conversation's identifiers, not its texts, come together in one row, so
+    the length of its chains costs no further joins.
     """
-    key = ["conv_id", "call_id"]
-    uses = calls.select(*key, F.explode(F.expr(r"regexp_extract_all(arguments, '\"\\$([^\"]+)\"', 1)")).alias("used")).distinct()
-    given = calls.select("conv_id", F.col("call_id").alias("used"))
-    uses = uses.join(given, ["conv_id", "used"], "left_semi").checkpoint()
-    fixed = calls.select(*key).join(uses, key, "left_anti").withColumn("depth", F.lit(0)).checkpoint()
-    waiting = uses
-    while not waiting.isEmpty():
-        before = fixed.select("conv_id", F.col("call_id").alias("used"), F.col("depth").alias("d"))
-        ready = (waiting.join(before, ["conv_id", "used"], "left").groupBy(*key)
-                 .agg((F.max("d") + 1).alias("depth"), F.count_if(F.col("d").isNull()).alias("open")).filter("open = 0").drop("open").checkpoint())
-        if ready.isEmpty():
-            break
-        fixed = fixed.unionByName(ready).checkpoint()
-        waiting = waiting.join(ready, key, "left_anti").checkpoint()
-    return fixed
+    used = F.expr(r"regexp_extract_all(arguments, '\"\\$([^\"]+)\"', 1)")
+    return (calls.select("conv_id", F.struct("call_id", F.coalesce(used, F.array().cast("array<string>")).alias("used")).alias("call"))
+            .groupBy("conv_id").agg(F.collect_list("call").alias("calls"))
+            .mapInArrow(_order, f"conv_id {calls.schema['conv_id'].dataType.simpleString()}, call_id string, depth int"))
 
 
 def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:

@@ -7,7 +7,7 @@ import itertools
 import numpy as np
 
 from strata.llm.near_duplicates import keep_one_of_each, near_duplicates
-from strata.llm.tool_calls import link_tool_calls
+from strata.llm.tool_calls import chain_depths, link_tool_calls
 from strata.llm.vector_duplicates import near_duplicate_vectors
 
 
@@ -91,3 +91,10 @@ def test_tool_calls(spark):
     assert found[1, "b"].json == '{"arguments":{"x":1,"y":"$a"},"id":"b","name":"add","result":null}'
     assert found[2, "p"].depth is None and found[2, "q"].depth is None
     assert link_tool_calls(messages.limit(0), {}).count() == 0
+
+
+def test_chain_depths():
+    long = {str(i): {str(i - 1)} if i else set() for i in range(5000)}
+    assert chain_depths(long) == {str(i): i for i in range(5000)}
+    mixed = {"a": set(), "b": {"a"}, "c": {"a", "b"}, "p": {"q"}, "q": {"p"}, "after": {"p", "a"}, "self": {"self"}}
+    assert chain_depths(mixed) == {"a": 0, "b": 1, "c": 2}
