@@ -1,8 +1,9 @@
 """Near-duplicate vectors: spherical k-means cells, blocked cosines within cells.
 
 Equal vectors form one entry with a count. Each entry lies in its nearest cell
-and visits every cell almost as near, so that neighbours across a border still
-meet; a pair is judged only in the first cell that both lie in or visit. Large
+and visits every cell whose border is within half the longest chord of a link.
+Of two linked vectors on either side of a border one is that near to it, so no
+pair is missed; a pair is judged only in the first cell that both lie in or visit. Large
 cells are cut into blocks, and each pair of blocks is one group of bounded size.
 A group returns link counts and one edge per entry, never its pairs.
 """
@@ -45,8 +46,9 @@ def spherical_means(units: np.ndarray, cells: int, rounds: int = 15) -> np.ndarr
     return means
 
 
-def _place(batches: Iterator[pa.RecordBatch], means: dict, margin: float) -> Iterator[pa.RecordBatch]:
+def _place(batches: Iterator[pa.RecordBatch], means: dict, least: float) -> Iterator[pa.RecordBatch]:
     """One row for each cell that an entry lies in or visits."""
+    reach = np.sqrt(max(0.0, 1 - least) / 2)
     for batch in batches:
         label, size = batch.column(0).to_numpy(), pc.list_value_length(batch.column(3)).to_numpy()
         for name, length in sorted(set(zip(label.tolist(), size.tolist()))):
@@ -56,7 +58,8 @@ def _place(batches: Iterator[pa.RecordBatch], means: dict, margin: float) -> Ite
                 inside = np.ones((len(part), 1), bool)
             else:
                 near = units @ own.T
-                inside = near >= near.max(1, keepdims=True) - margin
+                apart = np.linalg.norm(own[:, None] - own[None], axis=2)
+                inside = near.max(1, keepdims=True) - near <= reach * apart[near.argmax(1)] + 1e-9
             row, cell = np.nonzero(inside)
             visits = [np.flatnonzero(i).tolist() for i in inside]
             yield pa.RecordBatch.from_arrays(
@@ -67,10 +70,16 @@ def _place(batches: Iterator[pa.RecordBatch], means: dict, margin: float) -> Ite
 
 
 def _first_shared(visits: list[tuple[int, ...]], others: list[tuple[int, ...]], cell: int) -> np.ndarray:
-    """Whether ``cell`` is the first that each two visit lists share."""
-    kinds, other_kinds = ({v: i for i, v in enumerate(sorted(set(lists)))} for lists in (visits, others))
-    first = np.array([[min(set(x) & set(y)) == cell for y in other_kinds] for x in kinds])
-    return first[[kinds[v] for v in visits]][:, [other_kinds[v] for v in others]]
+    """Whether ``cell``, which all lists hold, is the first that each two visit lists share."""
+    column = {v: i for i, v in enumerate(sorted({v for each in (*visits, *others) for v in each if v < cell}))}
+
+    def lower(lists: list[tuple[int, ...]]) -> np.ndarray:
+        holds = np.zeros((len(lists), len(column)), np.float32)
+        for row, each in zip(holds, lists):
+            row[[column[v] for v in each if v < cell]] = 1
+        return holds
+
+    return lower(visits) @ lower(others).T == 0
 
 
 def _compare(table: pa.Table, least: float) -> pa.Table:
@@ -95,7 +104,7 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
     return pa.table({"node": pa.array(out_node, pa.int64()), "links": pa.array(out_links, pa.int64()), "least": pa.array(out_to, pa.int64())})
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, margin: float = 0.06, sample: int = 20_000, cell_size: int = 1500) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, sample: int = 20_000, cell_size: int = 1500) -> DataFrame:
     """(vec_id, n_links, component_id, kept), one row per row of ``vectors`` (vec_id, embedding, label).
 
     Vectors of one label and size link at a cosine of ``least`` or more.
@@ -103,8 +112,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, margin: floa
     id reachable, ``kept`` marks that vector. A vector that is null, zero or
     holds null or non-finite parts, or whose label or id is null, links with
     nothing; a null id has a null component and is kept. Rows equal in id, label
-    and vector count as one. Cells are fitted to at most ``sample`` vectors; a
-    wider ``margin`` finds more pairs across borders and costs more comparisons.
+    and vector count as one. Cells are fitted to at most ``sample`` vectors.
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"),
@@ -125,7 +133,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, margin: floa
             means[key] = spherical_means(_unit(pa.array(members)), cells)
 
     placed = entries.select("label", "node", "copies", "embedding").mapInArrow(
-        partial(_place, means=means, margin=margin),
+        partial(_place, means=means, least=least),
         "label long, size long, cell long, node long, copies long, cells array<long>, unit binary").checkpoint()
     cell = ["label", "size", "cell"]
     paired = block_pairs(placed, cell, "node", F.ceil(F.count("*") / F.lit(BLOCK)))

@@ -71,6 +71,14 @@ def test_vectors_equal_all_pairs(spark):
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_meet_across_far_apart_cells(spark):
+    angles = np.random.default_rng(8).uniform(0, 2 * np.pi, 600)
+    units = np.stack([np.cos(angles), np.sin(angles)], 1)
+    vectors = spark.createDataFrame([(i, u, 0) for i, u in enumerate(units.tolist())], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(vectors, cell_size=200).collect()}
+    assert found == dict(enumerate(((units @ units.T >= 0.98).sum(1) - 1).tolist()))
+
+
 def test_tool_calls(spark):
     # Conversations made up for this test.
     def call(i, name, arguments):
