@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
-Each text becomes the set of its distinct four-word shingles. Two small
+Each text becomes the set of its distinct shingles, four words each by default. Two small
 collections of sub-keys, each over ``rows`` minhashes, are computed per set,
 and every pair (left i, right j) forms one table key. ``tables`` sub-keys a
 side thus give ``tables**2`` tables from ``2 * tables * rows`` minhashes, about
@@ -73,9 +73,9 @@ def _sub_keys(shingles: np.ndarray, starts: np.ndarray, tables: int, rows: int)
     return keys
 
 
-def _sign(batches: Iterator[pa.RecordBatch], tables: int, rows: int) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], tables: int, rows: int, words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, sets in shingle_sets(batch.column(1)):
+        for first, sets in shingle_sets(batch.column(1), words):
             sizes = np.array([len(s) for s in sets], np.int64)
             full = np.flatnonzero(sizes)
             prints = np.zeros((len(sets), 2), np.uint64)
@@ -98,9 +98,9 @@ def _sign(batches: Iterator[pa.RecordBatch], tables: int, rows: int) -> Iterator
             )
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, sets in shingle_sets(batch.column(1)):
+        for first, sets in shingle_sets(batch.column(1), words):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
                 names=["doc_id", "shingles"],
@@ -119,16 +119,16 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _shingles_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """(node, shingles) of the documents in ``nodes`` that have words."""
     wanted = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    return (wanted.select("doc_id", "text").mapInArrow(_shingle_rows, "node long, shingles binary")
+    return (wanted.select("doc_id", "text").mapInArrow(partial(_shingle_rows, words=words), "node long, shingles binary")
             .filter(F.length("shingles") > 0))
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def confirmed(docs: DataFrame, pairs: DataFrame, percent: int, words: int = SHINGLE_WORDS) -> DataFrame:
     """The pairs (src, dst) whose texts' shingle sets reach the similarity."""
-    sets = _shingles_of(docs, pairs.select(F.explode(F.array("src", "dst")).alias("node")))
+    sets = _shingles_of(docs, pairs.select(F.explode(F.array("src", "dst")).alias("node")), words)
     a = sets.select(F.col("node").alias("src"), F.col("shingles").alias("a"))
     b = sets.select(F.col("node").alias("dst"), F.col("shingles").alias("b"))
     met = pairs.join(a, "src").join(b, "dst").select("src", "dst", "a", "b")
@@ -168,11 +168,12 @@ def _join_blocks(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"src": pa.array(src[src != dst], pa.int64()), "dst": pa.array(dst[src != dst], pa.int64())})
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, tables: int = 10, rows: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, tables: int = 10, rows: int = 3, words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept), one row per row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links of at least
-    ``percent`` per cent Jaccard similarity, ``kept`` marks that document.
+    ``percent`` per cent Jaccard similarity between sets of ``words``-word
+    shingles, ``kept`` marks that document.
     A text without words links with nothing. Rows that share an id count as one
     document and share a component. A row without an id is never linked: its
     component is null and it is kept. Other columns are ignored.
@@ -180,7 +181,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, tables: int = 10, r
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = docs.mapInArrow(
-        partial(_sign, tables=tables, rows=rows),
+        partial(_sign, tables=tables, rows=rows, words=words),
         "doc_id long, n_shingles long, print_a long, print_b long, lefts array<long>, rights array<long>",
     ).checkpoint()
     same_set = ["n_shingles", "print_a", "print_b"]
@@ -199,7 +200,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, tables: int = 10, r
     members = entries.join(met.drop("most"), "key").checkpoint()
 
     stars = members.filter("least < node").select(F.col("least").alias("src"), F.col("node").alias("dst")).distinct().checkpoint()
-    links = confirmed(docs, stars, percent).checkpoint()
+    links = confirmed(docs, stars, percent, words).checkpoint()
     parts = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
 
     labelled = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -212,7 +213,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, tables: int = 10, r
     )
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES))
     more = (
-        block_pairs(rivals, ["i", "left"], "node", blocks).drop("n_shingles").join(_shingles_of(docs, rivals), "node")
+        block_pairs(rivals, ["i", "left"], "node", blocks).drop("n_shingles").join(_shingles_of(docs, rivals, words), "node")
         .groupBy("i", "left", "low", "high").applyInArrow(lambda table: _join_blocks(table, percent), "src long, dst long")
         .distinct().checkpoint()
     )
@@ -229,12 +230,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, tables: int = 10, r
     )
 
 
-def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one row for each near-duplicate group, the one of the smallest id.
 
     Rows that share an id count as one document, so one of them stays. Rows
     without an id all stay.
     """
-    first = near_duplicates(docs, percent).filter("kept and doc_id is not null").select("doc_id").distinct()
+    first = near_duplicates(docs, percent, words=words).filter("kept and doc_id is not null").select("doc_id").distinct()
     named = docs.filter("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.unionByName(docs.filter("doc_id is null")).select(docs.columns)

@@ -6,6 +6,7 @@ import itertools
 
 import numpy as np
 
+import corpus_pipeline
 from strata.llm.near_duplicates import keep_one_of_each, near_duplicates
 from strata.llm.tool_calls import chain_depths, link_tool_calls
 from strata.llm.vector_duplicates import near_duplicate_vectors
@@ -79,6 +80,14 @@ def test_vectors_meet_across_far_apart_cells(spark):
     assert found == dict(enumerate(((units @ units.T >= 0.98).sum(1) - 1).tolist()))
 
 
+def test_longer_shingles_keep_texts_that_differ_in_two_words(spark):
+    words = [f"w{k}" for k in range(80)]
+    other = ["new" if k in (25, 55) else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert keep_one_of_each(docs).count() == 1
+    assert corpus_pipeline.near_duplicates(spark, docs, "").count() == 2
+
+
 def test_tool_calls(spark):
     # Conversations made up for this test.
     def call(i, name, arguments):
