@@ -2,8 +2,9 @@
 
 A text's histograms over character classes and over common words are compared
 with those of each reference language by Jensen-Shannon distance (base 2, so 0
-to 1). The nearest language counts, hence no language column is trusted for
-the verdict. Histograms of short texts are noise; a text below the least
+to 1). The nearest language counts, whichever of them a text is labelled with.
+A text labelled with a language that has no reference gets no word distance, as
+the common words of other languages say nothing about it. Histograms of short texts are noise; a text below the least
 length is judged on the repetition rules alone. Everything is built-in SQL.
 """
 
@@ -113,14 +114,18 @@ def language_references(docs: DataFrame, words: dict[str, list[str]] = COMMON_WO
     return out
 
 
-def _verdict(references: dict, words: dict[str, list[str]], least_words: int, most_class: float, most_word: float) -> Column:
-    """The whole report on a column ``text`` as one struct."""
+def _verdict(references: dict, words: dict[str, list[str]], least_words: int, most_class: float, most_word: float, labelled: bool) -> Column:
+    """The whole report on a column ``text``, and ``lang`` if ``labelled``, as one struct."""
     def nearest(histogram: str, k: int) -> str:
         each = [_distance("h", ref[k]) for ref in references.values()]
         if not each:
             return "cast(null as double)"
         return f"if(n_words < {least_words}, null, {let(histogram, 'h', each[0] if len(each) == 1 else f'least({", ".join(each)})')})"
 
+    word_distance = nearest(_word_histogram(_codes(words)), 1)
+    if labelled and references:
+        listed = ", ".join(f"'{lang}'" for lang in references)
+        word_distance = f"if(lang is null or lang in ({listed}), {word_distance}, null)"
     lines = let(f"filter(split(body, '\\n'), l -> btrim(l, {TRIM}) != '')", "l", "size(l) - size(array_distinct(l))")
     kept = f"not base_failed and coalesce(class_distance, 0D) <= {most_class} and coalesce(word_distance, 0D) <= {most_word}"
     parts = {
@@ -132,7 +137,7 @@ def _verdict(references: dict, words: dict[str, list[str]], least_words: int, mo
     for name, value in reversed({
         "n_words": "size(words)", "n_repeat_words": repeated_words(5),
         "base_failed": "n_words < 10 or 100 * n_repeat_words > 20 * n_words",
-        "class_distance": nearest(_class_histogram(), 0), "word_distance": nearest(_word_histogram(_codes(words)), 1),
+        "class_distance": nearest(_class_histogram(), 0), "word_distance": word_distance,
     }.items()):
         out = let(value, name, out)
     return F.expr(_over_words(out))
@@ -146,10 +151,11 @@ def quality_report(docs: DataFrame, references: dict | None = None, words: dict[
     taken from ``docs``. A null text counts as empty and fails, as does any text
     under ten words or with over a fifth of its words in repeated five-word
     windows. Distances are null below ``least_words`` words or when there is no
-    reference, and then reject nothing. Other columns are ignored.
+    reference, the word distance also where ``lang`` names a language without one,
+    and then reject nothing. Other columns are ignored.
     """
     references = language_references(docs, words) if references is None else references
-    verdict = _verdict(references, words, least_words, most_class, most_word)
+    verdict = _verdict(references, words, least_words, most_class, most_word, "lang" in docs.columns)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
@@ -157,4 +163,4 @@ def keep_quality(docs: DataFrame, references: dict | None = None, words: dict[st
                  least_words: int = 60, most_class: float = 0.3, most_word: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with all their columns."""
     references = language_references(docs, words) if references is None else references
-    return docs.filter(_verdict(references, words, least_words, most_class, most_word)["kept"])
+    return docs.filter(_verdict(references, words, least_words, most_class, most_word, "lang" in docs.columns)["kept"])

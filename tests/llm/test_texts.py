@@ -54,6 +54,16 @@ def test_quality_rejects_only_far_texts(spark):
     assert all(report[i].class_distance < 0.3 for i in range(12))
 
 
+def test_quality_keeps_languages_without_reference(spark):
+    english = " ".join(f"the river{chr(97 + k % 26)} of house{chr(97 + k // 3)}" for k in range(30))
+    other = " ".join(f"talo{chr(97 + k % 26)} joki{chr(97 + k // 3)}" for k in range(45))  # made up for this test
+    docs = spark.createDataFrame([(1, english, "en"), (2, other, "fi"), (3, other, "en"), (4, other, None)], "doc_id long, text string, lang string")
+    references = quality_rules.language_references(docs.filter("doc_id = 1"))
+    report = {r.doc_id: (r.word_distance, r.kept) for r in quality_rules.quality_report(docs, references).collect()}
+    assert report[2] == (None, True) and report[3] == report[4] == (1.0, False)
+    assert {r.doc_id for r in quality_rules.keep_quality(docs, references).collect()} == {1, 2}
+
+
 def test_quality_of_no_documents(no_docs):
     assert quality_rules.keep_quality(no_docs).columns == no_docs.columns
     assert quality_rules.quality_report(no_docs).count() == 0
