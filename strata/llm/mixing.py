@@ -3,17 +3,21 @@
 Tokens are summed per cell (source, language, topic). The cells' weights are
 then raked to the target share of every source, language and topic in turn,
 never above the tokens that exist, and each document is drawn with its cell's
-weight over its cell's tokens as probability. All steps are DataFrame operations
+weight over its cell's tokens as probability. Raking goes on until the weights
+stay as they are; marginals that still miss their targets are logged. All steps are DataFrame operations
 on the cell table, which has a row per combination, not per document.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import checkpoint_root
 
+log = logging.getLogger(__name__)
 DIMENSIONS = ("source", "lang", "topic")
 WORDS = r"if(btrim({0}, ' \u0009\u000A\u000B\u000C\u000D') = '', 0, size(split(btrim({0}, ' \u0009\u000A\u000B\u000C\u000D'), '[ \\x09-\\x0D]+')))"
 
@@ -42,9 +46,14 @@ def _targets(cells: DataFrame, name: str, shares: dict[str, float] | None, tempe
 
 
 def rake(cells: DataFrame, keep: float = 0.5, targets: dict[str, dict[str, float]] | None = None,
-         temper: float = 0.7, rounds: int = 9) -> DataFrame:
+         temper: float = 0.7, tolerance: float = 1e-4, rounds: int = 300) -> DataFrame:
     """Cells (source, lang, topic, tokens) with ``probability``, the share of each to keep.
 
+    ``gap_source``, ``gap_lang`` and ``gap_topic`` tell by how much the share of
+    the cell's source, language and topic misses its target. Raking ends when a
+    round moves less than ``tolerance`` of the wanted tokens, at the latest
+    after ``rounds`` rounds.
+
     ``keep`` is the share of all tokens wanted. ``targets`` gives shares by
     dimension and value; a value left out is not wanted. A dimension without
     targets aims at its own shares to the power ``temper``, which lifts small
@@ -55,20 +64,31 @@ def rake(cells: DataFrame, keep: float = 0.5, targets: dict[str, dict[str, float
     cells = cells.checkpoint()
     total = cells.agg(F.sum("tokens")).first()[0]
     if not total:
-        return cells.withColumn("probability", F.lit(0.0))
+        return cells.withColumns({"probability": F.lit(0.0)} | {f"gap_{name}": F.lit(0.0) for name in DIMENSIONS})
     for name in DIMENSIONS:
         aim = _targets(cells, name, (targets or {}).get(name), temper)
         cells = cells.join(aim, cells[name].eqNullSafe(aim["value"])).drop("value")
     cells = cells.withColumn("weight", F.col("tokens") * keep)
-    for done in range(1, rounds + 1):
-        for name in DIMENSIONS:
-            summed = F.sum("weight").over(Window.partitionBy(name))
-            cells = cells.withColumn("reached", summed).withColumn(
-                "weight", F.when(F.col("reached") > 0, F.col("weight") * F.col(f"to_{name}") * float(keep * total) / F.col("reached")).otherwise(0.0))
-        cells = cells.withColumn("weight", F.least("weight", F.col("tokens").cast("double")))
-        if done % 3 == 0:
-            cells = cells.checkpoint()
-    return cells.select(*DIMENSIONS, "tokens", (F.col("weight") / F.col("tokens")).alias("probability"))
+    wanted = float(keep * total)
+    for _ in range(0, rounds, 3):
+        for _ in range(3):
+            cells = cells.withColumn("last", F.col("weight"))
+            for name in DIMENSIONS:
+                summed = F.sum("weight").over(Window.partitionBy(name))
+                cells = cells.withColumn("reached", summed).withColumn(
+                    "weight", F.when(F.col("reached") > 0, F.col("weight") * F.col(f"to_{name}") * wanted / F.col("reached")).otherwise(0.0))
+            cells = cells.withColumn("weight", F.least("weight", F.col("tokens").cast("double")))
+        cells = cells.checkpoint()
+        if cells.agg(F.sum(F.abs(F.col("weight") - F.col("last")))).first()[0] <= tolerance * wanted:
+            break
+    for name in DIMENSIONS:
+        cells = cells.withColumn(f"gap_{name}", F.sum("weight").over(Window.partitionBy(name)) / wanted - F.col(f"to_{name}"))
+    cells = cells.checkpoint()
+    for name in DIMENSIONS:
+        missed = cells.filter(F.abs(f"gap_{name}") > 10 * tolerance).select(name, f"gap_{name}").distinct()
+        for value, gap in missed.orderBy(F.desc(F.abs(f"gap_{name}"))).limit(20).collect():
+            log.warning("share of %s %s is off its target by %+.4f", name, value, gap)
+    return cells.select(*DIMENSIONS, "tokens", (F.col("weight") / F.col("tokens")).alias("probability"), *[f"gap_{name}" for name in DIMENSIONS])
 
 
 def mix(docs: DataFrame, keep: float = 0.5, targets: dict[str, dict[str, float]] | None = None,

@@ -220,3 +220,17 @@ def test_mixing_meets_the_marginals(spark, odd_docs, no_docs):
     assert {r.source: round(r.p / 1200, 2) for r in share} == {"big": 0.8, "small": 0.2}
     assert abs(mixed.filter("kept").count() - 1200) < 120
     assert mixing.mix(odd_docs).count() == odd_docs.count() and mixing.mix(no_docs).count() == 0
+
+
+def test_raking_goes_on_until_marginals_are_met(spark, caplog):
+    schema = "source string, lang string, topic string, tokens long"
+    # Nearly monolingual sources need many rounds.
+    cells = spark.createDataFrame([("a", "en", "t", 100_000), ("a", "fr", "t", 1000), ("b", "en", "t", 1000), ("b", "fr", "t", 100_000)], schema)
+    rows = mixing.rake(cells, 0.01, {"source": {"a": 0.6, "b": 0.4}, "lang": {"en": 0.4, "fr": 0.6}, "topic": {"t": 1.0}}).collect()
+    assert abs(sum(r.tokens * r.probability for r in rows if r.source == "a") / 2020 - 0.6) < 0.002
+    assert not caplog.records
+    # Targets that contradict each other: each source has one language.
+    apart = cells.filter("tokens > 1000")
+    rows = mixing.rake(apart, 0.01, {"source": {"a": 0.6, "b": 0.4}, "lang": {"en": 0.4, "fr": 0.6}, "topic": {"t": 1.0}}).collect()
+    assert {r.source: round(r.gap_source, 3) for r in rows} == {"a": -0.2, "b": 0.2}
+    assert any("source a" in r.getMessage() for r in caplog.records)
