@@ -8,11 +8,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.alignment import alignment_report, load_tokenizers
+from strata.llm.byte_pairs import decode_bytes, encode_bytes, load_ranks
 from strata.llm.language_id import fit_languages, predict_languages
 from strata.llm.mixing import mix
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.ngram_filter import score_texts
 from strata.llm.pieces import encode_pieces, load_pieces
+from strata.llm.pivot_clusters import cluster_vectors
 from strata.llm.quality_rules import quality_report
 from strata.llm.token_files import read_token_digests, write_token_files
 from strata.llm.toxic_spans import fit_toxic_spans, tag_toxic_spans
@@ -91,3 +94,22 @@ def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all embeddings, by label and a cosine of 0.98 or more."""
     return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+    """Groups and links between the tokens that two tokenizers make of each document."""
+    pair = load_tokenizers(byte_level or tokenizer_file("byte_bpe_50k.json"), pieces or tokenizer_file("piece_bpe_32k.model"))
+    return alignment_report(read(spark, data_dir, "documents"), pair)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 16 centroids to every embedding, after three rounds in whole numbers."""
+    return cluster_vectors(read(spark, data_dir, "embeddings"))
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Digests of all documents' byte-level token ids, and of the bytes decoded from them."""
+    vocabulary = load_ranks(ranks or tokenizer_file("byte_bpe_50k.tiktoken"))
+    return decode_bytes(encode_bytes(read(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
