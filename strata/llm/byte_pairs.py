@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 
 from strata.llm.words import runs, text_buffer
 
-# Bytes of words and ids that a worker remembers, besides about 150 bytes an entry.
-REMEMBERED_BYTES = 250_000_000
+# Memory for the words that a worker remembers; each takes some 200 bytes besides its own and its ids'.
+REMEMBERED_BYTES = 100_000_000
 # Longer words are merged one by one, with a heap.
 _SHORT = 48
 _NONE = np.int32(2**31 - 1)
@@ -226,7 +226,7 @@ class ByteEncoder:
             coded += self._merge_short(short[at : at + (1 << 14)])
         coded += map(self._merge_long, rest[len(short) :])
         known.update(zip(rest, coded))
-        self.held += sum(map(len, words)) + sum(map(len, coded)) + 150 * len(words)
+        self.held += sum(map(len, words)) + sum(map(len, coded)) + 200 * len(words)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids of all texts, byte offset in its text where each ends, ids before each text and in all)."""
@@ -308,11 +308,12 @@ def encode_bytes(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: ByteVocabulary) -> Iterator[pa.RecordBatch]:
     encoder = byte_encoder(vocabulary)
     for batch in batches:
-        texts = []
-        for ids, ends in zip(batch.column(1), batch.column(2)):
-            own, to = np.frombuffer(ids.as_buffer(), "<u4"), np.frombuffer(ends.as_buffer(), "<u4")
-            texts.append(encoder.decode(own, to.astype(np.int64)).tobytes())
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "ends", "decoded"])
+        for at in range(0, len(batch), 256):
+            part, texts = batch.slice(at, 256), []
+            for ids, ends in zip(part.column(1), part.column(2)):
+                own, to = np.frombuffer(ids.as_buffer(), "<u4"), np.frombuffer(ends.as_buffer(), "<u4")
+                texts.append(encoder.decode(own, to.astype(np.int64)).tobytes())
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "ends", "decoded"])
 
 
 def decode_bytes(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
