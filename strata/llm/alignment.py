@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,11 +26,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.token_files import WordEncoder
+from strata.llm.byte_pairs import CodePointClasses, code_point_classes
+from strata.llm.token_files import LibraryEncoder
 from strata.llm.words import runs, text_buffer
 from strata.session import new_workspace
 
 SPACE = "▁"
+# Memory for the words that a worker remembers, for each tokenizer.
+REMEMBERED_BYTES = 120_000_000
 # Links that a worker holds before it counts their pairs.
 HELD_LINKS = 1 << 22
 # Linked id pairs whose counts are sent to every worker, 17 bytes each; more are joined.
@@ -45,6 +49,7 @@ class TokenizerPair:
     model: bytes
     bytes_a: tuple[bytes, ...]
     bytes_b: tuple[bytes, ...]
+    classes: CodePointClasses
 
 
 def _visible_bytes() -> dict[str, int]:
@@ -66,7 +71,7 @@ def load_tokenizers(byte_level_file: str, piece_file: str) -> TokenizerPair:
     pieces = SentencePieceProcessor(model_proto=model)
     bytes_b = [bytes([int(pieces.id_to_piece(i)[1:-1], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace(SPACE, " ").encode()
                for i in range(pieces.get_piece_size())]
-    return TokenizerPair(definition, model, tuple(bytes_a.get(i, b"") for i in range(max(bytes_a) + 1)), tuple(bytes_b))
+    return TokenizerPair(definition, model, tuple(bytes_a.get(i, b"") for i in range(max(bytes_a) + 1)), tuple(bytes_b), code_point_classes())
 
 
 class PairEncoder:
@@ -76,19 +81,33 @@ class PairEncoder:
         from sentencepiece import SentencePieceProcessor
 
         self.pair = pair
-        self.a = WordEncoder(pair.definition)
-        self.a.model.encode_special_tokens = True
+        self.a = LibraryEncoder(pair.definition, pair.classes, special=False, memory=REMEMBERED_BYTES)
         self.b = SentencePieceProcessor(model_proto=pair.model)
+        self.words: dict[str, bytes] = {}
+        self.held = 0
+
+    def _pieces(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of SentencePiece, whose pieces never run from a word into the next space; each distinct word once while it is remembered."""
+        split = [t.split(" ") for t in texts]
+        if self.held > REMEMBERED_BYTES:
+            self.words.clear()
+            self.held = 0
+        new = list(set().union(*split).difference(self.words, [""]))
+        coded = [array("I", ids).tobytes() for ids in self.b.encode(new, num_threads=1)]
+        self.words.update(zip(new, coded))
+        self.held += sum(map(len, new)) + sum(map(len, coded)) + 200 * len(new)
+        # Where spaces touch, they belong together.
+        return [np.array(self.b.encode(t), np.uint32) if "" in words else np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32)
+                for t, words in zip(texts, split)]
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both for a space and each text; none where they don't spell exactly that."""
         out, none = [], np.zeros(0, np.uint32)
-        # The full stop keeps the space from opening the text, and is a word of its own.
-        for text, a, b in zip(texts, self.a.encode([". " + t for t in texts]), self.b.encode(texts, num_threads=1)):
-            own, other, raw = np.frombuffer(a, np.uint32)[1:], np.array(b, np.uint32), (" " + text).encode()
-            same = text and (b"".join(map(self.pair.bytes_a.__getitem__, own.tolist())) == raw
-                             == b"".join(map(self.pair.bytes_b.__getitem__, b)))
-            out.append((own, other) if same else (none, none))
+        for text, a, b in zip(texts, self.a.encode([" " + t for t in texts]), self._pieces(texts)):
+            raw = (" " + text).encode()
+            same = text and (b"".join(map(self.pair.bytes_a.__getitem__, a.tolist())) == raw
+                             == b"".join(map(self.pair.bytes_b.__getitem__, b.tolist())))
+            out.append((a, b) if same else (none, none))
         return out
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -92,28 +92,20 @@ def scan(kinds: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class ByteVocabulary:
-    """Tokens by rank, and the runs of code points that share a class."""
-
-    tokens: tuple[bytes, ...]
-    run_starts: tuple[int, ...]
-    run_classes: bytes
+class CodePointClasses:
+    """Runs of code points that share a class: where each starts, and its class."""
 
-    @property
-    def digest(self) -> str:
-        return hashlib.sha256(repr((self.tokens, self.run_starts, self.run_classes)).encode()).hexdigest()
+    starts: tuple[int, ...]
+    kinds: bytes
 
+    def table(self) -> np.ndarray:
+        return np.repeat(np.frombuffer(self.kinds, np.uint8), np.diff(np.append(self.starts, 0x110000)))
 
-def load_ranks(ranks_file: str) -> ByteVocabulary:
-    """Read a file of ``base64(token) rank`` lines, ranks from 0 without gaps.
 
-    Which code points are letters, digits or white space depends on the version
-    of Unicode, so it is asked of the installed tokenizer library.
-    """
+def code_point_classes() -> CodePointClasses:
+    """Letters, digits and white space as the installed tokenizer library knows them, whose version of Unicode counts."""
     import tiktoken
 
-    lines = [line.split() for line in Path(ranks_file).read_bytes().splitlines() if line]
-    ranks = {int(rank): base64.b64decode(token) for token, rank in lines}
     every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
     kinds = np.full(0x110000, OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}"), (DIGIT, r"\p{N}"), (WHITE, r"\s")):
@@ -122,7 +114,81 @@ def load_ranks(ranks_file: str) -> ByteVocabulary:
         kinds[np.frombuffer(members, np.uint32)] = kind
     kinds[ord(_END)] = END
     starts = np.append(0, np.flatnonzero(np.diff(kinds)) + 1)
-    return ByteVocabulary(tuple(ranks[i] for i in range(len(ranks))), tuple(starts.tolist()), kinds[starts].tobytes())
+    return CodePointClasses(tuple(starts.tolist()), kinds[starts].tobytes())
+
+
+class WordCoder:
+    """Encodes texts word by word; ``learn`` gives the ids of new words, as 32-bit integers.
+
+    Words are remembered until they fill ``memory`` bytes.
+    """
+
+    def __init__(self, classes: CodePointClasses, learn: Callable[[list[bytes]], list[bytes]], memory: int | None = None):
+        self.memory = REMEMBERED_BYTES if memory is None else memory
+        self.kinds = classes.table()
+        self.learn = learn
+        self.words: dict[bytes, bytes] = {}
+        self.held = 0
+
+    def _split(self, texts: list[str]) -> tuple[list[bytes], np.ndarray]:
+        """All words, each text's followed by an end mark, and where the marks stand."""
+        joined = _END.join([*texts, ""])
+        points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+        raw = joined.encode("utf-8", "surrogatepass")
+        kinds = self.kinds[points]
+        white = kinds == WHITE
+        last = np.flatnonzero(white[:-1] & ~white[1:] & (kinds[1:] != END))
+        kinds[last] = np.where(points[last] == 32, SPACE_BEFORE_WORD, WHITE_BEFORE_WORD)
+        quotes = np.flatnonzero(points == 39)
+        tails = [joined[q + 1 : q + 3] for q in quotes.tolist()]
+        kinds[quotes] = [SHORT_TAIL if t[:1] in ("s", "t", "m", "d") else LONG_TAIL if t in ("re", "ve", "ll") else OTHER for t in tails]
+        first = np.flatnonzero(_BEGINS[scan(kinds), kinds])
+        widths = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
+        begin = (np.cumsum(widths) - widths)[first[1:]]
+        # No text holds the byte 255, so it can part the words.
+        parted = np.full(len(raw) + len(begin), 255, np.uint8)
+        inside = np.ones(len(parted), bool)
+        inside[begin + np.arange(len(begin))] = False
+        parted[inside] = np.frombuffer(raw, np.uint8)
+        return parted.tobytes().split(b"\xff"), np.flatnonzero(kinds[first] == END)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts, ids before each text and in all)."""
+        words, marks = self._split(texts)
+        if self.held > self.memory:
+            self.words.clear()
+            self.held = 0
+        self.words[_END.encode("utf-8", "surrogatepass")] = b""
+        coded = list(map(self.words.get, words))
+        missing = [i for i, ids in enumerate(coded) if ids is None]
+        if missing:
+            new = list({words[i] for i in missing})
+            learned = self.learn(new)
+            self.words.update(zip(new, learned))
+            self.held += sum(map(len, new)) + sum(map(len, learned)) + 200 * len(new)
+            for i in missing:
+                coded[i] = self.words[words[i]]
+        before = np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded))) // 4
+        return np.frombuffer(b"".join(coded), "<u4"), np.append(0, before[marks])
+
+
+@dataclass(frozen=True)
+class ByteVocabulary:
+    """Tokens by rank, and the classes of code points."""
+
+    tokens: tuple[bytes, ...]
+    classes: CodePointClasses
+
+    @property
+    def digest(self) -> str:
+        return hashlib.sha256(repr((self.tokens, self.classes)).encode()).hexdigest()
+
+
+def load_ranks(ranks_file: str) -> ByteVocabulary:
+    """Read a file of ``base64(token) rank`` lines, ranks from 0 without gaps."""
+    lines = [line.split() for line in Path(ranks_file).read_bytes().splitlines() if line]
+    ranks = {int(rank): base64.b64decode(token) for token, rank in lines}
+    return ByteVocabulary(tuple(ranks[i] for i in range(len(ranks))), code_point_classes())
 
 
 class ByteEncoder:
@@ -131,8 +197,6 @@ class ByteEncoder:
     def __init__(self, vocabulary: ByteVocabulary):
         tokens = vocabulary.tokens
         self.rank = {t: i for i, t in enumerate(tokens)}
-        runs_end = np.append(vocabulary.run_starts[1:], 0x110000)
-        self.kinds = np.repeat(np.frombuffer(vocabulary.run_classes, np.uint8), runs_end - np.array(vocabulary.run_starts))
         self.sizes = np.array([len(t) for t in tokens], np.int64)
         self.body = np.frombuffer(b"".join(tokens), np.uint8)
         self.at = np.cumsum(self.sizes) - self.sizes
@@ -145,8 +209,7 @@ class ByteEncoder:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int32)
         self.byte_ids = np.array([self.rank[bytes([b])] for b in range(256)], np.int32)
-        self.words: dict[bytes, bytes] = {}
-        self.held = 0
+        self.coder = WordCoder(vocabulary.classes, self._merge)
 
     def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ids of the tokens that pairs of tokens make together, or ``_NONE``."""
@@ -215,46 +278,19 @@ class ByteEncoder:
             i = after[i]
         return np.array(out, "<u4").tobytes()
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words."""
-        known, coded = self.words, []
-        whole = [w for w in words if w in self.rank]
-        known.update((w, self.rank[w].to_bytes(4, "little")) for w in whole)
-        rest = sorted((w for w in words if w not in self.rank), key=len)
+    def _merge(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words; a word that is a token is not merged."""
+        known = {w: self.rank[w].to_bytes(4, "little") for w in words if w in self.rank}
+        rest = sorted((w for w in words if w not in known), key=len)
         short = [w for w in rest if len(w) <= _SHORT]
         for at in range(0, len(short), 1 << 14):
-            coded += self._merge_short(short[at : at + (1 << 14)])
-        coded += map(self._merge_long, rest[len(short) :])
-        known.update(zip(rest, coded))
-        self.held += sum(map(len, words)) + sum(map(len, coded)) + 200 * len(words)
+            known.update(zip(short[at : at + (1 << 14)], self._merge_short(short[at : at + (1 << 14)])))
+        known.update((w, self._merge_long(w)) for w in rest[len(short) :])
+        return [known[w] for w in words]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids of all texts, byte offset in its text where each ends, ids before each text and in all)."""
-        joined = _END.join([*texts, ""])
-        points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-        raw = joined.encode("utf-8", "surrogatepass")
-        kinds = self.kinds[points]
-        white = kinds == WHITE
-        last = np.flatnonzero(white[:-1] & ~white[1:] & (kinds[1:] != END))
-        kinds[last] = np.where(points[last] == 32, SPACE_BEFORE_WORD, WHITE_BEFORE_WORD)
-        quotes = np.flatnonzero(points == 39)
-        tails = [joined[q + 1 : q + 3] for q in quotes.tolist()]
-        kinds[quotes] = [SHORT_TAIL if t[:1] in ("s", "t", "m", "d") else LONG_TAIL if t in ("re", "ve", "ll") else OTHER for t in tails]
-        first = np.flatnonzero(_BEGINS[scan(kinds), kinds])
-        widths = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
-        begin = (np.cumsum(widths) - widths)[first].tolist()
-        words = [raw[a:b] for a, b in zip(begin, [*begin[1:], len(raw)])]
-        if self.held > REMEMBERED_BYTES:
-            self.words.clear()
-            self.held = 0
-        self.words[_END.encode("utf-8", "surrogatepass")] = b""
-        new = set(words).difference(self.words)
-        if new:
-            self._learn(list(new))
-        coded = list(map(self.words.__getitem__, words))
-        ids = np.frombuffer(b"".join(coded), "<u4")
-        before = np.append(0, np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded))) // 4)
-        starts = np.append(0, before[np.flatnonzero(points[first] == ord(_END))])
+        ids, starts = self.coder.encode(texts)
         ends = np.cumsum(self.sizes[ids])
         return ids, ends - np.repeat(np.append(0, ends)[starts[:-1]], np.diff(starts)), starts
 

@@ -10,7 +10,6 @@ order; Spark's writer commits them, so a lost executor leaves no half file.
 from __future__ import annotations
 
 import hashlib
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -22,8 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.byte_pairs import CodePointClasses, WordCoder, code_point_classes
+
 SHARD_TOKENS = 1 << 20
-REMEMBERED = 700_000
 END_ID = 0
 _HEAD = struct.Struct("<4sIQ")
 _BLOCK = 512
@@ -120,80 +120,51 @@ class WaveletMatrix:
         return ids
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct word once.
+class LibraryEncoder:
+    """Encodes texts with a byte-level tokenizer, each distinct word once while it is remembered.
 
-    Such a tokenizer never joins bytes across the place before a single space
-    that has other characters on both sides, so texts are cut there.
+    ``special``: whether strings of special tokens inside texts become these
+    tokens, as is the library's default; such texts are encoded whole.
     """
 
-    _CUT = re.compile(r"(?<=\S) (?=\S)")
-
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, classes: CodePointClasses, special: bool = True, memory: int = 220_000_000):
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_str(definition)
-        size = self.model.get_vocab_size()
-        self.opens = np.array([(self.model.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.words: dict[str, bytes | None] = {}
-        self.others: dict[str, bytes] = {}
-
-    def _each(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Ids of words that follow a space; None where white space touches the space."""
-        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(words))
-        if not plain:
-            return
-        ids = np.array(self.model.encode(" " + " ".join(plain), add_special_tokens=False).ids, np.uint32)
-        first = np.flatnonzero(self.opens[ids])
-        if len(first) == len(plain):
-            raw, ends = ids.tobytes(), np.append(first[1:], len(ids)).tolist()
-            self.words.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(plain, first.tolist(), ends))
-        else:
-            self.words.update(zip(plain, self._each([" " + w for w in plain])))
-
-    def _other(self, pieces: list[str]) -> list[bytes]:
-        new = list(set(pieces).difference(self.others))
-        if len(self.others) + len(new) > REMEMBERED // 8:
-            self.others.clear()
-            new = list(set(pieces))
-        self.others.update(zip(new, self._each(new)))
-        return [self.others[p] for p in pieces]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as 32-bit integers."""
-        split = [t.split(" ") for t in texts]
-        new = set().union(*(s[1:] for s in split)).difference(self.words)
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
-            new = set().union(*(s[1:] for s in split))
-        if new:
-            self._learn(list(new))
-        out, ids = [], self.words.__getitem__
-        firsts = self._other(["" if s[0][-1:].isspace() else s[0] for s in split])
-        for text, words, first in zip(texts, split, firsts):
-            try:
-                if words[0][-1:].isspace() or (len(words) > 1 and not words[0]):
-                    raise TypeError
-                out.append(first + b"".join(map(ids, words[1:])))
-            except TypeError:  # white space touches a space, so the text is cut elsewhere
-                pieces = self._CUT.split(text)
-                out.append(b"".join(self._other([pieces[0], *(" " + p for p in pieces[1:])])))
-        return out
-
-
-_MADE: dict[str, WordEncoder] = {}
-
-
-def word_encoder(definition: str) -> WordEncoder:
+        self.model.encode_special_tokens = not special
+        self.special = [t.content for t in self.model.get_added_tokens_decoder().values()] if special else []
+        self.new_line = self._ids("\n")[0]
+        self.words = WordCoder(classes, self._learn, memory)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words, which are encoded as the lines of one text; white space by itself."""
+        texts = [w.decode() for w in words]
+        known = {t: self._ids(t).tobytes() for t in texts if t.isspace()}
+        lines = [t for t in texts if t not in known]
+        ids = self._ids("\n".join([*lines, ""]))
+        raw, ends = ids.tobytes(), np.flatnonzero(ids == self.new_line).tolist()
+        known.update((t, raw[4 * a : 4 * b]) for t, a, b in zip(lines, [0, *(e + 1 for e in ends)], ends))
+        return [known[t] for t in texts]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        whole = {i for i, t in enumerate(texts) if any(s in t for s in self.special)}
+        ids, starts = self.words.encode(["" if i in whole else t for i, t in enumerate(texts)])
+        return [self._ids(t) if i in whole else ids[a:b] for i, (t, a, b) in enumerate(zip(texts, starts.tolist(), starts[1:].tolist()))]
+
+
+_MADE: dict[str, LibraryEncoder] = {}
+
+
+def library_encoder(definition: str, classes: CodePointClasses) -> LibraryEncoder:
     """This process's encoder for a tokenizer definition."""
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _MADE:
         _MADE.clear()
-        _MADE[key] = WordEncoder(definition)
+        _MADE[key] = LibraryEncoder(definition, classes)
     return _MADE[key]
 
 
@@ -205,8 +176,8 @@ def _shard(part: int, number: int, docs: list[int | None], coded: list[bytes]) -
         names=["part", "shard", "n_tokens", "doc_ids", "sizes", "matrix"])
 
 
-def _encode(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    encoder, part, number = word_encoder(definition), TaskContext.get().partitionId(), 0
+def _encode(batches: Iterator[pa.RecordBatch], definition: str, classes: CodePointClasses) -> Iterator[pa.RecordBatch]:
+    encoder, part, number = library_encoder(definition, classes), TaskContext.get().partitionId(), 0
     docs: list[int | None] = []
     coded: list[bytes] = []
     held, end = 0, np.array([END_ID], np.uint32).tobytes()
@@ -215,8 +186,8 @@ def _encode(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.R
             ids, texts = batch.column(0).slice(at, 256).to_pylist(), batch.column(1).slice(at, 256).to_pylist()
             for doc, own in zip(ids, encoder.encode([t or "" for t in texts])):
                 docs.append(doc)
-                coded.append(own + end)
-                held += len(own) // 4 + 1
+                coded.append(own.tobytes() + end)
+                held += len(own) + 1
                 if held >= SHARD_TOKENS:
                     yield _shard(part, number, docs, coded)
                     docs, coded, held, number = [], [], 0, number + 1
@@ -233,7 +204,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str) -> None:
     """
     order = [F.col("doc_id"), F.xxhash64("text")]
     (docs.selectExpr("cast(doc_id as long) doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-     .mapInArrow(partial(_encode, definition=definition),
+     .mapInArrow(partial(_encode, definition=definition, classes=code_point_classes()),
                  "part long, shard long, n_tokens long, doc_ids array<long>, sizes array<long>, matrix binary")
      .write.parquet(folder))
 
