@@ -33,7 +33,7 @@ from strata.session import new_workspace
 
 SPACE = "▁"
 # Memory for the words that a worker remembers, for each tokenizer.
-REMEMBERED_BYTES = 120_000_000
+REMEMBERED_BYTES = 60_000_000
 # Links that a worker holds before it counts their pairs.
 HELD_LINKS = 1 << 22
 # Linked id pairs whose counts are sent to every worker, 17 bytes each; more are joined.
@@ -224,6 +224,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count(batches: Iterator[pa.RecordBatch], size_a: np.ndarray, size_b: np.ndarray) -> Iterator[pa.RecordBatch]:
+    _MADE.clear()  # this process may have encoded before, and needs that memory no more
     held: list[np.ndarray] = []
 
     def counted() -> pa.RecordBatch:
