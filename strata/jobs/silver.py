@@ -97,19 +97,27 @@ def silver_agent_history(spark: SparkSession, data_dir: str, default_email: str
     return table.read()
 
 
-def daily_medallion_run(spark: SparkSession, data_dir: str, days_per_range: int = 4000) -> DataFrame:
-    """Run bronze, silver and gold over every drop day of the feeds, in order,
-    and return the final silver claim table.
-
-    A backfill of years of drops runs as few large day ranges (each range is
-    one pass with day-by-day semantics); daily operation passes the new day.
-    """
+def _run_all_days(spark: SparkSession, data_dir: str, days_per_range: int) -> MedallionTables:
     f = feeds(spark, data_dir)
-    ws = Workspace(spark, "daily-run")
-    tables = MedallionTables(spark, ws.root)
+    tables = MedallionTables(spark, Workspace(spark, "daily-run").root)
     days = f.claim.select("load_date")
     for e in ("branch", "agent", "customer", "policy"):
         days = days.unionByName(getattr(f, e).select("load_date"))
     all_days = [r[0] for r in days.distinct().filter(F.col("load_date").isNotNull()).orderBy("load_date").collect()]
     run_days(tables, f, all_days, days_per_range)
-    return tables.silver["claim"].read().select(*SILVER_OUTPUT_COLUMNS["claim"])
+    return tables
+
+
+def daily_medallion_run(spark: SparkSession, data_dir: str, days_per_range: int = 4000) -> DataFrame:
+    """Run bronze, silver and gold over every drop day of the feeds, in order,
+    and return the final silver claim table.
+
+    A backfill of years of drops runs as few large day ranges (each range is
+    one pass with day-by-day results); daily operation passes the new day.
+    """
+    return _run_all_days(spark, data_dir, days_per_range).silver["claim"].read().select(*SILVER_OUTPUT_COLUMNS["claim"])
+
+
+def daily_agent_report_run(spark: SparkSession, data_dir: str, days_per_range: int = 4000) -> DataFrame:
+    """Premium and policies sold per branch and agent, as refreshing them on every day of the daily run leaves them."""
+    return _run_all_days(spark, data_dir, days_per_range).gold["sales_by_agent"].read()

@@ -192,9 +192,10 @@ def merge_aggregate(target: DataFrame, report: DataFrame, keys: Sequence[str], n
     """Upsert a recomputed aggregate: measures are replaced, vanished groups keep their row.
 
     Group keys may be NULL (a NULL group is a group of its own in a report),
-    so they are matched NULL-safely; the report holds one row per group.
+    so they are matched NULL-safely; the report holds one row per group. With
+    ``now`` None, rows keep the stamp that the report gives them.
     """
-    now_col = F.lit(now).cast(T.TimestampType())
+    now_col = F.col(stamp) if now is None else F.lit(now).cast(T.TimestampType())
     measures = [c for c in target.columns if c not in keys and c != stamp]
     t = target.alias("t")
     r = report.alias("r")
@@ -203,7 +204,7 @@ def merge_aggregate(target: DataFrame, report: DataFrame, keys: Sequence[str], n
         term = F.col(f"t.{k}").eqNullSafe(F.col(f"r.{k}"))
         cond = term if cond is None else cond & term
     kept = t.join(r, cond, "left_anti")
-    fresh = report.select(*keys, *measures).withColumn(stamp, now_col)
+    fresh = report.select(*keys, *measures, now_col.alias(stamp))
     return kept.unionByName(fresh.select(*target.columns))
 
 

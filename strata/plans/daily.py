@@ -14,7 +14,8 @@ a contiguous range of days in one pass with the same result:
 * the row a day-by-day run would leave per key is the latest row by the
   entity's ordering, stamped with the day it arrived (policies keep the day
   of their first accepted row);
-* agent history replays every snapshot of the range in one window pass.
+* agent history replays every snapshot of the range in one window pass;
+* gold reports are those of each group's last day, see ``timeline``.
 
 Each range ends with a commit record of its last day; a stopped run resumes
 at the first day after the last committed range. Bronze tables are
@@ -37,6 +38,7 @@ from strata.operators.merge import merge_upsert
 from strata.plans import bronze as B
 from strata.plans import gold as G
 from strata.plans import silver as S
+from strata.plans import timeline as T_
 from strata.sinks.tables import LayerTable
 from strata.sources.feeds import Feeds
 
@@ -75,9 +77,17 @@ class MedallionTables:
         return row[0]
 
     def mark_done(self, day: dt.date) -> None:
-        marker = self.spark.createDataFrame([(day,)], "through date")
+        paths = {e: t.current_path() for e, t in self.silver.items()}
+        marker = self.spark.createDataFrame([(day, paths)], "through date, silver map<string,string>")
         self.progress.overwrite(marker, f"through:{day.isoformat()}")
 
+    def silver_when_done(self, entity: str) -> DataFrame:
+        """A silver table as the last finished range left it, whatever a stopped one has written since."""
+        if not self.progress.exists():
+            return self.spark.createDataFrame([], schemas.SILVER[entity])
+        path = self.progress.read().first()["silver"][entity]
+        return self.spark.read.schema(schemas.SILVER[entity]).parquet(path)
+
 
 def _day_stamp(col: str = "load_date"):
     return F.col(col).cast("timestamp")
@@ -105,20 +115,22 @@ def _in_range(df: DataFrame, first, last) -> DataFrame:
     return df.filter((F.col("load_date") >= F.lit(first)) & (F.col("load_date") <= F.lit(last)))
 
 
-def _acknowledge_days(t: MedallionTables, feeds: Feeds, entity: str, first, last) -> None:
-    """Mark the range's bronze rows as merged.
+def _acknowledge_days(t: MedallionTables, entity: str, first, last) -> None:
+    """Mark the range's bronze rows as merged, the very rows that were read.
 
-    The range's partitions hold exactly the range's drops, so they are
-    rewritten from the drops with the flag set, instead of reading and
-    overwriting the same files in one step.
+    Dynamic partition overwrite writes all rows aside before it replaces the
+    range's partitions, so these may be read and replaced in one step.
     """
     flag = schemas.PENDING_FLAG[entity]
-    rows = _in_range(getattr(feeds, entity), first, last)
-    t.bronze[entity].replace_partitions(B.tag_pending(rows, flag).withColumn(flag, flip_flag(flag)))
+    rows = _in_range(t.bronze[entity].read(), first, last)
+    t.bronze[entity].replace_partitions(rows.withColumn(flag, flip_flag(flag)))
 
 
-def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, default_email: str = S.DEFAULT_AGENT_EMAIL) -> None:
-    """Apply every drop day in ``[first, last]`` to bronze, silver and gold."""
+def run_range(t: MedallionTables, feeds: Feeds, days: list[dt.date], default_email: str = S.DEFAULT_AGENT_EMAIL) -> None:
+    """Apply consecutive drop days, ascending, to bronze, silver and gold."""
+    first, last = days[0], days[-1]
+    before = first - dt.timedelta(1)
+    old = {e: t.silver_when_done(e) for e in ("agent", "policy", "claim")}
     # ---- bronze: the range's drops, tagged pending
     for e in ENTITIES:
         rows = _in_range(getattr(feeds, e), first, last)
@@ -161,6 +173,7 @@ def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, d
     )
     po = pending["policy"].filter(S.passes_all(S.policy_row_rules()))
     po = _as_of(po, cust_ok, "customer_id", "_cust_first").select(*S.POLICY_COLUMNS, "load_date")
+    policies = T_.policy_days(old["policy"], po, before)
     first_ok = po.groupBy("policy_id").agg(F.min("load_date").alias("_first_ok"))
     po = S.latest_policy(po).join(first_ok, "policy_id")
     po = S.stamp_and_day(po, None).withColumn("merge_timestamp", F.col("_first_ok").cast("timestamp")).drop("_first_ok")
@@ -181,20 +194,15 @@ def run_range(t: MedallionTables, feeds: Feeds, first: dt.date, last: dt.date, d
         "merge",
     )
 
-    # ---- gold refresh
-    now = dt.datetime(last.year, last.month, last.day)
-    claims, policies = t.silver["claim"].read(), t.silver["policy"].read()
-    reports = {
-        "claim_analysis": (G.claim_analysis(claims, policies, now), ["policy_type"]),
-        "claims_by_type_status": (G.claims_by_type_status(claims, policies, now), ["policy_type", "claim_status"]),
-        "premium_by_type_month": (G.premium_by_type_month(policies, now), ["policy_type", "sale_month"]),
-    }
+    # ---- gold, as a refresh on each day leaves it
+    reports = T_.daily_reports(
+        policies, T_.claim_days(old["claim"], cl, before), T_.credit_days(t.links.read(), before), T_.branch_days(old["agent"], snaps, before), days)
     for name, (report, keys) in reports.items():
-        t.gold[name].overwrite(G.store(t.gold[name].read(), report, keys, now), "merge")
+        t.gold[name].overwrite(G.store(t.gold[name].read(), report, keys, None), "merge")
 
     # ---- acknowledge bronze, after silver and gold are written
     for e in schemas.PENDING_FLAG:
-        _acknowledge_days(t, feeds, e, first, last)
+        _acknowledge_days(t, e, first, last)
     t.mark_done(last)
 
 
@@ -205,4 +213,4 @@ def run_days(t: MedallionTables, feeds: Feeds, days: list[dt.date], days_per_ran
     todo = sorted(d for d in days if done is None or d > done)
     for i in range(0, len(todo), days_per_range):
         chunk = todo[i:i + days_per_range]
-        run_range(t, feeds, chunk[0], chunk[-1])
+        run_range(t, feeds, chunk)

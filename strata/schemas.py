@@ -202,8 +202,17 @@ GOLD_PREMIUM_BY_TYPE_MONTH = T.StructType([
     T.StructField("updated_timestamp", T.TimestampType()),
 ])
 
+GOLD_SALES_BY_AGENT = T.StructType([
+    T.StructField("branch_id", T.LongType()),
+    T.StructField("agent_id", T.LongType()),
+    T.StructField("total_premium", T.LongType()),
+    T.StructField("total_sales", T.LongType()),
+    T.StructField("updated_timestamp", T.TimestampType()),
+])
+
 GOLD = {
     "claim_analysis": GOLD_CLAIM_ANALYSIS,
     "claims_by_type_status": GOLD_CLAIMS_BY_TYPE_STATUS,
     "premium_by_type_month": GOLD_PREMIUM_BY_TYPE_MONTH,
+    "sales_by_agent": GOLD_SALES_BY_AGENT,
 }
