@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -32,8 +31,8 @@ from strata.llm.words import runs, text_buffer
 from strata.session import new_workspace
 
 SPACE = "▁"
-# Memory for the words that a worker remembers, for each tokenizer.
-REMEMBERED_BYTES = 60_000_000
+# Memory for the words whose byte-level tokens a worker remembers.
+REMEMBERED_BYTES = 130_000_000
 # Links that a worker holds before it counts their pairs.
 HELD_LINKS = 1 << 22
 # Linked id pairs whose counts are sent to every worker, 17 bytes each; more are joined.
@@ -83,31 +82,18 @@ class PairEncoder:
         self.pair = pair
         self.a = LibraryEncoder(pair.definition, pair.classes, special=False, memory=REMEMBERED_BYTES)
         self.b = SentencePieceProcessor(model_proto=pair.model)
-        self.words: dict[str, bytes] = {}
-        self.held = 0
-
-    def _pieces(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of SentencePiece, whose pieces never run from a word into the next space; each distinct word once while it is remembered."""
-        split = [t.split(" ") for t in texts]
-        if self.held > REMEMBERED_BYTES:
-            self.words.clear()
-            self.held = 0
-        new = list(set().union(*split).difference(self.words, [""]))
-        coded = [array("I", ids).tobytes() for ids in self.b.encode(new, num_threads=1)]
-        self.words.update(zip(new, coded))
-        self.held += sum(map(len, new)) + sum(map(len, coded)) + 200 * len(new)
-        # Where spaces touch, they belong together.
-        return [np.array(self.b.encode(t), np.uint32) if "" in words else np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32)
-                for t, words in zip(texts, split)]
+        # Without a normalizer, byte-level tokens always spell their text.
+        self.exact = json.loads(pair.definition).get("normalizer") is None
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both for a space and each text; none where they don't spell exactly that."""
         out, none = [], np.zeros(0, np.uint32)
-        for text, a, b in zip(texts, self.a.encode([" " + t for t in texts]), self._pieces(texts)):
+        for text, a, b in zip(texts, self.a.encode([" " + t for t in texts]), self.b.encode(texts, num_threads=1)):
             raw = (" " + text).encode()
-            same = text and (b"".join(map(self.pair.bytes_a.__getitem__, a.tolist())) == raw
-                             == b"".join(map(self.pair.bytes_b.__getitem__, b.tolist())))
-            out.append((a, b) if same else (none, none))
+            same = text and b"".join(map(self.pair.bytes_b.__getitem__, b)) == raw
+            if same and not self.exact:
+                same = b"".join(map(self.pair.bytes_a.__getitem__, a.tolist())) == raw
+            out.append((a, np.array(b, np.uint32)) if same else (none, none))
         return out
 
 
