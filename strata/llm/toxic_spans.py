@@ -157,8 +157,13 @@ def _token_labels(features: np.ndarray, text_of: np.ndarray, toxic: np.ndarray,
     return marked & (bad == 1), common
 
 
-def train_tagger(texts: pa.Array, toxic: np.ndarray, rounds: int = 60, least_evidence: float = 24.0) -> SpanTagger | None:
-    """Fit the field to labelled texts held in memory; None unless both labels occur."""
+def train_tagger(texts: pa.Array, toxic: np.ndarray, rounds: int = 60, least_evidence: float = 24.0,
+                 clean_per_toxic: int = 1) -> SpanTagger | None:
+    """Fit the field to labelled texts held in memory; None unless both labels occur.
+
+    All texts count as evidence for which words are toxic. The field itself is fitted
+    to the toxic texts and ``clean_per_toxic`` clean ones for each, 20 at least.
+    """
     toxic = np.asarray(toxic, np.float64)
     if len(toxic) == 0 or toxic.min() == toxic.max():
         return None
@@ -170,8 +175,7 @@ def train_tagger(texts: pa.Array, toxic: np.ndarray, rounds: int = 60, least_evi
     text_of = np.repeat(np.arange(len(toxic)), np.diff(before))
     tags, common = _token_labels(features, text_of, toxic, least_evidence)
 
-    # The field itself is fitted to the toxic texts and as many others.
-    clean = np.flatnonzero(toxic == 0)[: max(20, int(toxic.sum()))]
+    clean = np.flatnonzero(toxic == 0)[: max(20, clean_per_toxic * int(toxic.sum()))]
     used = np.zeros(len(toxic), bool)
     used[clean] = used[toxic == 1] = True
     some = used[text_of]
@@ -247,12 +251,14 @@ def _below(batches: Iterator[pa.RecordBatch], tagger: SpanTagger | None, column:
             yield batch.slice(a, len(score)).filter(pa.array(score < most))
 
 
-def fit_toxic_spans(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> SpanTagger | None:
+def fit_toxic_spans(docs: DataFrame, labels: DataFrame, sample: int = 2000, clean_per_toxic: int = 1) -> SpanTagger | None:
     """Fit on at most ``sample`` labelled documents, chosen by a hash of the id.
 
     ``labels`` has (doc_id, toxic); null ids and other labels than 0 and 1 teach
     nothing, and of documents that share an id one text is used. The whole texts
-    of the sample are held on the driver, so ``sample`` bounds its memory.
+    of the sample are held on the driver, so ``sample`` bounds its memory. All of
+    them tell which words are toxic; the tags are then fitted to the toxic texts
+    and ``clean_per_toxic`` clean ones for each, 20 at least.
     """
     chosen = (labels.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
@@ -260,7 +266,7 @@ def fit_toxic_spans(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> S
             .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")).toArrow())
     rows = rows.sort_by("doc_id")
     texts = rows["text"].combine_chunks()
-    return train_tagger(texts, rows["toxic"].to_numpy())
+    return train_tagger(texts, rows["toxic"].to_numpy(), clean_per_toxic=clean_per_toxic)
 
 
 def tag_toxic_spans(docs: DataFrame, tagger: SpanTagger | None) -> DataFrame:
