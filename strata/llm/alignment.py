@@ -32,7 +32,7 @@ from strata.session import new_workspace
 
 SPACE = "▁"
 # Memory for the words whose byte-level tokens a worker remembers.
-REMEMBERED_BYTES = 130_000_000
+REMEMBERED_BYTES = 75_000_000
 # Links that a worker holds before it counts their pairs.
 HELD_LINKS = 1 << 22
 # Linked id pairs whose counts are sent to every worker, 17 bytes each; more are joined.
