@@ -24,8 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-# Distinct words whose segmentation a worker remembers.
-REMEMBERED = 600_000
+# Bytes of words and their pieces that a worker remembers.
+REMEMBERED = 120_000_000
+# Words this long are searched one by one, shorter ones many at a time.
+LONG_WORD = 64
+AT_ONCE = 50_000
 _CHUNK = re.compile(" +[^ ]*")
 _UNKNOWN_PENALTY = 10.0
 
@@ -65,6 +68,13 @@ def load_pieces(model_file: str) -> Pieces:
     return Pieces(texts, tuple(scores), first_byte, first)
 
 
+def split_words(text: str) -> list[str]:
+    """Words with the spaces before them but for one."""
+    if "  " not in text and text[-1:] != " ":
+        return text.split(" ") if text else []
+    return [c[1:] for c in _CHUNK.findall(" " + text)]
+
+
 class Segmenter:
     """Segments words; made once per worker process."""
 
@@ -81,6 +91,16 @@ class Segmenter:
         self.score_of[pieces.first_piece :] = pieces.scores
         self.text_of = [""] * pieces.first_piece + [t.replace(SPACE, " ") for t in pieces.texts]
         self.words: dict[str, bytes] = {}
+        self.held = 0
+        # The same beginnings as numbered states, for searches over many words: (state, next character) -> state.
+        number = {"": 0} | {t: i for i, t in enumerate(self.lattice, 1)}
+        steps = np.array([number[t[:-1]] << 21 | ord(t[-1]) for t in self.lattice], np.int64)
+        self.state_after = np.argsort(steps)
+        self.steps = steps[self.state_after]
+        self.state_after += 1
+        ends = [(-math.inf, 0), *(hit or (-math.inf, 0) for hit in self.lattice.values())]
+        self.state_score = np.array([score for score, _ in ends])
+        self.state_piece = np.array([piece for _, piece in ends], np.uint32)
 
     def _lattice_text(self, word: str) -> str:
         # The mark that stands for a space is itself spelled in bytes where a text holds it.
@@ -135,6 +155,94 @@ class Segmenter:
             j = i
         return np.array(out[::-1], np.uint32).tobytes() + np.float32(gap).tobytes()
 
+    def _lattice_edges(self, codes: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(position, length, state) of every piece found in ``codes``, none running past its word's ``last`` position."""
+        at, state, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), []
+        length = 0
+        while len(at):
+            step = state << 21 | codes[at + length]
+            k = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            hit = self.steps[k] == step
+            at, state, length = at[hit], self.state_after[k[hit]], length + 1
+            whole = self.state_score[state] > -math.inf
+            found.append((at[whole], np.full(int(whole.sum()), length), state[whole]))
+            more = at + length <= last[at]
+            at, state = at[more], state[more]
+        return tuple(np.concatenate(parts) for parts in zip(*found))
+
+    def many_words(self, words: list[str]) -> dict[str, bytes]:
+        """What :meth:`word` gives for each word, by one forward pass over all of them, position by position.
+
+        Words with several spaces, or with characters that take several byte pieces, are left out.
+        """
+        n = len(words)
+        size = np.fromiter(map(len, words), np.int64, n) + 1
+        codes = np.frombuffer((SPACE + SPACE.join(words)).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        end = np.cumsum(size)
+        first, of = end - size, np.repeat(np.arange(n), size)
+        at, length, state = self._lattice_edges(codes, end[of] - 1)
+        unknown = np.ones(len(codes), bool)
+        unknown[at[length == 1]] = False
+        one_byte = np.flatnonzero(unknown & (codes < 128))
+        marks = codes == ord(SPACE)
+        marks[first] = False
+        sound = ~np.logical_or.reduceat(marks | (codes == ord(" ")) | (unknown & (codes >= 128)), first)
+        score = np.append(self.state_score[state], np.full(len(one_byte), self.byte_score))
+        piece = np.append(self.state_piece[state], (codes[one_byte] + self.pieces.first_byte).astype(np.uint32))
+        at, length = np.append(at, one_byte), np.append(length, np.ones(len(one_byte), np.int64))
+
+        # A word of k characters has k + 1 nodes. Edges from one position of a word end at different nodes.
+        place = (at - first[of[at]]).astype(np.int16)
+        order = np.argsort(place, kind="stable")
+        source, score, piece = (at + of[at])[order], score[order], piece[order]
+        target = source + length[order]
+        best, second = np.full((2, len(codes) + n), -math.inf)
+        back = np.zeros(len(best), np.int64)
+        start = first + np.arange(n)
+        best[start] = 0.0
+        cuts = np.searchsorted(place[order], np.arange(int(size.max()) + 1))
+        for a, b in itertools.pairwise(cuts.tolist()):
+            x, y, to = best[source[a:b]] + score[a:b], second[source[a:b]] + score[a:b], target[a:b]
+            old = best[to]
+            better = x > old
+            second[to] = np.where(better, np.maximum(old, y), np.maximum(second[to], x))
+            best[to[better]] = x[better]
+            back[to[better]] = np.flatnonzero(better) + a
+
+        live = np.flatnonzero(sound)
+        node = live + end[live]
+        gaps = (best[node] - second[node]).astype(np.float32).view(np.uint32)
+        owners, values = [live], [gaps]
+        while len(live):
+            edge = back[node]
+            owners.append(live)
+            values.append(piece[edge])
+            node = source[edge]
+            more = node > start[live]
+            live, node = live[more], node[more]
+        # Pieces were met from the end of each word, after its gap: turn them round.
+        owner = np.concatenate(owners[::-1])
+        raw = np.concatenate(values[::-1])[np.argsort(owner, kind="stable")].tobytes()
+        stops = np.cumsum(np.bincount(owner, minlength=n)) * 4
+        return {w: raw[a:b] for w, a, b in zip(words, [0, *stops.tolist()], stops.tolist()) if b > a}
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the segmentation of all these words, forgetting earlier ones where memory is short."""
+        missing = set(words).difference(self.words)
+        if not missing:
+            return
+        size = 200 * len(missing) + 4 * sum(map(len, missing))
+        if self.held + size > REMEMBERED:
+            self.words.clear()
+            self.held, missing = 0, set(words)
+            size = 200 * len(missing) + 4 * sum(map(len, missing))
+        self.held += size
+        short = [w for w in missing if len(w) < LONG_WORD]
+        for a in range(0, len(short), AT_ONCE):
+            self.words.update(self.many_words(short[a : a + AT_ONCE]))
+        for w in missing.difference(self.words):
+            self.words[w] = self.word(w)
+
     def best_of_word(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The n best (score, piece ids), best first, by A* from the end of the word."""
         s = self._lattice_text(word)
@@ -165,16 +273,9 @@ class Segmenter:
         """(piece ids, other segmentations as (score difference, changed words))."""
         if not text:
             return np.zeros(0, np.uint32), []
-        words = text.split(" ") if "  " not in text and text[-1] != " " else [c[1:] for c in _CHUNK.findall(" " + text)]
-        known = self.words
-        missing = set(words).difference(known)
-        if missing:
-            if len(known) + len(missing) > REMEMBERED:
-                known.clear()
-                missing = set(words)
-            for w in missing:
-                known[w] = self.word(w)
-        coded = [known[w] for w in words]
+        words = split_words(text)
+        self.learn(words)
+        coded = [self.words[w] for w in words]
         both = np.frombuffer(b"".join(coded), np.uint32)
         last = np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded))) // 4 - 1
         ids = np.delete(both, last)
@@ -224,7 +325,9 @@ def _encode(batches: Iterator[pa.RecordBatch], pieces: Pieces, n: int) -> Iterat
         for at in range(0, len(batch), 256):
             part = batch.slice(at, 256)
             ids, scores, others, same = [], [], [], []
-            for text in part.column(1).to_pylist():
+            texts = part.column(1).to_pylist()
+            seg.learn(list(set().union(*(split_words(text or "") for text in texts))))
+            for text in texts:
                 own, rest = seg.encode(text or "", n)
                 score = float(seg.score_of[own].sum())
                 ids.append(own)
