@@ -55,6 +55,12 @@ def positive_decimal_text(c: Column | str) -> Column:
     return number & _col(c).rlike(r"^\s*\+?[0.]*[1-9]")
 
 
+def utc_date(c: Column | str) -> Column:
+    """The calendar date of an instant in UTC, whatever the session's time zone."""
+    micros, day = F.unix_micros(_col(c)), F.lit(86_400_000_000)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
+
+
 def date_to_text(c: Column | str, fmt: str = "MM-dd-yyyy") -> Column:
     """Format a date or timestamp as text (``MM-dd-yyyy`` by default)."""
     return F.date_format(_col(c), fmt)

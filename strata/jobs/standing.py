@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.common import feeds
+from strata.jobs.common import NOW, feeds
+from strata.plans.claim_detail import publish_claim_detail
 from strata.plans.standing import ENTITIES, load_batch, standing_tables
 from strata.session import new_workspace
 
@@ -31,3 +32,9 @@ def named_tables_next_load(spark: SparkSession, data_dir: str, cut: dt.date = dt
     if last is not None:
         load_batch(standing_tables(later, database, root), drops, last)
     return spark.table(f"{database}.gold_claims_by_type_status")
+
+
+def claim_detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silver claim with its policy, customer, agent and branch, read by name from a view that stays in the catalog."""
+    name = publish_claim_detail(spark, feeds(spark, data_dir), f"detail_{uuid.uuid4().hex[:12]}", new_workspace(spark, "claim-detail"), NOW)
+    return spark.sql(f"SELECT * FROM {name}")
