@@ -45,17 +45,28 @@ def faults(arguments: object, schema: dict[str, tuple[str, bool]] | None) -> lis
 
 def canonical(value: object) -> str:
     """JSON with sorted keys, no spaces and plain Unicode."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def parsed(text: str | None) -> object:
+    """The value of JSON text, or the text itself where it has none that can be written again.
+
+    That holds for broken JSON, numbers that are not finite, halves of surrogate
+    pairs and nesting beyond what can be parsed.
+    """
+    try:
+        value = json.loads(text or "")
+        canonical(value).encode()
+        return value
+    except (ValueError, RecursionError):
+        return text
 
 
 def _serialise(batches: Iterator[pa.RecordBatch], schemas: Schemas) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         wrong, out = [], []
         for r in batch.select(["call_id", "name", "arguments", "content"]).to_pylist():
-            try:
-                arguments = json.loads(r["arguments"] or "")
-            except ValueError:
-                arguments = r["arguments"]
+            arguments = parsed(r["arguments"])
             wrong.append(faults(arguments, schemas.get(r["name"])))
             out.append(canonical({"arguments": arguments, "id": r["call_id"], "name": r["name"], "result": r["content"]}))
         kept = batch.drop_columns(["arguments", "content"])
@@ -116,7 +127,9 @@ def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
     whose results it uses; ``depth`` is null on a cycle. ``result_turn`` is null
     without a result. Of calls or results that repeat an id in a conversation
     the first counts. Messages with a null conversation, turn or text, and
-    texts that are not such JSON, hold no calls. Other columns are ignored.
+    texts that are not such JSON, hold no calls. Arguments that cannot be read,
+    or hold what JSON cannot express, are kept as text and reported as a fault.
+    Other columns are ignored.
     """
     checkpoint_root(messages.sparkSession)
     sound = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text").dropna()

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
+
 import itertools
 
 import numpy as np
@@ -110,6 +114,17 @@ def test_tool_calls(spark):
     assert link_tool_calls(messages.limit(0), {}).count() == 0
 
 
+def test_arguments_that_json_cannot_hold_are_faults(spark):
+    # Tool arguments made up for this test: half a surrogate pair, deep nesting, numbers that are not finite.
+    odd = ['{"x":"\\ud800"}', "[" * 200_000 + "]" * 200_000, '{"x":NaN}', '{"x":1e999}', "{broken", None, '{"x":"\\ud83d\\ude00"}']
+    rows = [(i, 1, "assistant", json.dumps({"tool_calls": [{"id": "a", "name": "say", "arguments": text}]})) for i, text in enumerate(odd)]
+    found = link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), {"say": {"x": ("string", True)}}).collect()
+    assert {r.conv_id: r.faults for r in found} == {i: ["arguments are not an object"] for i in range(6)} | {6: []}
+    for r in found:
+        kept = json.loads(r.json, parse_constant=pytest.fail)["arguments"]
+        assert kept == ({"x": "\U0001f600"} if r.conv_id == 6 else odd[r.conv_id])
+
+
 def test_chain_depths():
     long = {str(i): {str(i - 1)} if i else set() for i in range(5000)}
     assert chain_depths(long) == {str(i): i for i in range(5000)}

@@ -177,6 +177,15 @@ def test_best_segmentations_equal_enumeration(model):
     assert np.allclose([best, *(best + d for d, _ in others)], whole)
 
 
+def test_many_words_are_searched_like_single_ones(model):
+    seg = pieces.Segmenter(model)
+    words = ["", "market", "end.\nNext", "  spaced", "a\u2581b", "naïve", "\U0001f600\U0001f600", "\ud800", "\t", "x" * 63, "x" * 200, "der", "quiet,"]
+    words += [a + b for a in ("the", "Zu", "é", "1") for b in ("ing", "sammen", "9", "-")]
+    seg.learn(words + words)
+    assert set(seg.words) == set(words)
+    assert all(seg.words[w] == seg.word(w) for w in words)
+
+
 def test_pieces_decode_to_the_text(odd_docs, model):
     rows = pieces.encode_pieces(odd_docs, model).collect()
     assert len(rows) == odd_docs.count() and all(r.decoded for r in rows)
