@@ -67,7 +67,7 @@ def date_to_text(c: Column | str, fmt: str = "MM-dd-yyyy") -> Column:
 
 
 def month_text(c: Column | str) -> Column:
-    """Year and month of a date or timestamp as ``yyyy-MM``."""
+    """Year and month of a date as ``yyyy-MM``; take ``utc_date`` of a timestamp first."""
     return F.date_format(_col(c), "yyyy-MM")
 
 

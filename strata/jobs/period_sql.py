@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what the period, quarantine and erasure jobs return.
+"""DuckDB SQL stating what the jobs over time, the quarantine and the erasure return.
 
 Like ``duckdb_sql``, over the feeds registered as views. The statements go day by
 day, month by month or quarter by quarter where the jobs sum up changes.
@@ -99,3 +99,64 @@ SELECT customer_id, CASE WHEN NOT erased THEN first_name END AS first_name, CASE
        CASE WHEN NOT erased THEN date_of_birth END AS date_of_birth, gender, erased
 FROM marked
 """
+
+CLAIM_PAYOUTS_WITHIN_LIMIT_SQL = f"""
+WITH {SILVER_CTES},
+due AS (
+  SELECT c.claim_id, c.policy_id, c.claim_amount, CAST(trim(p.coverage_amount) AS DECIMAL(38, 9)) AS cover,
+         sum(CAST(c.claim_amount AS DECIMAL(19, 0))) OVER (PARTITION BY c.policy_id ORDER BY c.LastUpdatedTimeStamp, c.claim_id) AS total
+  FROM silver_claim c JOIN silver_policy p ON p.policy_id = c.policy_id
+  WHERE c.claim_status = 'Approved'
+)
+SELECT claim_id, policy_id, claim_amount,
+       CAST(greatest(0, least(claim_amount, cover - (total - claim_amount))) AS DOUBLE) AS paid_amount,
+       CAST(greatest(0, cover - total) AS DOUBLE) AS remaining_limit
+FROM due
+"""
+
+# A period starts where no other policy of the customer reaches, and lasts to the first end that no other policy spans.
+CUSTOMER_COVER_PERIODS_SQL = f"""
+WITH {SILVER_CTES},
+cover AS (SELECT policy_id, customer_id AS c, start_date AT TIME ZONE 'UTC' AS a, end_date AT TIME ZONE 'UTC' AS b FROM silver_policy),
+starts AS (SELECT DISTINCT c, a FROM cover x WHERE NOT EXISTS (SELECT 1 FROM cover y WHERE y.c = x.c AND y.a < x.a AND y.b >= x.a)),
+ends AS (SELECT DISTINCT c, b FROM cover x WHERE NOT EXISTS (SELECT 1 FROM cover y WHERE y.c = x.c AND y.a <= x.b AND y.b > x.b)),
+periods AS (SELECT s.c, s.a, min(e.b) AS b FROM starts s JOIN ends e ON e.c = s.c AND e.b > s.a GROUP BY ALL)
+SELECT p.c AS customer_id, p.a AS covered_from, p.b AS covered_to,
+       (SELECT count(*) FROM cover x WHERE x.c = p.c AND x.a >= p.a AND x.b <= p.b) AS policies,
+       (SELECT min(n.a) FROM periods n WHERE n.c = p.c AND n.a > p.a) AS returned_at
+FROM periods p
+"""
+
+CLAIM_CHANGE_FEED_SQL = """
+WITH landed AS (SELECT policy_id, min(load_date) AS day FROM policy_feed WHERE policy_id IS NOT NULL GROUP BY 1),
+known AS (
+  SELECT c.*, greatest(c.load_date, l.day) AS known_on
+  FROM claim_feed c JOIN landed l USING (policy_id)
+  WHERE c.claim_id IS NOT NULL AND c.claim_status IS NOT NULL AND c.claim_amount > 0 AND c.LastUpdatedTimeStamp IS NOT NULL
+),
+states AS (
+  SELECT d.known_on, v.*, row_number() OVER (PARTITION BY d.claim_id, d.known_on ORDER BY v.LastUpdatedTimeStamp DESC, v.load_date DESC,
+           v.claim_status DESC, v.claim_amount DESC, v.policy_id DESC, v.date_of_claim DESC NULLS LAST) AS rn
+  FROM (SELECT DISTINCT claim_id, known_on FROM known) d
+  JOIN (SELECT claim_id, policy_id, claim_amount, claim_status, LastUpdatedTimeStamp, load_date, date_of_claim, known_on AS since FROM known) v
+    ON v.claim_id = d.claim_id AND v.since <= d.known_on
+),
+steps AS (
+  SELECT *, lag(row(policy_id, claim_amount, claim_status, LastUpdatedTimeStamp)) OVER w AS old,
+         lag(claim_amount) OVER w AS previous_amount, lag(claim_status) OVER w AS previous_status
+  FROM states WHERE rn = 1 WINDOW w AS (PARTITION BY claim_id ORDER BY known_on)
+)
+SELECT known_on AS changed_on, claim_id, CASE WHEN previous_amount IS NULL THEN 'insert' ELSE 'update' END AS change,
+       policy_id, claim_amount, claim_status, LastUpdatedTimeStamp, previous_amount, previous_status
+FROM steps WHERE previous_amount IS NULL OR row(policy_id, claim_amount, claim_status, LastUpdatedTimeStamp) IS DISTINCT FROM old
+"""
+
+CLAIM_STREAM_OVERDUE_ALERTS_SQL = f"""
+WITH {SILVER_CTES},
+reported AS (
+  SELECT claim_id, min(load_date) AS reported_on, CAST(min(load_date) + INTERVAL 60 DAY AS DATE) AS due_on FROM claim_acc GROUP BY 1
+)
+SELECT * FROM reported r
+WHERE due_on < (SELECT max(load_date) FROM claim_feed)
+  AND NOT EXISTS (SELECT 1 FROM claim_acc c WHERE c.claim_id = r.claim_id AND c.claim_status IN ('Approved', 'Rejected') AND c.load_date <= r.due_on)
+"""

@@ -10,6 +10,7 @@ from strata.plans import medallion as M
 from strata.sources.feeds import feed_path
 from strata.streaming import claims as SC
 from strata.streaming import policies as SP
+from strata.streaming.overdue import stream_overdue_alerts
 
 
 def feed_source(data_dir: str, entity: str) -> str:
@@ -51,6 +52,12 @@ def claim_stream_late_rows(spark: SparkSession, data_dir: str, max_files: int |
     return SC.late_rows(_version_counts(spark, data_dir, "claim-stream-late", max_files))
 
 
+def claim_stream_overdue_alerts(spark: SparkSession, data_dir: str, days: int = 60, max_files: int | None = None) -> DataFrame:
+    """Claims still undecided a set time after they were first reported."""
+    ws = Workspace(spark, "claim-stream-overdue")
+    return stream_overdue_alerts(spark, feed_source(data_dir, "claim"), feeds(spark, data_dir).policy, ws.root, f"{ws.root}/_checkpoint", days, max_files)
+
+
 def policy_stream_upsert(spark: SparkSession, data_dir: str, now=NOW, max_files: int | None = None) -> DataFrame:
     """Keep the silver policy table current from arriving policies."""
     ws = Workspace(spark, "policy-stream-upsert")

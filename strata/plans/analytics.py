@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import date_to_text, month_text, parse_id_text
+from strata.functions.columns import date_to_text, month_text, parse_id_text, utc_date
 from strata.operators.latest import greatest_first, latest_per_key
 from strata.session import checkpoint_root
 
@@ -76,7 +76,7 @@ def reopen_rate(versions: DataFrame, claims: DataFrame, policies: DataFrame) ->
     typed = per_claim.join(claims.select("claim_id", "policy_id"), "claim_id").join(
         policies.select("policy_id", "policy_type"), "policy_id"
     ).filter(F.col("policy_type").isNotNull())
-    return typed.groupBy("policy_type", F.year("first_decision").cast("int").alias("decision_year")).agg(
+    return typed.groupBy("policy_type", F.year(utc_date("first_decision")).cast("int").alias("decision_year")).agg(
         F.count(F.lit(1)).alias("decided_claims"),
         F.sum(F.coalesce("reopened", F.lit(0))).cast("bigint").alias("reopened_claims"),
     ).withColumn("reopen_rate", F.col("reopened_claims") / F.col("decided_claims"))
@@ -118,9 +118,9 @@ def exposure_by_month(policies: DataFrame, first_month: dt.date = dt.date(2016,
     p = policies.filter(F.col("policy_type").isNotNull()).select(
         "policy_type",
         F.col("premium").cast("bigint").alias("premium"),
-        F.greatest(F.trunc(F.to_date("start_date"), "month"), lo).alias("m0"),
+        F.greatest(F.trunc(utc_date("start_date"), "month"), lo).alias("m0"),
         F.least(
-            F.trunc(F.to_date(F.col("end_date") - F.expr("INTERVAL 1 MICROSECOND")), "month"), hi
+            F.trunc(utc_date(F.col("end_date") - F.expr("INTERVAL 1 MICROSECOND")), "month"), hi
         ).alias("m1"),
     ).filter(F.col("m0") <= F.col("m1"))
     starts = p.select("policy_type", F.col("m0").alias("month"), F.lit(1).alias("d"), F.col("premium").alias("dp"))
@@ -220,7 +220,7 @@ def policy_customer_orphans(policy_feed: DataFrame, customer_feed: DataFrame, cu
 
 
 def claim_policy_period_check(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    p = policies.select("policy_id", F.to_date("start_date").alias("start_date"), F.to_date("end_date").alias("end_date"))
+    p = policies.select("policy_id", utc_date("start_date").alias("start_date"), utc_date("end_date").alias("end_date"))
     j = claims.filter(F.col("date_of_claim").isNotNull()).select("claim_id", "policy_id", "date_of_claim").join(p, "policy_id")
     return j.filter((F.col("date_of_claim") < F.col("start_date")) | (F.col("date_of_claim") > F.col("end_date"))).select(
         "claim_id", "policy_id", "date_of_claim", "start_date", "end_date"
@@ -230,7 +230,7 @@ def claim_policy_period_check(claims: DataFrame, policies: DataFrame) -> DataFra
 def loss_ratio_by_type_year(policies: DataFrame, claims: DataFrame) -> DataFrame:
     approved = claims_per_policy(claims, "Approved").select("policy_id", F.col("claimed_amount").alias("approved"))
     p = policies.filter(F.col("policy_type").isNotNull()).select(
-        "policy_id", "policy_type", F.year("start_date").alias("start_year"), F.col("premium").cast("bigint").alias("premium")
+        "policy_id", "policy_type", F.year(utc_date("start_date")).alias("start_year"), F.col("premium").cast("bigint").alias("premium")
     ).join(approved, "policy_id", "left")
     g = p.groupBy("policy_type", "start_year").agg(
         F.sum("premium").alias("written_premium"),
@@ -259,7 +259,7 @@ def claim_latest_version(claim_feed: DataFrame) -> DataFrame:
 
 
 def claim_date_text(claim_feed: DataFrame) -> DataFrame:
-    d = F.to_date("date_of_claim")
+    d = utc_date("date_of_claim")
     return claim_feed.select(
         "claim_id", "LastUpdatedTimeStamp", "load_date", d.alias("claim_date"), date_to_text(d).alias("date_text")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import month_text
+from strata.functions.columns import month_text, utc_date
 from strata.operators.latest import greatest_first, latest_per_key
 from strata.operators.merge import merge_aggregate
 
@@ -72,7 +72,7 @@ def types_with_unclaimed_policies(claims: DataFrame, policies: DataFrame) -> Dat
 
 def premium_by_type_month(policies: DataFrame, now) -> DataFrame:
     """Written premium per policy type (NULL a group) and start month ``yyyy-MM``."""
-    return policies.groupBy("policy_type", month_text("start_date").alias("sale_month")).agg(
+    return policies.groupBy("policy_type", month_text(utc_date("start_date")).alias("sale_month")).agg(
         F.sum(F.col("premium").cast("bigint")).alias("total_premium")
     ).withColumn("updated_timestamp", F.lit(now).cast("timestamp"))
 

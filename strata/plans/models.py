@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.columns import utc_date
+
 NUMERIC_FEATURES = [
     "log_amount", "log_amount_to_coverage", "log_amount_to_premium", "amount_to_coverage",
     "amount_to_premium", "years_since_start", "early_claim", "outside_cover", "report_delay_days",
@@ -29,7 +31,7 @@ def claim_features(claims: DataFrame, policies: DataFrame) -> DataFrame:
     )
     j = claims.join(p, "policy_id")
     amount = F.col("claim_amount")
-    since = F.datediff(F.col("date_of_claim"), F.to_date("start_date"))
+    since = F.datediff(F.col("date_of_claim"), utc_date("start_date"))
     return j.select(
         "claim_id", "policy_id", "claim_status", F.coalesce("policy_type", F.lit("unknown")).alias("policy_type"),
         F.log1p(amount).alias("log_amount"),
@@ -39,9 +41,9 @@ def claim_features(claims: DataFrame, policies: DataFrame) -> DataFrame:
         (amount / F.col("premium")).alias("amount_to_premium"),
         (since / F.lit(365.0)).alias("years_since_start"),
         (since < 60).cast("double").alias("early_claim"),
-        ((F.col("date_of_claim") < F.to_date("start_date")) | (F.col("date_of_claim") > F.to_date("end_date")))
+        ((F.col("date_of_claim") < utc_date("start_date")) | (F.col("date_of_claim") > utc_date("end_date")))
         .cast("double").alias("outside_cover"),
-        F.datediff(F.to_date("LastUpdatedTimeStamp"), F.col("date_of_claim")).cast("double")
+        F.datediff(utc_date("LastUpdatedTimeStamp"), F.col("date_of_claim")).cast("double")
         .alias("report_delay_days"),
     ).na.fill(0.0, NUMERIC_FEATURES)
 

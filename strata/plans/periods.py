@@ -1,4 +1,4 @@
-"""Reports over calendar periods: earned premium, open claims and claim reserves.
+"""Reports over time: earned premium, open claims, claim reserves, payouts and cover.
 
 Each follows amounts through time by their changes: a row says when an amount
 begins or ends, the changes are summed up per group and period, and a running
@@ -129,3 +129,58 @@ def claim_reserves(triangle: DataFrame, last: int) -> DataFrame:
     ultimate = F.col("amount") * F.col("growth")
     return latest.select("policy_type", quarter_text(F.col("accident")).alias("accident_quarter"), F.col("amount").alias("incurred"),
                          ultimate.alias("ultimate"), (ultimate - F.col("amount")).alias("reserve"))
+
+
+# ------------------------------------------------------------ payouts
+def payouts_within_limit(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """(claim_id, policy_id, claim_amount, paid_amount, remaining_limit) of approved claims, paid until the cover is used up.
+
+    Claims are paid in the order of their last update, then of their ids. What a
+    policy has paid before a claim is the sum of its earlier days plus that of
+    earlier claims on the same day, so a policy with very many claims is shared
+    out by day. Sums are exact decimals. A limit of 10^28 or more is beyond them
+    and is reduced as a floating-point number.
+    """
+    total = "decimal(28,0)"
+    approved = claims.filter("claim_status = 'Approved'").select(
+        "claim_id", "policy_id", "claim_amount", F.col("claim_amount").cast("decimal(19,0)").alias("_amount"),
+        "LastUpdatedTimeStamp", utc_date("LastUpdatedTimeStamp").alias("_day"))
+    by_day = Window.partitionBy("policy_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = approved.groupBy("policy_id", "_day").agg(F.sum("_amount").alias("_sum")).select(
+        "policy_id", "_day", F.coalesce(F.sum("_sum").over(by_day), F.lit(0)).cast(total).alias("_earlier"))
+    text = F.trim("coverage_amount")
+    limits = policies.select("policy_id", text.try_cast("decimal(37,9)").alias("_limit"), text.try_cast("double").alias("_large"))
+    within_day = Window.partitionBy("policy_id", "_day").orderBy("LastUpdatedTimeStamp", "claim_id").rowsBetween(*_UP_TO_NOW)
+    due = approved.withColumn("_today", F.sum("_amount").over(within_day).cast(total)).join(
+        earlier, ["policy_id", "_day"]).join(limits, "policy_id").withColumn("_due", (F.col("_earlier") + F.col("_today")).cast(total))
+
+    def left(claimed: Column) -> Column:
+        exact = F.greatest(F.col("_limit") - claimed, F.lit(0)).cast("double")
+        return F.coalesce(exact, F.greatest(F.col("_large") - claimed.cast("double"), F.lit(0.0)))
+
+    before = left((F.col("_due") - F.col("_amount")).cast(total))
+    return due.select("claim_id", "policy_id", "claim_amount", F.least("claim_amount", before).alias("paid_amount"), left(F.col("_due")).alias("remaining_limit"))
+
+
+# ------------------------------------------------------------ unbroken cover
+def joined_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the spans of each key that overlap or touch; ``policies`` are added up."""
+    before = Window.partitionBy(*keys).orderBy("covered_from", "covered_to")
+    reached = F.max("covered_to").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("covered_from") <= F.col("_reached"), 0).otherwise(1)
+    numbered = spans.withColumn("_reached", reached).withColumn("_span", F.sum(starts).over(before.rowsBetween(*_UP_TO_NOW)))
+    return numbered.groupBy(*keys, "_span").agg(
+        F.min("covered_from").alias("covered_from"), F.max("covered_to").alias("covered_to"), F.sum("policies").alias("policies")).drop("_span")
+
+
+def customer_cover_periods(policies: DataFrame) -> DataFrame:
+    """(customer_id, covered_from, covered_to, policies, returned_at): stretches of time with a policy in force throughout.
+
+    Policies are joined within the month of their start first, so that a customer
+    with very many policies, such as a fleet, is shared out by month.
+    """
+    spans = policies.groupBy("customer_id", F.col("start_date").alias("covered_from"), F.col("end_date").alias("covered_to")).agg(
+        F.count(F.lit(1)).alias("policies")).withColumn("_month", F.trunc(utc_date("covered_from"), "month"))
+    periods = joined_spans(joined_spans(spans, ["customer_id", "_month"]).drop("_month"), ["customer_id"])
+    following = F.lead("covered_from").over(Window.partitionBy("customer_id").orderBy("covered_from"))
+    return periods.select("customer_id", "covered_from", "covered_to", "policies", following.alias("returned_at"))

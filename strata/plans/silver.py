@@ -22,6 +22,7 @@ from strata.functions.columns import (
     parse_timestamp_text,
     positive_decimal_text,
     upper_trim,
+    utc_date,
 )
 from strata.operators.latest import greatest_first, latest_per_key
 from strata.operators.merge import merge_upsert
@@ -220,7 +221,7 @@ def claim_to_silver(latest: DataFrame, now) -> DataFrame:
     return stamp_and_day(latest, now).select(
         "claim_id",
         "policy_id",
-        F.to_date("date_of_claim").alias("date_of_claim"),
+        utc_date("date_of_claim").alias("date_of_claim"),
         F.col("claim_amount").cast("double").alias("claim_amount"),
         "claim_status",
         "LastUpdatedTimeStamp",

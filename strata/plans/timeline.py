@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.columns import month_text, utc_date
 from strata.operators.latest import greatest_first, latest_per_key
 from strata.plans import silver as S
 
@@ -83,7 +84,7 @@ def claim_days(stored: DataFrame, accepted: DataFrame, before: dt.date) -> DataF
 
 def credit_days(links: DataFrame, before: dt.date) -> DataFrame:
     """The agent credited with each policy from day to day; a link without a time counts from the start."""
-    day = F.greatest(F.coalesce(F.to_date("assigned_at"), F.lit(before)), F.lit(before))
+    day = F.greatest(F.coalesce(utc_date("assigned_at"), F.lit(before)), F.lit(before))
     rows = links.filter("agent_id is not null").select("policy_id", "agent_id", "assigned_at", day.alias("_day"))
     return valid_days(rows, "policy_id", "_day", greatest_first("assigned_at", "agent_id")).drop("assigned_at")
 
@@ -100,7 +101,7 @@ def daily_reports(policies: DataFrame, claims: DataFrame, credits: DataFrame, br
     typed = policies.filter("policy_type is not null").select("policy_id", "policy_type", "valid_from", "valid_to")
     claimed = while_both(claims, typed, "policy_id")
     sold = while_both(while_both(policies.select("policy_id", "premium", "valid_from", "valid_to"), credits, "policy_id"), branches, "agent_id")
-    months = policies.withColumn("sale_month", F.date_format("start_date", "yyyy-MM"))
+    months = policies.withColumn("sale_month", month_text(utc_date("start_date")))
     premium = F.sum(F.col("premium").cast("bigint"))
     reports = {
         "claim_analysis": (claimed, ["policy_type"], {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import schemas
-from strata.functions.columns import month_text
+from strata.functions.columns import month_text, utc_date
 from strata.operators.merge import merge_upsert
 from strata.plans import silver as S
 from strata.sinks.tables import LayerTable
@@ -120,7 +120,7 @@ def stream_version_counts(
     """
     stream = read_stream(spark, source, schemas.CLAIM_LANDING, max_files)
     groups = stream.groupBy(
-        "load_date", month_text("LastUpdatedTimeStamp").alias("event_month"), "claim_status"
+        "load_date", month_text(utc_date("LastUpdatedTimeStamp")).alias("event_month"), "claim_status"
     ).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("LastUpdatedTimeStamp").alias("min_event"),
@@ -151,9 +151,9 @@ def _with_watermark(counts: DataFrame, delay_days: int = WATERMARK_DAYS) -> Data
     w = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_day.select(
         "load_date",
-        (F.max("day_max").over(w) - F.make_interval(days=F.lit(delay_days))).alias("watermark"),
+        F.timestamp_micros(F.unix_micros(F.max("day_max").over(w)) - F.lit(delay_days * 86_400_000_000)).alias("watermark"),
     )
-    month_end = F.add_months(F.to_date(F.concat(F.col("event_month"), F.lit("-01"))), 1).cast("timestamp")
+    month_end = F.timestamp_seconds(F.unix_date(F.add_months(F.to_date(F.concat(F.col("event_month"), F.lit("-01"))), 1)).cast("long") * 86400)
     return counts.join(F.broadcast(marks), "load_date").withColumn(
         "late", F.coalesce(month_end <= F.col("watermark"), F.lit(False)) & F.col("event_month").isNotNull()
     )

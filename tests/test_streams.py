@@ -8,14 +8,17 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from strata.jobs import duckdb_sql as Q
+from strata.jobs import period_sql as PQ
 from strata.jobs import streams as J
 from strata.jobs.common import NOW
 from strata.schemas import SILVER_CLAIM
 from strata.sinks.tables import LayerTable
 from strata.streaming import claims as SC
+from strata.streaming.overdue import stream_overdue_alerts
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck_rows
 
@@ -92,3 +95,29 @@ def test_claim_upsert_resumes_when_more_drops_arrive(spark):
     SC.stream_claim_upsert(spark, f"{root}/src", policies, whole, f"{root}/ck-whole", NOW)
     assert_same_rows(table.read().select(*SC.VERSION_COLUMNS).collect(),
                      [tuple(r) for r in whole.read().select(*SC.VERSION_COLUMNS).collect()])
+
+
+@pytest.mark.parametrize("failing_write", [None, 4, 5, 6])
+def test_overdue_alerts_in_many_batches_and_after_a_stop(spark, monkeypatch, failing_write):
+    data_dir = f"{data_root()}/sf0.001"
+    root = _split_drops(spark, data_dir, 4)
+    policies = spark.read.parquet(f"{data_dir}/policy_feed.parquet")
+
+    def run():
+        return stream_overdue_alerts(spark, f"{root}/src", policies, f"{root}/alerts", f"{root}/ck", max_files=1)
+
+    if failing_write is not None:
+        write, calls = LayerTable.replace_partitions, []
+
+        def stopping(table, df):
+            calls.append(table)
+            if len(calls) == failing_write:
+                raise RuntimeError("stopped")
+            write(table, df)
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(LayerTable, "replace_partitions", stopping)
+            run()
+    expected = duck_rows(data_dir, PQ.CLAIM_STREAM_OVERDUE_ALERTS_SQL)
+    assert_same_rows(run().collect(), expected)
+    assert_same_rows(run().collect(), expected)
