@@ -38,6 +38,7 @@ HELD_LINKS = 1 << 22
 # Linked id pairs whose counts are sent to every worker, 17 bytes each; more are joined.
 BROADCAST_PAIRS = 1 << 23
 _FAR = np.int64(2**62)
+_FLAG = np.dtype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -147,18 +148,23 @@ def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray, last_a: np.ndarray, last
         low_b, high_b = np.concatenate([low_b, cut_b + 1]), np.concatenate([cut_b - 1, high_b])
 
 
+def id_type(vocabulary: np.ndarray) -> np.dtype:
+    """The smallest unsigned integers, of two or four bytes, that hold all ids of a vocabulary."""
+    return np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
+
+
 def _binary(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts) - 1,
-                                 [None, pa.py_buffer((4 * starts).astype(np.int32)), pa.py_buffer(values.astype("<u4"))])
+                                 [None, pa.py_buffer((values.itemsize * starts).astype(np.int32)), pa.py_buffer(values)])
 
 
-def _values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(values of all rows, values before each row) of a binary column of 32-bit integers."""
+def _values(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """(values of all rows, values before each row) of a binary column of integers."""
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     if at[0] == at[-1]:
-        return np.zeros(0, np.uint32), np.zeros(len(at), np.int64)
-    return np.frombuffer(data, "<u4", (at[-1] - at[0]) // 4, at[0]), (at - at[0]) // 4
+        return np.zeros(0, kind), np.zeros(len(at), np.int64)
+    return np.frombuffer(data, kind, (at[-1] - at[0]) // kind.itemsize, at[0]), (at - at[0]) // kind.itemsize
 
 
 def _starts(sizes: list[int]) -> np.ndarray:
@@ -176,22 +182,24 @@ def _align(batches: Iterator[pa.RecordBatch], pair: TokenizerPair) -> Iterator[p
             at_a, at_b = (_starts([len(c[side]) for c in coded]) for side in (0, 1))
             full = np.diff(at_a) > 0
             cut_a, cut_b = shared_cuts(np.cumsum(size_a[a]), np.cumsum(size_b[b]), at_a[1:][full] - 1, at_b[1:][full] - 1)
-            groups = np.searchsorted(cut_a, at_a)
+            ends_a, ends_b = np.zeros(len(a), _FLAG), np.zeros(len(b), _FLAG)
+            ends_a[cut_a], ends_b[cut_b] = 1, 1
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), _binary(a, at_a), _binary(b, at_b), _binary(np.diff(cut_a, prepend=-1), groups), _binary(np.diff(cut_b, prepend=-1), groups)],
-                names=["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+                [part.column(0), _binary(a.astype(id_type(size_a)), at_a), _binary(b.astype(id_type(size_b)), at_b), _binary(ends_a, at_a), _binary(ends_b, at_b)],
+                names=["doc_id", "a_ids", "b_ids", "a_ends", "b_ends"])
 
 
 def align_texts(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """(doc_id, a_ids, b_ids, a_sizes, b_sizes), one row per row of ``docs``.
+    """(doc_id, a_ids, b_ids, a_ends, b_ends), one row per row of ``docs``.
 
     The texts are encoded behind a space, without special tokens, whose strings
-    are ordinary text. The ids, and how many of them each group takes of either
-    side, are little-endian unsigned 32-bit integers. A text that is null or
-    empty, or that a tokenizer alters, has no tokens. Other columns are ignored.
+    are ordinary text. The ids are little-endian unsigned integers, of two bytes
+    if that holds the vocabulary (``id_type``); a byte for each of them is 1 where
+    a group ends. A text that is null or empty, or that a tokenizer alters, has no
+    tokens. Other columns are ignored.
     """
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        partial(_align, pair=pair), "doc_id long, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary")
+        partial(_align, pair=pair), "doc_id long, a_ids binary, b_ids binary, a_ends binary, b_ends binary")
 
 
 def _links(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,10 +210,10 @@ def _links(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray)
     return a[np.searchsorted(ends_a, ends)].astype(np.int64) * len(size_b) + b[np.searchsorted(ends_b, ends)], ends
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows with about a quarter of a million tokens."""
     for batch in batches:
-        for x, y in runs(4 * _values(batch.column(1))[1]):
+        for x, y in runs(4 * _values(batch.column(1), kind)[1]):
             yield batch.slice(x, y - x)
 
 
@@ -218,8 +226,8 @@ def _count(batches: Iterator[pa.RecordBatch], size_a: np.ndarray, size_b: np.nda
         held.clear()
         return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], names=["pair", "n"])
 
-    for part in _parts(batches):
-        held.append(_links(_values(part.column(1))[0], _values(part.column(2))[0], size_a, size_b)[0])
+    for part in _parts(batches, id_type(size_a)):
+        held.append(_links(_values(part.column(1), id_type(size_a))[0], _values(part.column(2), id_type(size_b))[0], size_a, size_b)[0])
         if sum(map(len, held)) >= HELD_LINKS:
             yield counted()
     yield counted()
@@ -227,32 +235,33 @@ def _count(batches: Iterator[pa.RecordBatch], size_a: np.ndarray, size_b: np.nda
 
 def _doc_pairs(batches: Iterator[pa.RecordBatch], size_a: np.ndarray, size_b: np.ndarray) -> Iterator[pa.RecordBatch]:
     """(row, pair, times) of every text's different pairs."""
-    for part in _parts(batches):
-        (a, at_a), (b, at_b) = _values(part.column(1)), _values(part.column(2))
+    for part in _parts(batches, id_type(size_a)):
+        (a, at_a), (b, at_b) = _values(part.column(1), id_type(size_a)), _values(part.column(2), id_type(size_b))
         for k, row in enumerate(part.column(0).to_pylist()):
             pairs, n = np.unique(_links(a[at_a[k] : at_a[k + 1]], b[at_b[k] : at_b[k + 1]], size_a, size_b)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), row)), pa.array(pairs), pa.array(n.astype(np.int64))],
                                              names=["row", "pair", "times"])
 
 
-def _group_texts(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray, first_b: int) -> np.ndarray:
+def _group_texts(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, first_b: int) -> np.ndarray:
     """Numbers of the strings that spell all groups: an id with what follows it."""
-    last_a, last_b = np.cumsum(sizes_a) - 1, np.cumsum(sizes_b) - 1
+    last_a, last_b = np.flatnonzero(ends_a), np.flatnonzero(ends_b)
+    sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
     codes = np.empty(len(a) + len(b), np.int64)
-    end_a, end_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-    end_a[last_a], end_b[last_b] = 1, 1
-    codes[np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)] = 2 * a.astype(np.int64) + end_a
-    codes[np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)] = first_b + 2 * b.astype(np.int64) + end_b
+    codes[np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)] = 2 * a.astype(np.int64) + ends_a
+    codes[np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)] = first_b + 2 * b.astype(np.int64) + ends_b
     return codes
 
 
 def _summarize(batches: Iterator[pa.RecordBatch], size_a: np.ndarray, size_b: np.ndarray, counts: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    _MADE.clear()  # as for counting
     strings = [b"%d%s" % (i, after) for n, end in ((len(size_a), b"|"), (len(size_b), b";")) for i in range(n) for after in (b",", end)]
-    for part in _parts(batches):
-        (a, at_a), (b, at_b), (sizes_a, at_g), (sizes_b, _) = (_values(part.column(i)) for i in range(1, 5))
-        codes = _group_texts(a, b, sizes_a.astype(np.int64), sizes_b.astype(np.int64), 2 * len(size_a)).tolist()
+    for part in _parts(batches, id_type(size_a)):
+        (a, at_a), (b, at_b), (ends_a, _), (ends_b, _) = (
+            _values(part.column(i), kind) for i, kind in enumerate((id_type(size_a), id_type(size_b), _FLAG, _FLAG), 1))
+        codes = _group_texts(a, b, ends_a, ends_b, 2 * len(size_a)).tolist()
         texts = [b"".join(map(strings.__getitem__, codes[x:y])) for x, y in zip((at_a + at_b)[:-1].tolist(), (at_a + at_b)[1:].tolist())]
-        n_a, n_b, n_groups = np.diff(at_a), np.diff(at_b), np.diff(at_g)
+        n_a, n_b, n_groups = np.diff(at_a), np.diff(at_b), np.diff(np.searchsorted(np.flatnonzero(ends_a), at_a))
         columns = [part.column(5), part.column(0), pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(n_a + n_b - n_groups),
                    pa.array([hashlib.sha256(t[:-1]).hexdigest() if t else "" for t in texts])]
         names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
