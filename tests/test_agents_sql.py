@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from strata.jobs import agents, silver
 from strata.jobs import duckdb_sql as Q
+from strata.plans.agents import expire_changed
+from strata.schemas import SILVER_AGENT
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck_rows
 
@@ -31,3 +35,25 @@ CASES = [
 def test_agent_job_matches_sql(spark, job, sql, ordered, folder):
     data_dir = f"{data_root()}/{folder}"
     assert_same_rows(job(spark, data_dir).collect(), duck_rows(data_dir, sql), ordered=ordered)
+
+
+NOW = dt.datetime(2025, 1, 1)
+DAY = dt.datetime(2024, 1, 1)
+BATCH = "agent_id bigint, agent_name string, agent_email string, agent_phone string, branch_id bigint, create_timestamp timestamp"
+
+
+def _stored_agent(spark):
+    return spark.createDataFrame([(1, "Ann", "a@example.com", "5550000001", 7, DAY, 1, DAY)] * 2, SILVER_AGENT)
+
+
+def test_source_row_without_a_change_does_not_stop_the_expiry(spark):
+    same = (1, "Ann", "a@example.com", "5550000001", 7, DAY)
+    batch = spark.createDataFrame([same, same[:5] + (None,), (1, "Anna", "a@example.com", "5550000001", 7, DAY)], BATCH)
+    got = expire_changed(_stored_agent(spark), batch, NOW).select("agent_name", "flag", "merge_timestamp").collect()
+    assert [tuple(r) for r in got] == [("Ann", 0, NOW)] * 2
+
+
+def test_two_changes_of_one_stored_agent_stop_the_expiry(spark):
+    batch = spark.createDataFrame([(1, n, "a@example.com", "5550000001", 7, DAY) for n in ("Anna", "Anne")], BATCH)
+    with pytest.raises(Exception, match="several source rows"):
+        expire_changed(_stored_agent(spark), batch, NOW).collect()
