@@ -1,9 +1,8 @@
 """Newest row per key.
 
-Written as ``row_number() == 1`` over a key window: Catalyst turns that shape
-into a partial ``WindowGroupLimit`` before the shuffle and a final one after
-it, so a hot key sends at most one row per input partition across the
-network instead of all of its rows.
+Rows are dealt out by key first and ranked after that. Otherwise the rows would
+be sorted by key once more before the shuffle, in tasks as large as the input's
+partitions, which may be uneven (after a join on another key) or very large.
 """
 
 from __future__ import annotations
@@ -19,10 +18,14 @@ def greatest_first(*cols: str | Column) -> list[Column]:
     return [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in cols]
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per ``keys``: the first row in ``order`` (give a total order)."""
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], deal_by: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``keys``: the first row in ``order`` (give a total order).
+
+    ``deal_by`` names those of the keys that a next step groups by, which then
+    finds its rows together.
+    """
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank_in_key", F.row_number().over(w)).filter(F.col("_rank_in_key") == 1).drop("_rank_in_key")
+    return df.repartition(*(deal_by or keys)).withColumn("_rank_in_key", F.row_number().over(w)).filter(F.col("_rank_in_key") == 1).drop("_rank_in_key")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

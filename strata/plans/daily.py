@@ -107,7 +107,7 @@ def _advance(table: LayerTable, fresh: DataFrame, key: str, name: str) -> DataFr
 
 def _as_of(children: DataFrame, parents_first: DataFrame, key: str, first_col: str) -> DataFrame:
     """Children whose parent key had appeared on or before the child's day."""
-    j = children.join(parents_first, key, "inner")
+    j = children.join(parents_first.hint("shuffle_hash"), key, "inner")
     return j.filter(F.col(first_col) <= F.col("load_date")).drop(first_col)
 
 

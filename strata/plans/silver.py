@@ -8,7 +8,9 @@ Each entity has
 * ``upsert_<entity>`` - the silver table's next state after merging a batch.
 
 Parent checks are semi joins against the distinct parent keys, so a parent
-delivered twice never multiplies its children.
+delivered twice never multiplies its children. The parent keys are hashed and
+the children stream past them unsorted: one group plan can hold a large share
+of all claims, and sorting them would keep that share in one task's memory.
 """
 
 from __future__ import annotations
@@ -44,13 +46,14 @@ def _distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFra
 
 def known(df: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the row's ``key`` is among ``parents``' distinct keys."""
-    p = _distinct_keys(parents, key, "_parent_key").withColumn(flag, F.lit(True))
+    p = _distinct_keys(parents, key, "_parent_key").withColumn(flag, F.lit(True)).hint("shuffle_hash")
     j = df.join(p, df[key] == p["_parent_key"], "left").drop("_parent_key")
     return j.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def semi(df: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    p = _distinct_keys(parents, key, "_parent_key")
+    """Rows whose ``key`` is among ``parents``' distinct keys."""
+    p = _distinct_keys(parents, key, "_parent_key").hint("shuffle_hash")
     return df.join(p, df[key] == p["_parent_key"], "left_semi")
 
 
