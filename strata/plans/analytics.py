@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import date_to_text, month_text, parse_id_text, utc_date
+from strata.functions.columns import changed, date_to_text, month_text, parse_id_text, utc_date
 from strata.operators.latest import greatest_first, latest_per_key
 from strata.session import checkpoint_root
 
@@ -49,11 +49,12 @@ def settlement_lag(versions: DataFrame, claims: DataFrame, policies: DataFrame)
 def status_transitions(versions: DataFrame) -> DataFrame:
     """Counts of consecutive status pairs across each claim's distinct versions."""
     cols = ["claim_id", "LastUpdatedTimeStamp", "claim_status", "claim_amount", "policy_id", "date_of_claim"]
-    v = versions.select(*cols).dropDuplicates()
-    w = Window.partitionBy("claim_id").orderBy("LastUpdatedTimeStamp", "claim_status", "claim_amount")
-    pairs = v.select(F.lag("claim_status").over(w).alias("from_status"), F.col("claim_status").alias("to_status"),
-                     F.row_number().over(w).alias("_k"))
-    return pairs.filter(F.col("_k") > 1).groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+    w = Window.partitionBy("claim_id").orderBy(*cols[1:])
+    # Sorted by all their columns, repeats of a version follow each other.
+    pairs = versions.repartition("claim_id").select(
+        F.lag("claim_status").over(w).alias("from_status"), F.col("claim_status").alias("to_status"), F.row_number().over(w).alias("_k"),
+        changed({c: F.col(c) for c in cols}, {c: F.lag(c).over(w) for c in cols}, null_safe=True).alias("_new"))
+    return pairs.filter((F.col("_k") > 1) & F.col("_new")).groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
 def reopen_rate(versions: DataFrame, claims: DataFrame, policies: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def reopen_rate(versions: DataFrame, claims: DataFrame, policies: DataFrame) ->
     when a 'Pending' version follows an 'Approved' or 'Rejected' one.
     """
     cols = ["claim_id", "LastUpdatedTimeStamp", "claim_status", "claim_amount"]
-    v = versions.select(*cols).dropDuplicates()
+    v = versions.select(*cols).repartition("claim_id").dropDuplicates()
     w = Window.partitionBy("claim_id").orderBy("LastUpdatedTimeStamp", "claim_status", "claim_amount")
     decided = F.col("claim_status").isin(list(DECIDED))
     v = v.withColumn("_seen_decision", F.max(decided.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)))
