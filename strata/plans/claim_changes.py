@@ -19,7 +19,7 @@ STATE = ["policy_id", "claim_amount", "claim_status", "LastUpdatedTimeStamp"]
 def known_versions(claims: DataFrame, policy_feed: DataFrame) -> DataFrame:
     """Claim versions with the day from which they count: that of their drop or, if later, the first of their policy's."""
     landed = policy_feed.filter("policy_id is not null").groupBy("policy_id").agg(F.min("load_date").alias("_landed"))
-    return claims.join(landed, "policy_id").withColumn("_known", F.greatest("load_date", "_landed")).drop("_landed")
+    return claims.join(landed.hint("shuffle_hash"), "policy_id").withColumn("_known", F.greatest("load_date", "_landed")).drop("_landed")
 
 
 def claim_changes(claims: DataFrame, policy_feed: DataFrame) -> DataFrame:

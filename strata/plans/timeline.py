@@ -28,7 +28,7 @@ def valid_days(rows: DataFrame, key: str, day: str, order: Sequence[Column], ris
     The first in ``order`` stands for its day, until a later day has a row. With
     ``rising``, a row that is less in it than an earlier day's never counts.
     """
-    each = latest_per_key(rows, [key, day], order)
+    each = latest_per_key(rows, [key, day], order, deal_by=[key])
     by_day = Window.partitionBy(key).orderBy(day)
     if rising is not None:
         before = F.max(rising).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
