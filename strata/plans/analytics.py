@@ -5,6 +5,8 @@ plan) or one customer carries a large share of the claims:
 
 * claims are aggregated per ``policy_id`` before they meet policies, so the
   hot policy is collapsed by partial aggregation on the map side;
+* single claims that must meet policies do so in a hash join, which lets the
+  hot policy's claims stream past instead of sorting them in one task;
 * rankings that keep "the top k, ties included" find the k-th value with a
   distributed top-k and rank only the rows at or above it;
 * calendar reports use difference arrays (+1 at the first month, -1 after the
@@ -268,7 +270,7 @@ def claim_date_text(claim_feed: DataFrame) -> DataFrame:
 
 def approx_distinct_claimants(claims: DataFrame, policies: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers with a claim, per policy type."""
-    j = claims.select("policy_id").join(policies.select("policy_id", "policy_type", "customer_id"), "policy_id")
+    j = claims.select("policy_id").join(policies.select("policy_id", "policy_type", "customer_id").hint("shuffle_hash"), "policy_id")
     return j.filter(F.col("policy_type").isNotNull()).groupBy("policy_type").agg(
         F.approx_count_distinct("customer_id", rsd).alias("claimants")
     )
