@@ -279,7 +279,7 @@ def approx_distinct_claimants(claims: DataFrame, policies: DataFrame, rsd: float
 def claim_amount_quantiles(claims: DataFrame, policies: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of claim amount per policy type
     (rank error at most 1/accuracy of the group)."""
-    j = claims.select("policy_id", "claim_amount").join(policies.select("policy_id", "policy_type"), "policy_id")
+    j = claims.select("policy_id", "claim_amount").join(policies.select("policy_id", "policy_type").hint("shuffle_hash"), "policy_id")
     q = F.percentile_approx("claim_amount", [0.5, 0.9, 0.99], accuracy)
     g = j.filter(F.col("policy_type").isNotNull()).groupBy("policy_type").agg(
         F.count(F.lit(1)).alias("claims"), q.alias("_q")
