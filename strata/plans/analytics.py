@@ -37,7 +37,7 @@ def settlement_lag(versions: DataFrame, claims: DataFrame, policies: DataFrame)
     ).filter(F.col("decided_at").isNotNull())
     typed = (
         per_claim.join(claims.select("claim_id", "policy_id"), "claim_id")
-        .join(policies.select("policy_id", "policy_type"), "policy_id")
+        .join(policies.select("policy_id", "policy_type").hint("shuffle_hash"), "policy_id")
         .filter(F.col("policy_type").isNotNull())
     )
     lag = (F.unix_micros("decided_at") - F.unix_micros("first_seen")) / F.lit(DAY_MICROS)
@@ -77,7 +77,7 @@ def reopen_rate(versions: DataFrame, claims: DataFrame, policies: DataFrame) ->
         F.max(((F.col("claim_status") == "Pending") & (F.col("_seen_decision") == 1)).cast("int")).alias("reopened"),
     ).filter(F.col("first_decision").isNotNull())
     typed = per_claim.join(claims.select("claim_id", "policy_id"), "claim_id").join(
-        policies.select("policy_id", "policy_type"), "policy_id"
+        policies.select("policy_id", "policy_type").hint("shuffle_hash"), "policy_id"
     ).filter(F.col("policy_type").isNotNull())
     return typed.groupBy("policy_type", F.year(utc_date("first_decision")).cast("int").alias("decision_year")).agg(
         F.count(F.lit(1)).alias("decided_claims"),
@@ -224,7 +224,7 @@ def policy_customer_orphans(policy_feed: DataFrame, customer_feed: DataFrame, cu
 
 def claim_policy_period_check(claims: DataFrame, policies: DataFrame) -> DataFrame:
     p = policies.select("policy_id", utc_date("start_date").alias("start_date"), utc_date("end_date").alias("end_date"))
-    j = claims.filter(F.col("date_of_claim").isNotNull()).select("claim_id", "policy_id", "date_of_claim").join(p, "policy_id")
+    j = claims.filter(F.col("date_of_claim").isNotNull()).select("claim_id", "policy_id", "date_of_claim").join(p.hint("shuffle_hash"), "policy_id")
     return j.filter((F.col("date_of_claim") < F.col("start_date")) | (F.col("date_of_claim") > F.col("end_date"))).select(
         "claim_id", "policy_id", "date_of_claim", "start_date", "end_date"
     )
