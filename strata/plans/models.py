@@ -4,6 +4,8 @@ Both work on silver claims joined to their silver policy. Features are
 plain column expressions (ratios of the amount to coverage and premium,
 timing against the cover period, the policy type), computed by Spark;
 training and scoring use Spark ML, so the data never leaves the cluster.
+Policies are hashed for the join, so that the claims of one large policy are
+never sorted in one task.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def claim_features(claims: DataFrame, policies: DataFrame) -> DataFrame:
         "policy_id", "policy_type", "premium", "start_date", "end_date",
         F.trim("coverage_amount").try_cast("double").alias("coverage"),
     )
-    j = claims.join(p, "policy_id")
+    j = claims.join(p.hint("shuffle_hash"), "policy_id")
     amount = F.col("claim_amount")
     since = F.datediff(F.col("date_of_claim"), utc_date("start_date"))
     return j.select(
