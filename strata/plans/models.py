@@ -94,7 +94,7 @@ def fraud_scores(claims: DataFrame, policies: DataFrame) -> DataFrame:
     type_mean = per_policy.groupBy("type").agg(F.avg("policy_claims").alias("type_mean_claims"))
     frequent = per_policy.join(type_mean, "type").select(
         "policy_id", (F.col("policy_claims") > 2 * F.col("type_mean_claims")).alias("frequent_claimant"))
-    f = claim_features(claims, policies).join(frequent, "policy_id")
+    f = claim_features(claims, policies).join(frequent.hint("shuffle_hash"), "policy_id")
     signals = {
         "large_vs_cover": F.col("amount_to_coverage") > 0.25,
         "large_vs_premium": F.col("amount_to_premium") > 10,
