@@ -61,7 +61,7 @@ def claim_backlog_by_day(claims: DataFrame, policy_feed: DataFrame, policies: Da
     ``drop_days`` has the days to report in its column ``load_date``.
     """
     landed = policy_feed.filter("policy_id is not null").groupBy("policy_id").agg(F.min("load_date").alias("_landed"))
-    known = claims.join(landed, "policy_id").withColumn("_known", F.greatest("load_date", "_landed"))
+    known = claims.join(landed.hint("shuffle_hash"), "policy_id").withColumn("_known", F.greatest("load_date", "_landed"))
     spans = valid_days(known, "claim_id", "_known", greatest_first(*CLAIM_ORDER), F.struct(*CLAIM_ORDER)).filter("claim_status = 'Pending'")
     changes = spans.select("policy_id", F.explode(F.array(
         F.struct(F.col("valid_from").alias("day"), F.lit(1).alias("n")), F.struct(F.col("valid_to").alias("day"), F.lit(-1).alias("n")))).alias("c")
