@@ -3,7 +3,8 @@
 Each follows amounts through time by their changes: a row says when an amount
 begins or ends, the changes are summed up per group and period, and a running
 sum over the periods gives the amounts. Work grows with the rows, not with rows
-times periods. All days, months and quarters are those of UTC.
+times periods. All days, months and quarters are those of UTC. Single claims meet
+their policies in hash joins, which never hold the claims of one large policy.
 """
 
 from __future__ import annotations
@@ -96,9 +97,9 @@ def claim_triangle(claims: DataFrame, versions: DataFrame, policies: DataFrame,
     belongs to the day of loss and policy that its silver row names.
     """
     typed = claims.filter("date_of_claim is not null").select("claim_id", "policy_id", quarter_number(F.col("date_of_claim")).alias("accident")).filter(
-        F.col("accident") <= last).join(policies.filter("policy_type is not null").select("policy_id", "policy_type"), "policy_id").drop("policy_id")
+        F.col("accident") <= last).join(policies.filter("policy_type is not null").select("policy_id", "policy_type").hint("shuffle_hash"), "policy_id").drop("policy_id")
     newest = latest_per_key(versions.withColumn("_quarter", quarter_number(utc_date("LastUpdatedTimeStamp"))).filter(F.col("_quarter") <= last),
-                            ["claim_id", "_quarter"], greatest_first(*CLAIM_ORDER))
+                            ["claim_id", "_quarter"], greatest_first(*CLAIM_ORDER), deal_by=["claim_id"])
     value = F.when(F.col("claim_status") == "Rejected", 0).otherwise(F.col("claim_amount")).cast("decimal(20,0)")
     before = F.lag("value", 1).over(Window.partitionBy("claim_id").orderBy("_quarter"))
     steps = newest.withColumn("value", value).select("claim_id", "_quarter", (F.col("value") - F.coalesce(before, F.lit(0))).alias("step"))
@@ -152,7 +153,7 @@ def payouts_within_limit(claims: DataFrame, policies: DataFrame) -> DataFrame:
     limits = policies.select("policy_id", text.try_cast("decimal(37,9)").alias("_limit"), text.try_cast("double").alias("_large"))
     within_day = Window.partitionBy("policy_id", "_day").orderBy("LastUpdatedTimeStamp", "claim_id").rowsBetween(*_UP_TO_NOW)
     due = approved.withColumn("_today", F.sum("_amount").over(within_day).cast(total)).join(
-        earlier, ["policy_id", "_day"]).join(limits, "policy_id").withColumn("_due", (F.col("_earlier") + F.col("_today")).cast(total))
+        earlier, ["policy_id", "_day"]).join(limits.hint("shuffle_hash"), "policy_id").withColumn("_due", (F.col("_earlier") + F.col("_today")).cast(total))
 
     def left(claimed: Column) -> Column:
         exact = F.greatest(F.col("_limit") - claimed, F.lit(0)).cast("double")
