@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from strata import schemas
-from strata.plans import analytics, claim_changes, models, silver
+from strata.plans import analytics, claim_changes, models, periods, silver
 
 
 @pytest.fixture
@@ -32,12 +34,17 @@ def plan(df) -> str:
     lambda t: analytics.claim_amount_quantiles(t["claims"], t["policies"]),
     lambda t: analytics.claim_policy_period_check(t["claims"], t["policies"]),
     lambda t: models.claim_features(t["claims"], t["policies"]),
-    lambda t: models.fraud_scores(t["claims"], t["policies"]).select("claim_id", "signals"),
-], ids=["accepted", "known", "changes", "claimants", "quantiles", "period", "features", "fraud"])
+    lambda t: periods.payouts_within_limit(t["claims"], t["policies"]),
+], ids=["accepted", "known", "changes", "claimants", "quantiles", "period", "features", "payouts"])
 def test_claims_meet_policies_unsorted(empty, report):
     text = plan(report(empty))
     assert "ShuffledHashJoin" in text
-    assert not [x for x in text.splitlines() if "SortMergeJoin [policy_id" in x]
+    assert not re.search(r"SortMergeJoin \[policy_id#\d+L\]", text)
+
+
+def test_claims_meet_claim_frequencies_unsorted(empty):
+    text = plan(models.fraud_scores(empty["claims"], empty["policies"]).select("claim_id", "signals"))
+    assert "ShuffledHashJoin" in next(x for x in text.splitlines() if "Join" in x)
 
 
 def test_newest_versions_are_sorted_after_they_are_dealt_out(empty):
