@@ -58,6 +58,9 @@ class MedallionTables:
         self.silver = {e: LayerTable(spark, f"{self.root}/silver/{e}", schemas.SILVER[e]) for e in ENTITIES}
         self.gold = {g: LayerTable(spark, f"{self.root}/gold/{g}", schemas.GOLD[g]) for g in schemas.GOLD}
         self.progress = LayerTable(spark, f"{self.root}/_progress")
+        # Policies and claims of the range being run, from day to day, and the
+        # claims' sums: silver and all reports are taken from these.
+        self.days = {name: LayerTable(spark, f"{self.root}/days/{name}") for name in ("policy", "claim", "claim_sums")}
         # First drop day of each parent key, kept up to date range by range so
         # that parent checks never rescan the bronze history.
         self.first_seen = {
@@ -66,6 +69,7 @@ class MedallionTables:
             ]))
             for name, key in (("branch", "branch_id"), ("accepted_customer", "customer_id"), ("policy", "policy_id"))
         }
+        self.early = {e: LayerTable(spark, f"{self.root}/keys/early_{e}") for e in ("agent", "policy", "claim")}
 
     def last_done_day(self):
         log = self.progress.commit_log()
@@ -105,10 +109,18 @@ def _advance(table: LayerTable, fresh: DataFrame, key: str, name: str) -> DataFr
     return table.read().withColumnRenamed("first_day", name)
 
 
-def _as_of(children: DataFrame, parents_first: DataFrame, key: str, first_col: str) -> DataFrame:
-    """Children whose parent key had appeared on or before the child's day."""
-    j = children.join(parents_first.hint("shuffle_hash"), key, "inner")
-    return j.filter(F.col(first_col) <= F.col("load_date")).drop(first_col)
+def _as_of(children: DataFrame, parents_first: DataFrame, key: str, first_col: str, early: LayerTable) -> DataFrame:
+    """Children whose parent key had appeared on or before the child's day.
+
+    Few children come before their parent. So the keys of these are found
+    first and written to ``early``, whose size Spark then knows: as long as it
+    is small it is broadcast, and the children are not shuffled by key.
+    """
+    needed = children.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("load_date").alias("_needed"))
+    late = needed.join(parents_first.hint("shuffle_hash"), key, "left").filter(F.col(first_col).isNull() | (F.col(first_col) > F.col("_needed")))
+    early.overwrite(late.select(key, F.coalesce(first_col, F.lit(dt.date.max)).alias(first_col)), "early")
+    j = children.filter(F.col(key).isNotNull()).join(early.read(), key, "left")
+    return j.filter(F.col(first_col).isNull() | (F.col(first_col) <= F.col("load_date"))).drop(first_col)
 
 
 def _in_range(df: DataFrame, first, last) -> DataFrame:
@@ -153,7 +165,7 @@ def run_range(t: MedallionTables, feeds: Feeds, days: list[dt.date], default_ema
     # ---- silver agent (history), branch known on or before the snapshot day
     branch_first = _advance(t.first_seen["branch"], _first_day(bronze["branch"], "branch_id"), "branch_id", "_branch_first")
     ag = pending["agent"].filter(F.col("agent_id").isNotNull() & (F.length("agent_phone") == 10))
-    ag = _as_of(ag, branch_first, "branch_id", "_branch_first")
+    ag = _as_of(ag, branch_first, "branch_id", "_branch_first", t.early["agent"])
     ag = ag.withColumn("agent_email", S.null_or_empty_default("agent_email", default_email))
     snaps = S.agent_snapshot_rows(ag).select(*S.AGENT_ATTRS, _day_stamp().alias("_run_time"))
     t.silver["agent"].overwrite(scd2_replay(t.silver["agent"].read(), snaps, ["agent_id"], S.AGENT_TRACKED, "_run_time"), "history")
@@ -172,31 +184,23 @@ def run_range(t: MedallionTables, feeds: Feeds, days: list[dt.date], default_ema
         "customer_id", "_cust_first",
     )
     po = pending["policy"].filter(S.passes_all(S.policy_row_rules()))
-    po = _as_of(po, cust_ok, "customer_id", "_cust_first").select(*S.POLICY_COLUMNS, "load_date")
-    policies = T_.policy_days(old["policy"], po, before)
-    first_ok = po.groupBy("policy_id").agg(F.min("load_date").alias("_first_ok"))
-    po = S.latest_policy(po).join(first_ok, "policy_id")
-    po = S.stamp_and_day(po, None).withColumn("merge_timestamp", F.col("_first_ok").cast("timestamp")).drop("_first_ok")
-    t.silver["policy"].overwrite(
-        merge_upsert(t.silver["policy"].read(), po, ["policy_id"], None, update_cols=S.POLICY_COLUMNS[1:] + ["source_load_date"],
-                     guard=S.policy_not_older, check_cardinality=False, stamp_from="merge_timestamp"),
-        "merge",
-    )
+    po = _as_of(po, cust_ok, "customer_id", "_cust_first", t.early["policy"]).select(*S.POLICY_COLUMNS, "load_date")
+    t.days["policy"].overwrite(T_.policy_days(old["policy"], po, before), "range")
+    policies = t.days["policy"].read()
+    t.silver["policy"].overwrite(T_.current(policies), "merge")
 
     # ---- silver claim: policy in bronze on or before the claim's day
     pol_first = _advance(t.first_seen["policy"], _first_day(bronze["policy"], "policy_id"), "policy_id", "_policy_first")
     cl = pending["claim"].filter(S.passes_all(S.claim_row_rules()))
-    cl = _as_of(cl, pol_first, "policy_id", "_policy_first")
-    src = S.claim_to_silver(S.latest_claim(cl), None).withColumn("merge_timestamp", _day_stamp("source_load_date"))
-    t.silver["claim"].overwrite(
-        merge_upsert(t.silver["claim"].read(), src, ["claim_id"], None, guard=S.claim_not_older, check_cardinality=False,
-                     stamp_from="source_load_date"),
-        "merge",
-    )
+    cl = _as_of(cl, pol_first, "policy_id", "_policy_first", t.early["claim"])
+    t.days["claim"].overwrite(T_.claim_days(old["claim"], cl, before), "range")
+    claims = t.days["claim"].read()
+    t.silver["claim"].overwrite(T_.current(claims), "merge")
 
     # ---- gold, as a refresh on each day leaves it
+    t.days["claim_sums"].overwrite(T_.claim_sums(claims, policies, days), "range")
     reports = T_.daily_reports(
-        policies, T_.claim_days(old["claim"], cl, before), T_.credit_days(t.links.read(), before), T_.branch_days(old["agent"], snaps, before), days)
+        policies, t.days["claim_sums"].read(), T_.credit_days(t.links.read(), before), T_.branch_days(old["agent"], snaps, before), days)
     for name, (report, keys) in reports.items():
         t.gold[name].overwrite(G.store(t.gold[name].read(), report, keys, None), "merge")
 

@@ -122,10 +122,12 @@ def customer_rules() -> list[Rule]:
 
 
 _CUSTOMER_TEXT = ["first_name", "last_name", "email", "phone", "country", "city", "registration_date", "date_of_birth", "gender"]
+# Columns that are parsed, so that the tie rule needs their delivered text as well.
+_CUSTOMER_PARSED = ["registration_date", "date_of_birth", "customer_id"]
 
 
 def accept_customer(bronze: DataFrame) -> DataFrame:
-    """Accepted rows, typed; ``_text_*`` keep the delivered text for the tie rule."""
+    """Accepted rows, typed; ``_text_*`` keep the delivered text of parsed columns for the tie rule."""
     t = customer_typed(bronze).filter(passes_all(customer_rules()))
     return t.select(
         F.col("_id").alias("customer_id"),
@@ -134,14 +136,13 @@ def accept_customer(bronze: DataFrame) -> DataFrame:
         F.col("_dob").alias("date_of_birth"),
         "gender",
         "load_date",
-        *[F.col(c).alias(f"_text_{c}") for c in _CUSTOMER_TEXT],
-        F.col("customer_id").alias("_text_customer_id"),
+        *[F.col(c).alias(f"_text_{c}") for c in _CUSTOMER_PARSED],
     )
 
 
 def latest_customer(accepted: DataFrame) -> DataFrame:
     """Latest drop wins; ties go to the row greatest in its text columns, in order."""
-    order = greatest_first("load_date", *[f"_text_{c}" for c in _CUSTOMER_TEXT], "_text_customer_id")
+    order = greatest_first("load_date", *[f"_text_{c}" if c in _CUSTOMER_PARSED else c for c in [*_CUSTOMER_TEXT, "customer_id"]])
     out = latest_per_key(accepted, ["customer_id"], order)
     return out.drop(*[c for c in out.columns if c.startswith("_text_")])
 

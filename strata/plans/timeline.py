@@ -44,40 +44,62 @@ def while_both(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return both.filter("valid_to is null or valid_from < valid_to")
 
 
-def last_reports(rows: DataFrame, keys: Sequence[str], measures: dict[str, Column], days: Sequence[dt.date]) -> DataFrame:
-    """Each group's measures on the last of ``days`` on which it had rows, stamped with that day.
+def on_last_day(rows: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """The rows valid on any of ``days``, with the last such day as ``last_day``.
 
-    ``days`` are ascending run days. Groups without rows on any of them are left out.
+    ``days`` are ascending run days.
     """
     spark, first, last = rows.sparkSession, days[0], days[-1]
     calendar = [first + dt.timedelta(n) for n in range(1, (last - first).days + 1)]
     run_before = spark.createDataFrame([(d, days[bisect_left(days, d) - 1]) for d in calendar], "valid_to date, _run_before date")
     seen = rows.filter((F.col("valid_from") <= F.lit(last)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(first))))
-    seen = seen.join(run_before, "valid_to", "left").withColumn("_last", F.coalesce("_run_before", F.lit(last))).filter("_last >= valid_from")
-    groups = seen.groupBy(*keys).agg(F.max("_last").alias("_day")).withColumnsRenamed({k: f"_{k}" for k in keys})
-    same = F.lit(True)
-    for k in keys:
-        same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
-    valid = seen.join(groups, same & (F.col("_last") == F.col("_day")))
-    return valid.groupBy(*keys, "_day").agg(*[m.alias(n) for n, m in measures.items()]).withColumn(
-        "updated_timestamp", F.col("_day").cast("timestamp")).drop("_day")
+    seen = seen.join(F.broadcast(run_before), "valid_to", "left").withColumn("last_day", F.coalesce("_run_before", F.lit(last)))
+    return seen.filter("last_day >= valid_from").drop("_run_before")
+
+
+def last_reports(seen: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    """Each group's measures on the last day on which it had rows, stamped with that day.
+
+    A row that is valid on its group's last day has that day as ``last_day``, so
+    the rows are summed up by it and each group's latest sums are kept.
+    """
+    sums = seen.groupBy(*keys, "last_day").agg(*[m.alias(n) for n, m in measures.items()])
+    return latest_per_key(sums, keys, greatest_first("last_day")).withColumn(
+        "updated_timestamp", F.col("last_day").cast("timestamp")).drop("last_day")
 
 
 def policy_days(stored: DataFrame, accepted: DataFrame, before: dt.date) -> DataFrame:
-    """Silver policies from day to day: the ``stored`` ones since ``before``, then the accepted rows of later drops."""
-    stored = stored.select(*S.POLICY_COLUMNS, F.lit(before).alias("load_date"))
-    return valid_days(stored.unionByName(accepted), "policy_id", "load_date", greatest_first(*S.POLICY_COLUMNS[1:]))
+    """Silver policies from day to day: the ``stored`` ones since ``before``, then the accepted rows of later drops.
+
+    Each keeps the stamp of the policy's first accepted row.
+    """
+    stored = stored.withColumn("_day", F.lit(before))
+    rows = stored.unionByName(S.stamp_and_day(accepted, None).withColumns({
+        "merge_timestamp": F.col("load_date").cast("timestamp"), "_day": F.col("load_date")}).select(*[F.col(f.name).cast(f.dataType) for f in stored.schema]))
+    days = valid_days(rows, "policy_id", "_day", greatest_first(*S.POLICY_COLUMNS[1:]))
+    return days.withColumn("merge_timestamp", F.min("merge_timestamp").over(Window.partitionBy("policy_id")))
 
 
 def claim_days(stored: DataFrame, accepted: DataFrame, before: dt.date) -> DataFrame:
-    """Silver claims from day to day, summed up per policy, status and days; a version never gives way to an older one."""
+    """Silver claims from day to day, stamped with their drop day; a version never gives way to an older one."""
     order = ["LastUpdatedTimeStamp", "source_load_date", "claim_status", "claim_amount", "policy_id", "date_of_claim"]
-    columns = ["claim_id", *order]
-    rows = stored.select(*columns, F.lit(before).alias("_day")).unionByName(
-        S.claim_to_silver(accepted, None).select(*columns, F.col("source_load_date").alias("_day")))
+    fresh = S.claim_to_silver(accepted, None).withColumn("merge_timestamp", F.col("source_load_date").cast("timestamp"))
+    rows = stored.withColumn("_day", F.lit(before)).unionByName(fresh.withColumn("_day", F.col("source_load_date")))
+    return valid_days(rows, "claim_id", "_day", greatest_first(*order), F.struct(*order))
+
+
+def current(days: DataFrame) -> DataFrame:
+    """The rows that still stand after the last day."""
+    return days.filter("valid_to is null").drop("valid_from", "valid_to")
+
+
+def claim_sums(claims: DataFrame, policies: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Measures of the claims of typed policies by policy type, claim status and the last of ``days`` they stood on."""
+    typed = policies.filter("policy_type is not null").select("policy_id", "policy_type", "valid_from", "valid_to")
+    # One policy can hold a large share of the claims: they stream past the hashed policies, unsorted.
+    both = while_both(claims.select("policy_id", "claim_status", "claim_amount", "valid_from", "valid_to"), typed.hint("shuffle_hash"), "policy_id")
     amount = F.col("claim_amount")
-    return valid_days(rows, "claim_id", "_day", greatest_first(*order), F.struct(*order)).groupBy(
-        "policy_id", "claim_status", "valid_from", "valid_to").agg(
+    return on_last_day(both, days).groupBy("policy_type", "claim_status", "last_day").agg(
         F.count(F.lit(1)).alias("claims"), F.sum(amount).alias("total"), F.count(amount).alias("amounts"),
         F.max(amount).alias("largest"), F.min(amount).alias("smallest"))
 
@@ -96,10 +118,8 @@ def branch_days(agents: DataFrame, snapshots: DataFrame, before: dt.date) -> Dat
     return valid_days(rows, "agent_id", "_day", greatest_first("branch_id"))
 
 
-def daily_reports(policies: DataFrame, claims: DataFrame, credits: DataFrame, branches: DataFrame, days: Sequence[dt.date]) -> dict[str, tuple[DataFrame, list[str]]]:
-    """All gold reports as refreshing them on each of ``days`` leaves them, with their keys."""
-    typed = policies.filter("policy_type is not null").select("policy_id", "policy_type", "valid_from", "valid_to")
-    claimed = while_both(claims, typed, "policy_id")
+def daily_reports(policies: DataFrame, claimed: DataFrame, credits: DataFrame, branches: DataFrame, days: Sequence[dt.date]) -> dict[str, tuple[DataFrame, list[str]]]:
+    """All gold reports as refreshing them on each of ``days`` leaves them, with their keys. ``claimed`` are the ``claim_sums``."""
     sold = while_both(while_both(policies.select("policy_id", "premium", "valid_from", "valid_to"), credits, "policy_id"), branches, "agent_id")
     months = policies.withColumn("sale_month", month_text(utc_date("start_date")))
     premium = F.sum(F.col("premium").cast("bigint"))
@@ -109,7 +129,7 @@ def daily_reports(policies: DataFrame, claims: DataFrame, credits: DataFrame, br
             "min_claim_amount": F.min("smallest"), "total_claims": F.sum("claims")}),
         "claims_by_type_status": (claimed, ["policy_type", "claim_status"], {
             "total_claim": F.sum("claims"), "total_claim_amount": F.sum("total")}),
-        "premium_by_type_month": (months, ["policy_type", "sale_month"], {"total_premium": premium}),
-        "sales_by_agent": (sold, ["branch_id", "agent_id"], {"total_premium": premium, "total_sales": F.count(F.lit(1))}),
+        "premium_by_type_month": (on_last_day(months, days), ["policy_type", "sale_month"], {"total_premium": premium}),
+        "sales_by_agent": (on_last_day(sold, days), ["branch_id", "agent_id"], {"total_premium": premium, "total_sales": F.count(F.lit(1))}),
     }
-    return {name: (last_reports(rows, keys, measures, days), keys) for name, (rows, keys, measures) in reports.items()}
+    return {name: (last_reports(seen, keys, measures), keys) for name, (seen, keys, measures) in reports.items()}

@@ -8,7 +8,7 @@ import pytest
 
 from strata import schemas
 from strata.jobs.common import Workspace
-from strata.plans.daily import MedallionTables, run_days
+from strata.plans.daily import MedallionTables, _as_of, run_days
 from strata.sinks.tables import LayerTable
 
 DAYS = [dt.date(2024, 1, d) for d in (1, 2, 4, 7)]
@@ -83,3 +83,13 @@ def test_stop_behind_a_write_changes_nothing(spark, day_by_day, monkeypatch, wri
     again = MedallionTables(spark, root)
     run_days(again, Drops(spark), DAYS, days_per_range=2)
     assert state(again) == day_by_day[0]
+
+
+def test_children_are_not_shuffled_by_parent(spark):
+    """Of the children, only the few that come before their parent are looked up."""
+    one, two, four, _ = DAYS
+    children = spark.createDataFrame([(1, one), (1, two), (2, four), (3, four), (None, four)], "policy_id bigint, load_date date")
+    parents = spark.createDataFrame([(1, two), (2, two)], "policy_id bigint, first date")
+    known = _as_of(children, parents, "policy_id", "first", LayerTable(spark, f"{Workspace(spark, 'early').root}/early"))
+    assert sorted(map(tuple, known.collect())) == [(1, two), (2, four)]
+    assert "hashpartitioning" not in known._jdf.queryExecution().executedPlan().toString()
