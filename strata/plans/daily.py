@@ -131,11 +131,12 @@ def _acknowledge_days(t: MedallionTables, entity: str, first, last) -> None:
     """Mark the range's bronze rows as merged, the very rows that were read.
 
     Dynamic partition overwrite writes all rows aside before it replaces the
-    range's partitions, so these may be read and replaced in one step.
+    range's partitions, so these may be read and replaced in one step. The rows
+    are read by day, so they are not dealt out by day again.
     """
     flag = schemas.PENDING_FLAG[entity]
     rows = _in_range(t.bronze[entity].read(), first, last)
-    t.bronze[entity].replace_partitions(rows.withColumn(flag, flip_flag(flag)))
+    t.bronze[entity].replace_partitions(rows.withColumn(flag, flip_flag(flag)), deal_out=False)
 
 
 def run_range(t: MedallionTables, feeds: Feeds, days: list[dt.date], default_email: str = S.DEFAULT_AGENT_EMAIL) -> None:

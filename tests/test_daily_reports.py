@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from strata import schemas
 from strata.jobs.common import Workspace
-from strata.plans.daily import MedallionTables, _as_of, run_days
+from strata.plans.daily import MedallionTables, _acknowledge_days, _as_of, run_days
 from strata.sinks.tables import LayerTable
 
 DAYS = [dt.date(2024, 1, d) for d in (1, 2, 4, 7)]
@@ -93,3 +94,11 @@ def test_children_are_not_shuffled_by_parent(spark):
     known = _as_of(children, parents, "policy_id", "first", LayerTable(spark, f"{Workspace(spark, 'early').root}/early"))
     assert sorted(map(tuple, known.collect())) == [(1, two), (2, four)]
     assert "hashpartitioning" not in known._jdf.queryExecution().executedPlan().toString()
+
+
+def test_acknowledging_does_not_deal_rows_out_again(spark, monkeypatch):
+    tables = MedallionTables(spark, Workspace(spark, "acknowledged").root)
+    tables.bronze["branch"].replace_partitions(Drops(spark).branch.selectExpr("*", "'False' as Flag"))
+    monkeypatch.setattr(DataFrame, "repartitionByRange", None)
+    _acknowledge_days(tables, "branch", DAYS[0], DAYS[-1])
+    assert sorted((r.branch_id, r.Flag) for r in tables.bronze["branch"].read().collect()) == [(1, "True"), (2, "True")]
