@@ -42,7 +42,7 @@ def load_batch(tables: NamedTables, drops: dict[str, DataFrame], day: dt.date) -
     """
     now = dt.datetime(day.year, day.month, day.day)
     for e in ENTITIES:
-        tables.replace(f"bronze_{e}", B.tag_pending(drops[e], schemas.PENDING_FLAG[e]).withColumn(BATCH, F.lit(day)))
+        tables.land(f"bronze_{e}", B.tag_pending(drops[e], schemas.PENDING_FLAG[e]).withColumn(BATCH, F.lit(day)))
     pending = {e: B.pending_rows(tables.read(f"bronze_{e}"), schemas.PENDING_FLAG[e]) for e in ENTITIES}
     touched = {
         "customer": tables.merge("silver_customer", pending["customer"].select(parse_id_text("customer_id")),

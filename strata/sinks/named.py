@@ -107,14 +107,20 @@ class NamedTables:
         spec, staged = self.specs[table], f"{self.root}/_staged/{table}-{uuid.uuid4().hex[:12]}"
         rows = rows.select(*spec.schema.names)
         if spec.key:
+            # A large range is split over several tasks, a small one makes one file.
+            # Other tables get a few partitions at a time, which need no shuffle.
             rows = rows.withColumn(RANGE, self.range_of(F.col(spec.key)))
-        if spec.partition:
-            # A large partition is split over several tasks, a small one makes one file.
-            rows = rows.repartitionByRange(spec.partition, F.xxhash64(*spec.schema.names))
+            rows = rows.repartitionByRange(RANGE, F.xxhash64(*spec.schema.names))
         rows.write.parquet(staged)
         self._note(table, staged, False)
         self._copy(table, staged)
 
+    def land(self, table: str, rows: DataFrame) -> None:
+        """Like ``replace``, for rows from outside that can be delivered again: they are not written aside first."""
+        spec = self.specs[table]
+        rows.select(*spec.schema.names).write.mode("overwrite").partitionBy(spec.by).option("partitionOverwriteMode", "dynamic").parquet(self.location(table))
+        self._notice(table)
+
     def range_of(self, key: Column) -> Column:
         return F.floor(key / F.lit(self.keys_per_partition)).cast("bigint")
 

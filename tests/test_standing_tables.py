@@ -7,13 +7,14 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from strata import schemas
 from strata.jobs.common import feeds
 from strata.jobs.standing import named_tables_next_load
 from strata.plans import gold as G
 from strata.plans import silver as S
-from strata.plans.standing import load_batch, standing_tables
+from strata.plans.standing import acknowledge, load_batch, standing_tables
 from strata.session import new_workspace
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows
@@ -124,3 +125,13 @@ def test_two_loads_equal_two_merges_in_memory(spark, folder):
         state["claim"] = S.upsert_claim(state["claim"], f.claim.filter(rule), known, now).persist()
         gold = G.store(gold, G.claims_by_type_status(state["claim"], state["policy"], now), ["policy_type", "claim_status"], now)
     assert_same_rows(named_tables_next_load(spark, data_dir, cut).collect(), gold.collect())
+
+
+def test_batches_are_landed_and_acknowledged_unshuffled(spark, place, monkeypatch):
+    tables = standing_tables(spark, *place)
+    monkeypatch.setattr(DataFrame, "repartitionByRange", None)
+    rows = drops(spark, claim=[claim(1), claim(2)])["claim"].selectExpr("*", "'False' as Merge_Flag", "load_date as batch_day")
+    for _ in range(2):
+        tables.land("bronze_claim", rows)
+    acknowledge(tables, "claim")
+    assert sorted((r.claim_id, r.Merge_Flag) for r in tables.read("bronze_claim").collect()) == [(1, "True"), (2, "True")]
