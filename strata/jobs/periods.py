@@ -51,5 +51,5 @@ def customer_cover_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each drop day changed in the claims, published by month so that readers can take up from any day."""
     f, table = feeds(spark, data_dir), Workspace(spark, "claim-changes").table("gold/claim_changes", partition_by=["changed_month"])
-    C.publish_changes(table, C.claim_changes(f.claim.filter(passes_all(S.claim_row_rules())), f.policy))
+    C.publish_changes(table, C.claim_changes(f.claim.filter(passes_all(S.claim_row_rules())), f.policy), rows=f.claim.count())
     return C.changes_since(table)

@@ -37,9 +37,12 @@ def claim_changes(claims: DataFrame, policy_feed: DataFrame) -> DataFrame:
         *STATE, F.col("_before.claim_amount").alias("previous_amount"), F.col("_before.claim_status").alias("previous_status"))
 
 
-def publish_changes(table: LayerTable, changes: DataFrame) -> None:
-    """Store changes by month; months that are published again replace themselves."""
-    table.replace_partitions(changes.withColumn("changed_month", month_text("changed_on")))
+def publish_changes(table: LayerTable, changes: DataFrame, rows: int = 0) -> None:
+    """Store changes by month; months that are published again replace themselves.
+
+    ``rows`` is how many changes there are at most, such as the number of claim versions.
+    """
+    table.replace_partitions(changes.withColumn("changed_month", month_text("changed_on")), rows=rows)
 
 
 def changes_since(table: LayerTable, day: dt.date | None = None) -> DataFrame:

@@ -148,7 +148,7 @@ def run_range(t: MedallionTables, feeds: Feeds, days: list[dt.date], default_ema
     for e in ENTITIES:
         rows = _in_range(getattr(feeds, e), first, last)
         flag = schemas.PENDING_FLAG.get(e)
-        t.bronze[e].replace_partitions(B.tag_pending(rows, flag) if flag else rows)
+        t.bronze[e].replace_partitions(B.tag_pending(rows, flag) if flag else rows, rows=rows.count())
     t.links.overwrite(feeds.policy_agent, "snapshot")
     bronze = {e: _in_range(t.bronze[e].read(), first, last) for e in ENTITIES}
     pending = dict(bronze)

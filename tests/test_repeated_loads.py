@@ -7,14 +7,16 @@ import datetime as dt
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from strata.functions.columns import positive_decimal_text
 from strata.operators.graph import connected_components
 from strata.operators.history import scd2_apply
 from strata.plans import models
 from strata.plans import silver as S
-from strata.plans.bronze import replay_incomplete_days, tag_pending
+from strata.plans.bronze import acknowledge, load_day_range, replay_incomplete_days, tag_pending
 from strata.schemas import POLICY_LANDING, SILVER_POLICY
+from strata.sinks import tables
 from strata.sinks.archive import archive_drops, read_archive
 from strata.sinks.tables import LayerTable
 from strata.sources.landing import read_csv_header
@@ -80,6 +82,27 @@ def test_a_day_of_drops_is_written_by_several_tasks(spark, tmp_path):
     assert len(read_archive(spark, f"{tmp_path}/archive").inputFiles()) > 1
 
 
+def test_many_rows_are_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    drops = spark.range(400).withColumn("load_date", F.lit(dt.date(2024, 1, 1)))
+    drops.write.parquet(f"{tmp_path}/drops")
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10, raising=False)
+    table = LayerTable(spark, f"{tmp_path}/table", partition_by=["load_date"], spread_by=["id"])
+    load_day_range(table, f"{tmp_path}/drops", "parquet", drops.schema, "flag")
+    archive_drops(drops, f"{tmp_path}/archive", spread_col="id")
+    for written in (table.read(), read_archive(spark, f"{tmp_path}/archive")):
+        assert written.count() == 400 and len(written.inputFiles()) > 30
+
+
+def test_days_are_acknowledged_without_dealing_rows_out_again(spark, tmp_path, monkeypatch):
+    table = LayerTable(spark, f"{tmp_path}/table", partition_by=["load_date"])
+    drops = spark.range(6).select("id", F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 3).cast("int")).alias("load_date"))
+    table.replace_partitions(tag_pending(drops, "flag"))
+    monkeypatch.setattr(DataFrame, "repartitionByRange", None)
+    acknowledge(table, "flag")
+    wanted = sorted((r.id, r.load_date, "True") for r in drops.collect())
+    assert sorted(map(tuple, table.read().select("id", "load_date", "flag").collect())) == wanted
+
+
 def test_batches_may_split_a_day(spark):
     day, start, end = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2025, 1, 2)
     customers = spark.createDataFrame([(7,)], "customer_id long")
