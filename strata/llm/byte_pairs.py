@@ -130,7 +130,7 @@ class WordCoder:
         self.words: dict[bytes, bytes] = {}
         self.held = 0
 
-    def _split(self, texts: list[str]) -> tuple[list[bytes], np.ndarray]:
+    def _split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """All words, each text's followed by an end mark, and where the marks stand."""
         joined = _END.join([*texts, ""])
         points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -144,13 +144,9 @@ class WordCoder:
         kinds[quotes] = [SHORT_TAIL if t[:1] in ("s", "t", "m", "d") else LONG_TAIL if t in ("re", "ve", "ll") else OTHER for t in tails]
         first = np.flatnonzero(_BEGINS[scan(kinds), kinds])
         widths = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
-        begin = (np.cumsum(widths) - widths)[first[1:]]
-        # No text holds the byte 255, so it can part the words.
-        parted = np.full(len(raw) + len(begin), 255, np.uint8)
-        inside = np.ones(len(parted), bool)
-        inside[begin + np.arange(len(begin))] = False
-        parted[inside] = np.frombuffer(raw, np.uint8)
-        return parted.tobytes().split(b"\xff"), np.flatnonzero(kinds[first] == END)
+        begin = np.append((np.cumsum(widths) - widths)[first], len(raw))
+        words = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(begin), pa.py_buffer(raw)])
+        return words, np.flatnonzero(kinds[first] == END)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, ids before each text and in all)."""
@@ -159,17 +155,22 @@ class WordCoder:
             self.words.clear()
             self.held = 0
         self.words[_END.encode("utf-8", "surrogatepass")] = b""
-        coded = list(map(self.words.get, words))
-        missing = [i for i, ids in enumerate(coded) if ids is None]
+        # Each word is looked up once, however often the texts hold it.
+        places = words.dictionary_encode()
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self.words.get, distinct))
+        missing = [i for i, ids in enumerate(known) if ids is None]
         if missing:
-            new = list({words[i] for i in missing})
+            new = [distinct[i] for i in missing]
             learned = self.learn(new)
             self.words.update(zip(new, learned))
             self.held += sum(map(len, new)) + sum(map(len, learned)) + 200 * len(new)
-            for i in missing:
-                coded[i] = self.words[words[i]]
-        before = np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded))) // 4
-        return np.frombuffer(b"".join(coded), "<u4"), np.append(0, before[marks])
+            for i, ids in zip(missing, learned):
+                known[i] = ids
+        coded = pa.array(known, pa.large_binary()).take(places.indices)
+        _, ends, ids = coded.buffers()
+        before = np.frombuffer(ends, np.int64, len(coded) + 1) // 4
+        return np.frombuffer(ids, "<u4", before[-1]), np.append(0, before[marks + 1])
 
 
 @dataclass(frozen=True)

@@ -77,6 +77,21 @@ def test_forgetting_words_changes_nothing(vocabulary, plain, monkeypatch):
         assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [plain.encode_ordinary(t) for t in texts]
 
 
+def test_repeated_words_are_looked_up_once(vocabulary):
+    class Counted(dict):
+        asked = 0
+
+        def get(self, key, default=None):
+            self.asked += 1
+            return super().get(key, default)
+
+    coder = byte_pairs.ByteEncoder(vocabulary).coder
+    coder.words = Counted()
+    ids, starts = coder.encode([" one two" * 500, "", " two one"])
+    assert coder.words.asked <= 3 and starts.tolist() == [0, 1000, 1000, 1002]
+    assert (ids[:1000].reshape(-1, 2) == ids[:2]).all() and ids[1000:].tolist() == ids[1::-1].tolist()
+
+
 def test_byte_tokens_of_odd_documents(odd_docs, no_docs, vocabulary, plain):
     rows = byte_pairs.decode_bytes(byte_pairs.encode_bytes(odd_docs, vocabulary), vocabulary).collect()
     found = sorted((r.doc_id or -1, bytes(r.ids), bytes(r.decoded)) for r in rows)
