@@ -74,13 +74,22 @@ def load_tokenizers(byte_level_file: str, piece_file: str) -> TokenizerPair:
     return TokenizerPair(definition, model, tuple(bytes_a.get(i, b"") for i in range(max(bytes_a) + 1)), tuple(bytes_b), code_point_classes())
 
 
+def spell(numbers: np.ndarray, starts: np.ndarray, strings: pa.Array) -> list[bytes]:
+    """Each row's strings one behind the other, given their numbers and the count of numbers before each row and in all."""
+    if not len(numbers):
+        return [b""] * (len(starts) - 1)
+    _, offsets, data = strings.take(pa.array(numbers)).buffers()
+    cuts, body = np.frombuffer(offsets, np.int64, len(numbers) + 1)[starts].tolist(), memoryview(data)
+    return [body[x:y].tobytes() for x, y in zip(cuts, cuts[1:])]
+
+
 class PairEncoder:
     """Encodes texts with both tokenizers; made once per worker process."""
 
     def __init__(self, pair: TokenizerPair):
         from sentencepiece import SentencePieceProcessor
 
-        self.pair = pair
+        self.bytes_a, self.bytes_b = (pa.array(side, pa.large_binary()) for side in (pair.bytes_a, pair.bytes_b))
         self.a = LibraryEncoder(pair.definition, pair.classes, special=False, memory=REMEMBERED_BYTES)
         self.b = SentencePieceProcessor(model_proto=pair.model)
         # Without a normalizer, byte-level tokens always spell their text.
@@ -88,14 +97,20 @@ class PairEncoder:
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both for a space and each text; none where they don't spell exactly that."""
-        out, none = [], np.zeros(0, np.uint32)
-        for text, a, b in zip(texts, self.a.encode([" " + t for t in texts]), self.b.encode(texts, num_threads=1)):
-            raw = (" " + text).encode()
-            same = text and b"".join(map(self.pair.bytes_b.__getitem__, b)) == raw
-            if same and not self.exact:
-                same = b"".join(map(self.pair.bytes_a.__getitem__, a.tolist())) == raw
-            out.append((a, np.array(b, np.uint32)) if same else (none, none))
-        return out
+        coded_a = self.a.encode([" " + t for t in texts])
+        coded_b = [ids.view(np.uint32) for ids in self.b.encode(texts, num_threads=1, return_type="numpy")]
+        raw = [(" " + t).encode() if t else None for t in texts]
+        same = self._spelled(coded_b, self.bytes_b, raw)
+        if not self.exact:
+            same = [x and y for x, y in zip(same, self._spelled(coded_a, self.bytes_a, raw))]
+        none = np.zeros(0, np.uint32)
+        return [(a, b) if s else (none, none) for a, b, s in zip(coded_a, coded_b, same)]
+
+    @staticmethod
+    def _spelled(coded: list[np.ndarray], strings: pa.Array, raw: list[bytes | None]) -> list[bool]:
+        """Whether each text's ids spell its bytes."""
+        found = spell(np.concatenate(coded), _starts([len(ids) for ids in coded]), strings)
+        return [x == y for x, y in zip(found, raw)]
 
 
 _MADE: dict[str, PairEncoder] = {}
@@ -117,6 +132,9 @@ def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray, last_a: np.ndarray, last
     ``last_a`` and ``last_b`` are each text's last tokens, which end together.
     """
     found_a, found_b = [last_a], [last_b]
+    # The token of B that ends at each offset, or -1.
+    ending = np.full(int(ends_b[-1]) + 1 if len(ends_b) else 0, -1, np.int64)
+    ending[ends_b] = np.arange(len(ends_b))
     # Parts, given by the tokens whose ends lie inside them.
     low, high = np.append(0, last_a[:-1] + 1), last_a - 1
     low_b, high_b = np.append(0, last_b[:-1] + 1), last_b - 1
@@ -133,7 +151,7 @@ def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray, last_a: np.ndarray, last
             begin = np.cumsum(sizes) - sizes
             near = np.repeat(first - begin, sizes) + np.arange(int(sizes.sum()))
             off = near - np.repeat(m, sizes)
-            shared = ends_b[np.searchsorted(ends_b, ends_a[near])] == ends_a[near]
+            shared = ending[ends_a[near]] >= 0
             best = np.minimum.reduceat(np.where(shared, 2 * np.abs(off) + (off > 0), _FAR), begin)
             hit = best < _FAR
             cut[left[hit]] = (m + np.where(best & 1, best >> 1, -(best >> 1)))[hit]
@@ -141,7 +159,7 @@ def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray, last_a: np.ndarray, last
             reach = 4 * reach + 1
         has = cut >= 0
         low, high, low_b, high_b, cut = low[has], high[has], low_b[has], high_b[has], cut[has]
-        cut_b = np.searchsorted(ends_b, ends_a[cut])
+        cut_b = ending[ends_a[cut]]
         found_a.append(cut)
         found_b.append(cut_b)
         low, high = np.concatenate([low, cut + 1]), np.concatenate([cut - 1, high])
@@ -202,12 +220,16 @@ def align_texts(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
         partial(_align, pair=pair), "doc_id long, a_ids binary, b_ids binary, a_ends binary, b_ends binary")
 
 
-def _links(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(pair of ids, end offset) of all links: between two neighbouring ends of either side lies one token of each."""
+def _links(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """The pairs of ids of all links, in order: between two neighbouring ends of either side lies one token of each."""
     ends_a, ends_b = np.cumsum(size_a[a]), np.cumsum(size_b[b])
-    ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
-    ends = ends[np.diff(ends, prepend=-1) > 0]
-    return a[np.searchsorted(ends_a, ends)].astype(np.int64) * len(size_b) + b[np.searchsorted(ends_b, ends)], ends
+    # Which tokens end behind each byte: one of A (1), of B (2) or of both (3).
+    ending = np.zeros(int(ends_a[-1]) if len(a) else 0, np.uint8)
+    ending[ends_a - 1] = 1
+    ending[ends_b - 1] |= 2
+    ending = ending[ending > 0]
+    of_a, of_b = ending & 1, ending >> 1
+    return a[np.cumsum(of_a, dtype=np.int64) - of_a].astype(np.int64) * len(size_b) + b[np.cumsum(of_b, dtype=np.int64) - of_b]
 
 
 def _parts(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
@@ -227,7 +249,7 @@ def _count(batches: Iterator[pa.RecordBatch], size_a: np.ndarray, size_b: np.nda
         return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], names=["pair", "n"])
 
     for part in _parts(batches, id_type(size_a)):
-        held.append(_links(_values(part.column(1), id_type(size_a))[0], _values(part.column(2), id_type(size_b))[0], size_a, size_b)[0])
+        held.append(_links(_values(part.column(1), id_type(size_a))[0], _values(part.column(2), id_type(size_b))[0], size_a, size_b))
         if sum(map(len, held)) >= HELD_LINKS:
             yield counted()
     yield counted()
@@ -238,7 +260,7 @@ def _doc_pairs(batches: Iterator[pa.RecordBatch], size_a: np.ndarray, size_b: np
     for part in _parts(batches, id_type(size_a)):
         (a, at_a), (b, at_b) = _values(part.column(1), id_type(size_a)), _values(part.column(2), id_type(size_b))
         for k, row in enumerate(part.column(0).to_pylist()):
-            pairs, n = np.unique(_links(a[at_a[k] : at_a[k + 1]], b[at_b[k] : at_b[k + 1]], size_a, size_b)[0], return_counts=True)
+            pairs, n = np.unique(_links(a[at_a[k] : at_a[k + 1]], b[at_b[k] : at_b[k + 1]], size_a, size_b), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), row)), pa.array(pairs), pa.array(n.astype(np.int64))],
                                              names=["row", "pair", "times"])
 
@@ -255,20 +277,19 @@ def _group_texts(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.nd
 
 def _summarize(batches: Iterator[pa.RecordBatch], size_a: np.ndarray, size_b: np.ndarray, counts: Broadcast | None) -> Iterator[pa.RecordBatch]:
     _MADE.clear()  # as for counting
-    strings = [b"%d%s" % (i, after) for n, end in ((len(size_a), b"|"), (len(size_b), b";")) for i in range(n) for after in (b",", end)]
+    strings = pa.array([b"%d%s" % (i, after) for n, end in ((len(size_a), b"|"), (len(size_b), b";")) for i in range(n) for after in (b",", end)],
+                       pa.large_binary())
     for part in _parts(batches, id_type(size_a)):
         (a, at_a), (b, at_b), (ends_a, _), (ends_b, _) = (
             _values(part.column(i), kind) for i, kind in enumerate((id_type(size_a), id_type(size_b), _FLAG, _FLAG), 1))
-        codes = _group_texts(a, b, ends_a, ends_b, 2 * len(size_a)).tolist()
-        texts = [b"".join(map(strings.__getitem__, codes[x:y])) for x, y in zip((at_a + at_b)[:-1].tolist(), (at_a + at_b)[1:].tolist())]
+        texts = spell(_group_texts(a, b, ends_a, ends_b, 2 * len(size_a)), at_a + at_b, strings)
         n_a, n_b, n_groups = np.diff(at_a), np.diff(at_b), np.diff(np.searchsorted(np.flatnonzero(ends_a), at_a))
         columns = [part.column(5), part.column(0), pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(n_a + n_b - n_groups),
                    pa.array([hashlib.sha256(t[:-1]).hexdigest() if t else "" for t in texts])]
         names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
         if counts is not None:
             pairs, times, best = counts.value
-            found, _ = _links(a, b, size_a, size_b)
-            at = np.searchsorted(pairs, found)
+            at = np.searchsorted(pairs, _links(a, b, size_a, size_b))
             cut = _starts((n_a + n_b - n_groups).tolist())
             for name, values in (("n_best", best[at]), ("count_sum", times[at])):
                 names.append(name)

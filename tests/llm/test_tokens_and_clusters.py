@@ -144,6 +144,32 @@ def test_alignment_equals_comparing_all_offsets(spark, pair, broadcast_pairs):
     assert found == wanted | {None: (0, 0, 0, 0, 0, 0, "")}
 
 
+def test_shared_ends_and_links_need_no_search(monkeypatch):
+    def search(*_):
+        raise AssertionError("ends are looked up by offset")
+
+    draw = random.Random(4)
+    size_a, size_b = np.array([1, 2, 3, 5]), np.array([1, 2, 4])
+    texts = []
+    for n in (1, 2, 7, 300):
+        sides = []
+        for sizes in (size_a, size_b):
+            ids = draw.choices(range(len(sizes)), k=n)
+            rest = 5 * n - int(sizes[ids].sum())
+            sides.append(np.array(ids + [0] * rest))
+        texts.append(sides)
+    a, b = (np.concatenate([t[side] for t in texts]) for side in (0, 1))
+    last_a, last_b = (np.cumsum([len(t[side]) for t in texts]) - 1 for side in (0, 1))
+    at_a, at_b = spans(size_a[a].tolist()), spans(size_b[b].tolist())
+    shared = {e for _, e in at_a} & {e for _, e in at_b}
+    monkeypatch.setattr(np, "searchsorted", search)
+    cut_a, cut_b = alignment.shared_cuts(np.cumsum(size_a[a]), np.cumsum(size_b[b]), last_a, last_b)
+    assert cut_a.tolist() == [i for i, (_, e) in enumerate(at_a) if e in shared]
+    assert cut_b.tolist() == [j for j, (_, e) in enumerate(at_b) if e in shared]
+    near = [(i, j) for i, (s, e) in enumerate(at_a) for j, (t, f) in enumerate(at_b) if s < f and t < e]
+    assert alignment._links(a, b, size_a, size_b).tolist() == [a[i] * 3 + b[j] for i, j in near]
+
+
 def test_alignment_of_odd_documents(odd_docs, no_docs, pair):
     rows = alignment.alignment_report(odd_docs, pair).collect()
     assert len(rows) == odd_docs.count()
